@@ -19,18 +19,20 @@ def int32(expr: str) -> str:
 INSURANCE_ERROR_SQL = "'Translator responsible for adding insurance information'"
 BRANCH_ERROR_SQL = "'Translator responsible for decoding branch information from free text'"
 
-# Conformed inputs and the two-lookup chain, flat: one row per chain row with hit flags.
-CHAIN_CTES = f"""
-l AS (SELECT branchCode, {int32('insuranceId')} AS insuranceId, sourceFile, lineNo FROM legacy_records),
+LOOKUP_CTES = f"""
 i AS (SELECT {int32('id')} AS id, companyName FROM insurers WHERE {int32('id')} IS NOT NULL),
 b AS (SELECT code, legalName, town, country FROM branches WHERE code IS NOT NULL),
 c AS (
-  SELECT l.branchCode, l.insuranceId, l.sourceFile, l.lineNo,
-         b.code, b.legalName, b.town, b.country, i.id, i.companyName,
+  SELECT l.*, b.code, b.legalName, b.town, b.country, i.id, i.companyName,
          i.id IS NOT NULL AS ins_hit, b.code IS NOT NULL AS br_hit
   FROM l LEFT JOIN i ON l.insuranceId = i.id LEFT JOIN b ON l.branchCode = b.code
 )"""
 
+# Conformed inputs and the two-lookup chain, flat: one row per chain row with hit flags.
+CHAIN_CTES = f"""
+l AS (SELECT branchCode, {int32('insuranceId')} AS insuranceId, sourceFile, lineNo FROM legacy_records),
+{LOOKUP_CTES}"""
+
 ERRORS_IB = (
     f"list_concat(CASE WHEN ins_hit THEN []::VARCHAR[] ELSE [{INSURANCE_ERROR_SQL}] END, "
     f"CASE WHEN br_hit THEN []::VARCHAR[] ELSE [{BRANCH_ERROR_SQL}] END)"
@@ -46,3 +48,10 @@ ENVELOPE_SELECT = f"""
   CASE WHEN br_hit THEN {{'code': code, 'legalName': legalName, 'town': town, 'country': country}} END AS branch,
   CASE WHEN ins_hit THEN {{'id': id, 'companyName': companyName}} END AS insurance,
   list_transform({ERRORS_IB}, lambda x: {{'translatorDescription': x}}) AS translationErrors"""
+
+# Both outputs of a run as flat rows, from the chain CTE ``c``.
+FLAT_SELECT = f"""
+  CASE WHEN ins_hit AND br_hit THEN 'document' ELSE 'dead_letter' END AS outcome,
+  CASE WHEN ins_hit AND br_hit THEN NULL ELSE branchCode END AS branchCode,
+  CASE WHEN ins_hit AND br_hit THEN NULL ELSE insuranceId END AS insuranceId,
+  code, legalName, town, country, id, companyName, {ERRORS_IB} AS errors"""
