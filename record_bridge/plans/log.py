@@ -13,6 +13,7 @@ from record_bridge.model import ADMINISTRATIVE, LEGACY_RECORD
 from record_bridge.operators import scored_log as L
 from record_bridge.operators.envelope import init_envelope, outcome
 from record_bridge.operators.translators import translator_chain
+from record_bridge.plans.sql import LOOKUP_CTES, OUTCOME
 from record_bridge.plans.translation import lookups
 from record_bridge.session import new_run_dir
 from record_bridge.sources.tables import read_table
@@ -141,3 +142,9 @@ def outcome_counts_per_key(spark: SparkSession, folder: str) -> DataFrame:
     env = init_envelope(records, ADMINISTRATIVE, keep=("key",))
     chained = translator_chain(lookups(spark, folder))(env)
     return chained.groupBy("key", outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("envelopes"))
+
+
+OUTCOME_COUNTS_PER_KEY_SQL = f"""WITH {DECODED_RECORDS_CTE},
+l AS (SELECT key, branchCode, insuranceId FROM d),
+{LOOKUP_CTES}
+SELECT key, {OUTCOME} AS outcome, count(*) AS envelopes FROM c GROUP BY 1, 2"""

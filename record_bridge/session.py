@@ -66,3 +66,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _shipped.add(key)
+
+
+def pickle_by_value(module) -> None:
+    """Serialize the module's functions and classes by value for Python workers.
+
+    The Python process that plans a stream source on the driver does not see
+    files added with ``addPyFile``; a self-contained module (one importing
+    only pyspark, pyarrow and the standard library) travels with the pickled
+    objects instead.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -1,0 +1,285 @@
+"""Stream source over a scored log: members of sorted sets read in score order.
+
+Registered as format ``scored_log``. The stream position is a score. Each
+micro-batch reads the members of keys matching a glob whose scores lie
+between the committed position and the highest score present, which the
+reader finds when Spark asks for the latest offset. Spark keeps the position
+in the query's checkpoint, so a restarted query resumes where it stopped and
+never reads a member scored below that position again, even if it arrives
+late.
+
+Ranges are closed by default, ``[previous end, new end]``: a member tied with
+the previous end that arrives late is still picked up, at the price of
+delivering the earlier members of that score again. ``ranges=half_open``
+reads ``(previous end, new end]``, which never repeats a member but is exact
+only when scores strictly increase. The first batch always includes the start
+score.
+
+Options: ``path`` (Parquet backend: a file or folder of ``key, member,
+score`` rows), ``keyPattern`` (glob, ``*`` is any run of characters, default
+``*``), ``startScore`` (default ``0``), ``ranges`` (``closed`` or
+``half_open``), ``rowsPerPartition`` (Parquet backend), and ``backend=redis``
+with ``clientFactory=module:function``, a function of the options returning
+a client with ``scan_iter``, ``zrevrangebyscore`` and ``zrangebyscore``.
+
+Offsets carry the full double score. Members are assumed never to move to a
+lower score after they were read (producers write each message once).
+"""
+
+from __future__ import annotations
+
+import importlib
+from dataclasses import dataclass
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+RAW_SCHEMA = "key string, member string, score double"
+_COLUMNS = ["key", "member", "score"]
+
+
+def _glob_to_like(pattern: str) -> str:
+    out = []
+    for ch in pattern:
+        out.append("%" if ch == "*" else ("\\" + ch if ch in "%_\\" else ch))
+    return "".join(out)
+
+
+def _glob_to_redis(pattern: str) -> str:
+    return "".join("\\" + ch if ch in "?[]\\" else ch for ch in pattern)
+
+
+@dataclass(frozen=True)
+class Position:
+    score: float
+    inclusive: bool
+
+    def to_offset(self) -> dict:
+        return {"score": repr(float(self.score)), "inclusive": self.inclusive}
+
+    @staticmethod
+    def of(offset: dict) -> "Position":
+        return Position(float(offset["score"]), bool(offset["inclusive"]))
+
+
+@dataclass(frozen=True)
+class RowGroupSlice(InputPartition):
+    path: str
+    row_groups: tuple
+    low: float
+    low_inclusive: bool
+    high: float
+    pattern: str
+
+
+@dataclass(frozen=True)
+class KeySlice(InputPartition):
+    key: str
+    low: float
+    low_inclusive: bool
+    high: float
+
+
+class ParquetBackend:
+    """A scored log kept as Parquet files; row-group statistics prune by score."""
+
+    def __init__(self, options: dict):
+        if "path" not in options:
+            raise ValueError("the scored_log source needs a 'path' option for its Parquet backend")
+        self.path = options["path"]
+        self.pattern = options.get("keypattern", "*")
+        self.rows_per_partition = int(options.get("rowsperpartition", 1_000_000))
+
+    def _fs(self):
+        from pyarrow import fs
+
+        return fs.FileSystem.from_uri(self.path) if "://" in self.path else (fs.LocalFileSystem(), self.path)
+
+    def _files(self) -> list[str]:
+        from pyarrow import fs
+
+        filesystem, root = self._fs()
+        info = filesystem.get_file_info(root)
+        if info.type == fs.FileType.File:
+            return [root]
+        found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+        names = [f.path for f in found if f.type == fs.FileType.File]
+        return sorted(p for p in names if not p.rsplit("/", 1)[-1].startswith(("_", ".")) and p.endswith(".parquet"))
+
+    def _open(self, path: str):
+        import pyarrow.parquet as pq
+
+        filesystem, _ = self._fs()
+        return pq.ParquetFile(filesystem.open_input_file(path))
+
+    @staticmethod
+    def _score_stats(meta, rg: int):
+        row_group = meta.row_group(rg)
+        for c in range(row_group.num_columns):
+            col = row_group.column(c)
+            if col.path_in_schema == "score":
+                st = col.statistics
+                if st is not None and st.has_min_max:
+                    return st.min, st.max
+        return None
+
+    def _matching(self, table):
+        import pyarrow.compute as pc
+
+        if self.pattern == "*":
+            return table
+        return table.filter(pc.match_like(table["key"], _glob_to_like(self.pattern)))
+
+    def max_score(self, at_least: float):
+        import pyarrow.compute as pc
+
+        best = None
+        for path in self._files():
+            pf = self._open(path)
+            meta = pf.metadata
+            for rg in range(meta.num_row_groups):
+                stats = self._score_stats(meta, rg)
+                if stats is not None and stats[1] < at_least:
+                    continue
+                if stats is not None and self.pattern == "*":
+                    top = stats[1]
+                else:
+                    t = self._matching(pf.read_row_group(rg, columns=["key", "score"]))
+                    t = t.filter(pc.greater_equal(t["score"], at_least))
+                    top = pc.max(t["score"]).as_py() if t.num_rows else None
+                if top is not None and (best is None or top > best):
+                    best = top
+        return best
+
+    def plan(self, low: float, low_inclusive: bool, high: float) -> list:
+        parts = []
+        for path in self._files():
+            meta = self._open(path).metadata
+            chunk, rows = [], 0
+            for rg in range(meta.num_row_groups):
+                stats = self._score_stats(meta, rg)
+                if stats is not None and (stats[1] < low or stats[0] > high):
+                    continue
+                chunk.append(rg)
+                rows += meta.row_group(rg).num_rows
+                if rows >= self.rows_per_partition:
+                    parts.append(RowGroupSlice(path, tuple(chunk), low, low_inclusive, high, self.pattern))
+                    chunk, rows = [], 0
+            if chunk:
+                parts.append(RowGroupSlice(path, tuple(chunk), low, low_inclusive, high, self.pattern))
+        return parts
+
+    def read(self, part: RowGroupSlice):
+        import pyarrow.compute as pc
+
+        pf = self._open(part.path)
+        table = self._matching(pf.read_row_groups(list(part.row_groups), columns=_COLUMNS))
+        lower = pc.greater_equal if part.low_inclusive else pc.greater
+        mask = pc.and_(lower(table["score"], part.low), pc.less_equal(table["score"], part.high))
+        table = table.filter(mask).select(_COLUMNS)
+        yield from table.to_batches()
+
+
+class RedisBackend:
+    """A scored log kept in Redis sorted sets, one partition per key."""
+
+    def __init__(self, options: dict):
+        spec = options.get("clientfactory")
+        if not spec or ":" not in spec:
+            raise ValueError("backend=redis needs clientFactory=module:function")
+        module, func = spec.split(":", 1)
+        self.options = _lower(options)
+        self.client = getattr(importlib.import_module(module), func)(self.options)
+        self.pattern = options.get("keypattern", "*")
+
+    def _keys(self) -> list[str]:
+        keys = {k.decode() if isinstance(k, bytes) else k for k in self.client.scan_iter(match=_glob_to_redis(self.pattern))}
+        return sorted(keys)
+
+    def max_score(self, at_least: float):
+        best = None
+        for key in self._keys():
+            top = self.client.zrevrangebyscore(key, "+inf", at_least, start=0, num=1, withscores=True)
+            if top and (best is None or top[0][1] > best):
+                best = float(top[0][1])
+        return best
+
+    def plan(self, low: float, low_inclusive: bool, high: float) -> list:
+        return [KeySlice(k, low, low_inclusive, high) for k in self._keys()]
+
+    def read(self, part: KeySlice):
+        import pyarrow as pa
+
+        low = repr(part.low) if part.low_inclusive else "(" + repr(part.low)
+        members = self.client.zrangebyscore(part.key, low, repr(part.high), withscores=True)
+        values = [m.decode() if isinstance(m, bytes) else m for m, _ in members]
+        scores = [float(s) for _, s in members]
+        yield pa.RecordBatch.from_pydict(
+            {"key": [part.key] * len(values), "member": values, "score": scores},
+            schema=pa.schema([("key", pa.string()), ("member", pa.string()), ("score", pa.float64())]),
+        )
+
+
+def _lower(options) -> dict:
+    """Options with lower-case names: Spark passes them case-insensitively."""
+    return {str(k).lower(): v for k, v in dict(options).items()}
+
+
+def _backend(options: dict):
+    kind = options.get("backend", "parquet")
+    if kind == "parquet":
+        return ParquetBackend(options)
+    if kind == "redis":
+        return RedisBackend(options)
+    raise ValueError(f"unknown scored_log backend {kind!r}")
+
+
+class ScoredLogStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.options = _lower(options)
+        self.start = float(self.options.get("startscore", "0"))
+        ranges = self.options.get("ranges", "closed")
+        if ranges not in ("closed", "half_open"):
+            raise ValueError("ranges must be 'closed' or 'half_open'")
+        self.closed = ranges == "closed"
+        self.committed: Position | None = None
+        self._backend = None
+
+    @property
+    def backend(self):
+        if self._backend is None:
+            self._backend = _backend(self.options)
+        return self._backend
+
+    def initialOffset(self) -> dict:
+        return Position(self.start, True).to_offset()
+
+    def latestOffset(self) -> dict:
+        floor = self.committed.score if self.committed else self.start
+        top = self.backend.max_score(floor)
+        if top is None:
+            return (self.committed or Position(self.start, True)).to_offset()
+        return Position(top, self.closed).to_offset()
+
+    def partitions(self, start: dict, end: dict):
+        lo, hi = Position.of(start), Position.of(end)
+        return self.backend.plan(lo.score, lo.inclusive, hi.score)
+
+    def read(self, partition):
+        return self.backend.read(partition)
+
+    def commit(self, end: dict) -> None:
+        self.committed = Position.of(end)
+
+
+class ScoredLogSource(DataSource):
+    """``spark.readStream.format("scored_log")``: rows ``key, member, score``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "scored_log"
+
+    def schema(self) -> str:
+        return RAW_SCHEMA
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return ScoredLogStreamReader(self.options)
