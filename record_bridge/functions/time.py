@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def epoch_micros(c: Column, dtype: T.DataType) -> Column:
     """Microseconds since the epoch; a timestamp without time zone is read as UTC wall-clock time."""
     if isinstance(dtype, T.TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c)
+        return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), c)
     return F.unix_micros(c)
 
 

@@ -30,7 +30,7 @@ from record_bridge.operators.translators import (
     insurance_resolver,
     translator_chain,
 )
-from record_bridge.plans.sql import CHAIN_CTES, ENVELOPE_SELECT, ERRORS_IB, OUTCOME, int32
+from record_bridge.plans.sql import CHAIN_CTES, ENVELOPE_SELECT, ERRORS_IB, FLAT_SELECT, OUTCOME, int32
 from record_bridge.sources.csv import conform_branches, conform_insurers, conform_legacy_records
 from record_bridge.sources.tables import read_table
 
@@ -303,3 +303,14 @@ FANOUT_RECORDS_SQL = f"""WITH {CHAIN_CTES},
 cp AS (SELECT sourceFile, lineNo, count(*) AS copies FROM legacy_records GROUP BY 1, 2),
 ev AS (SELECT sourceFile, lineNo, count(*) AS envelopes FROM c GROUP BY 1, 2)
 SELECT cp.sourceFile, cp.lineNo, copies, envelopes FROM cp JOIN ev USING (sourceFile, lineNo) WHERE envelopes > copies"""
+
+
+def translated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Which legacy records translate, and into what: documents and dead letters as flat rows."""
+    from record_bridge.operators.envelope import flatten_dead_letters, flatten_documents
+
+    split = adapt_and_split(envelopes(spark, folder), lookups(spark, folder))
+    return flatten_documents(split.documents).unionByName(flatten_dead_letters(split.dead_letters))
+
+
+TRANSLATED_ROWS_SQL = f"WITH {CHAIN_CTES} SELECT {FLAT_SELECT} FROM c"
