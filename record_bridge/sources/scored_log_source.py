@@ -19,8 +19,11 @@ Options: ``path`` (Parquet backend: a file or folder of ``key, member,
 score`` rows), ``keyPattern`` (glob, ``*`` is any run of characters, default
 ``*``), ``startScore`` (default ``0``), ``ranges`` (``closed`` or
 ``half_open``), ``rowsPerPartition`` (Parquet backend), and ``backend=redis``
-with ``clientFactory=module:function``, a function of the options returning
-a client with ``scan_iter``, ``zrevrangebyscore`` and ``zrangebyscore``.
+for sorted sets in Redis. The Redis client comes from a factory, a function
+of the options returning a client with ``scan_iter``, ``zrevrangebyscore`` and
+``zrangebyscore``: either passed to :func:`with_client_factory` or named by
+``clientFactory=module:function``. The Redis backend is tested only against
+a stand-in client here.
 
 Offsets carry the full double score. Members are assumed never to move to a
 lower score after they were read (producers write each message once).
@@ -182,13 +185,15 @@ class ParquetBackend:
 class RedisBackend:
     """A scored log kept in Redis sorted sets, one partition per key."""
 
-    def __init__(self, options: dict):
-        spec = options.get("clientfactory")
-        if not spec or ":" not in spec:
-            raise ValueError("backend=redis needs clientFactory=module:function")
-        module, func = spec.split(":", 1)
+    def __init__(self, options: dict, client_factory=None):
         self.options = _lower(options)
-        self.client = getattr(importlib.import_module(module), func)(self.options)
+        if client_factory is None:
+            spec = self.options.get("clientfactory")
+            if not spec or ":" not in spec:
+                raise ValueError("backend=redis needs a client factory or clientFactory=module:function")
+            module, func = spec.split(":", 1)
+            client_factory = getattr(importlib.import_module(module), func)
+        self.client = client_factory(self.options)
         self.pattern = options.get("keypattern", "*")
 
     def _keys(self) -> list[str]:
@@ -224,18 +229,19 @@ def _lower(options) -> dict:
     return {str(k).lower(): v for k, v in dict(options).items()}
 
 
-def _backend(options: dict):
-    kind = options.get("backend", "parquet")
+def _backend(options: dict, client_factory=None):
+    kind = options.get("backend", "redis" if client_factory else "parquet")
     if kind == "parquet":
         return ParquetBackend(options)
     if kind == "redis":
-        return RedisBackend(options)
+        return RedisBackend(options, client_factory)
     raise ValueError(f"unknown scored_log backend {kind!r}")
 
 
 class ScoredLogStreamReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, client_factory=None):
         self.options = _lower(options)
+        self.client_factory = client_factory
         self.start = float(self.options.get("startscore", "0"))
         ranges = self.options.get("ranges", "closed")
         if ranges not in ("closed", "half_open"):
@@ -247,7 +253,7 @@ class ScoredLogStreamReader(DataSourceStreamReader):
     @property
     def backend(self):
         if self._backend is None:
-            self._backend = _backend(self.options)
+            self._backend = _backend(self.options, self.client_factory)
         return self._backend
 
     def initialOffset(self) -> dict:
@@ -283,3 +289,17 @@ class ScoredLogSource(DataSource):
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         return ScoredLogStreamReader(self.options)
+
+
+def with_client_factory(client_factory):
+    """A ``scored_log`` source whose Redis backend gets its client from ``client_factory(options)``.
+
+    The factory travels with the pickled source, so it need not be importable
+    where the stream is planned.
+    """
+
+    class ScoredLogSourceWithClient(ScoredLogSource):
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return ScoredLogStreamReader(self.options, client_factory)
+
+    return ScoredLogSourceWithClient
