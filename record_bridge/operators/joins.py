@@ -1,17 +1,20 @@
-"""Join-side selection for lookups: broadcast only what is proven small.
+"""Join-side selection for lookups: broadcast only what is proven small, salt hot keys.
 
 A dimension is broadcast only after a bounded probe (it reads at most
 ``max_rows + 1`` rows) shows that it fits both a row and a byte limit.
-Beyond that the lookup stays a shuffle join, where adaptive execution splits
-skewed partitions (a hot key, or the null keys that all hash to one
-partition) into several tasks.
+Beyond that the lookup is a shuffle join. There, keys that hold a large
+share of the records (found in a sample), and the null keys that would all
+hash to one partition, are salted: their records are spread over several
+salt values and their dimension rows are copied once per salt, so no single
+task receives a hot key's records. Adaptive execution can split what
+remains skewed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,19 +43,83 @@ def bounded_size(df: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> tuple[
     return rows, size
 
 
+STRATEGIES = ("auto", "broadcast", "shuffle", "salted")
+
+
 def lookup_side(dimension: DataFrame, strategy: str = "auto", limit: BroadcastLimit = DEFAULT_LIMIT) -> DataFrame:
     """Prepare the dimension side of a lookup join.
 
     ``auto`` broadcasts when :func:`bounded_size` proves it small and otherwise
     leaves the choice to the optimizer; ``broadcast`` insists, failing when the
-    dimension is over the limit; ``shuffle`` adds no hint at all.
+    dimension is over the limit; ``shuffle`` and ``salted`` add no hint.
     """
-    if strategy == "shuffle":
+    if strategy in ("shuffle", "salted"):
         return dimension
-    if strategy not in ("auto", "broadcast"):
-        raise ValueError(f"unknown join strategy {strategy!r}; use 'auto', 'broadcast' or 'shuffle'")
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown join strategy {strategy!r}; use one of {STRATEGIES}")
     if bounded_size(dimension, limit) is not None:
         return F.broadcast(dimension)
     if strategy == "broadcast":
         raise ValueError(f"dimension exceeds the broadcast limit {limit}")
     return dimension
+
+
+@dataclass(frozen=True)
+class SaltPolicy:
+    """How hot keys are found and spread in a shuffle lookup.
+
+    A key is hot when it holds at least ``min_share`` of a ``sample_fraction``
+    sample of the records; at most ``1 / min_share`` keys can qualify. Hot
+    keys and null keys are spread over ``buckets`` salt values.
+    """
+
+    sample_fraction: float = 0.01
+    min_share: float = 0.01
+    buckets: int = 32
+    seed: int = 17
+
+
+DEFAULT_SALT = SaltPolicy()
+
+
+def hot_keys(records: DataFrame, key: Column, policy: SaltPolicy = DEFAULT_SALT) -> list:
+    """Non-null key values holding at least ``policy.min_share`` of a sample of ``records``."""
+    sampled = records.select(key.alias("__k")).sample(fraction=policy.sample_fraction, seed=policy.seed)
+    total = sampled.count()
+    if total == 0:
+        return []
+    limit = int(1 / policy.min_share) + 1
+    rows = (
+        sampled.where(F.col("__k").isNotNull())
+        .groupBy("__k")
+        .count()
+        .where(F.col("count") >= policy.min_share * total)
+        .limit(limit)
+        .collect()
+    )
+    return [r["__k"] for r in rows]
+
+
+def salted_left_join(
+    records: DataFrame,
+    side: DataFrame,
+    record_key: Column,
+    side_key: str,
+    hot: list,
+    policy: SaltPolicy = DEFAULT_SALT,
+) -> DataFrame:
+    """``records`` left-joined to ``side`` on ``record_key == side_key``, hot keys salted.
+
+    Records of hot or null keys draw a salt at random; every dimension row of
+    a hot key is copied once per salt value. Results equal the plain join.
+    """
+    n = policy.buckets
+    spread = record_key.isNull() | (record_key.isin(hot) if hot else F.lit(False))
+    salted = records.withColumn("__salt", F.when(spread, F.floor(F.rand(policy.seed) * n).cast("int")).otherwise(F.lit(0)))
+    copies = F.when(F.col(side_key).isin(hot), F.sequence(F.lit(0), F.lit(n - 1))) if hot else None
+    if copies is not None:
+        side = side.withColumn("__side_salt", F.explode(copies.otherwise(F.array(F.lit(0)))))
+    else:
+        side = side.withColumn("__side_salt", F.lit(0))
+    joined = salted.join(side, (record_key == F.col(side_key)) & (F.col("__salt") == F.col("__side_salt")), "left")
+    return joined.drop("__salt", "__side_salt")

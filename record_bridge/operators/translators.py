@@ -27,7 +27,15 @@ from record_bridge.operators.envelope import (
     filter_successes,
     project_document,
 )
-from record_bridge.operators.joins import DEFAULT_LIMIT, BroadcastLimit, lookup_side
+from record_bridge.operators.joins import (
+    DEFAULT_LIMIT,
+    DEFAULT_SALT,
+    BroadcastLimit,
+    SaltPolicy,
+    bounded_size,
+    hot_keys,
+    salted_left_join,
+)
 
 _names = itertools.count()
 
@@ -39,6 +47,7 @@ class Translator:
     description: str
     translate: Callable[[DataFrame], DataFrame]
     model: EnvelopeModel = ADMINISTRATIVE
+    prepare: Callable[[DataFrame], None] | None = None
 
     def __call__(self, env: DataFrame) -> DataFrame:
         out = self.translate(env)
@@ -65,6 +74,7 @@ def lookup_translator(
     model: EnvelopeModel = ADMINISTRATIVE,
     strategy: str = "auto",
     limit: BroadcastLimit = DEFAULT_LIMIT,
+    salt: SaltPolicy = DEFAULT_SALT,
 ) -> Translator:
     """Left equi-join lookup of ``record_field`` against ``dimension_key`` into ``slot``.
 
@@ -72,13 +82,21 @@ def lookup_translator(
     record matching k dimension rows gives k envelopes (duplicate keys fan
     out). The slot struct is built before the join, so a hit on a dimension
     row whose fields are all null still counts as a hit.
+
+    ``strategy``: ``auto`` broadcasts a dimension proven small and salts hot
+    keys of a larger one; ``broadcast`` insists on broadcasting (within
+    ``limit``); ``salted`` always salts; ``shuffle`` leaves the join to the
+    optimizer.
     """
+    if strategy not in ("auto", "broadcast", "shuffle", "salted"):
+        raise ValueError(f"unknown join strategy {strategy!r}")
     slot_schema = model.slot(slot).schema
     record_type = model.input_schema[record_field].dataType
     n = next(_names)
     key_col, hit_col = f"__lookup_key_{n}", f"__lookup_hit_{n}"
+    plan: dict = {}
 
-    def translate(env: DataFrame) -> DataFrame:
+    def side_of() -> DataFrame:
         key_type = dimension.schema[dimension_key].dataType
         if key_type.simpleString() != record_type.simpleString():
             raise TypeError(
@@ -86,11 +104,42 @@ def lookup_translator(
                 f"{record_type.simpleString()}; conform the dimension first"
             )
         hit = F.struct(*[_quoted(f.name).cast(f.dataType).alias(f.name) for f in slot_schema])
-        side = dimension.select(_quoted(dimension_key).alias(key_col), hit.alias(hit_col)).where(
+        return dimension.select(_quoted(dimension_key).alias(key_col), hit.alias(hit_col)).where(
             F.col(key_col).isNotNull()
         )
-        side = lookup_side(side, strategy, limit)
-        joined = env.join(side, F.col(f"{model.input_column}.{record_field}") == F.col(key_col), "left")
+
+    def record_key() -> Column:
+        return F.col(f"{model.input_column}.{record_field}")
+
+    def prepare(records: DataFrame) -> None:
+        """Choose the join from the dimension's size and, for salting, the records' hot keys.
+
+        The input record is never changed by a translator, so the hot keys of
+        the chain's first envelopes hold for every later step.
+        """
+        side = side_of()
+        mode = strategy
+        if strategy in ("auto", "broadcast"):
+            if bounded_size(side, limit) is not None:
+                mode = "broadcast"
+            elif strategy == "broadcast":
+                raise ValueError(f"dimension exceeds the broadcast limit {limit}")
+            else:
+                mode = "salted"
+        if mode == "salted" and records.isStreaming:
+            mode = "shuffle"
+        plan.update(side=side, mode=mode, hot=hot_keys(records, record_key(), salt) if mode == "salted" else [])
+
+    def translate(env: DataFrame) -> DataFrame:
+        if not plan:
+            prepare(env)
+        side, mode, rk = plan["side"], plan["mode"], record_key()
+        if mode == "broadcast":
+            joined = env.join(F.broadcast(side), rk == F.col(key_col), "left")
+        elif mode == "shuffle":
+            joined = env.join(side, rk == F.col(key_col), "left")
+        else:
+            joined = salted_left_join(env, side, rk, key_col, plan["hot"], salt)
         missed = F.col(hit_col).isNull()
         errors = F.col(model.errors_column)
         cols = []
@@ -103,7 +152,7 @@ def lookup_translator(
                 cols.append(_quoted(c))
         return joined.select(*cols)
 
-    return Translator(description, translate, model)
+    return Translator(description, translate, model, prepare)
 
 
 def rule_translator(description: str, failed: Callable[[], Column], model: EnvelopeModel = ADMINISTRATIVE) -> Translator:
@@ -141,6 +190,9 @@ def translator_chain(translators: Sequence[Translator]) -> Callable[[DataFrame],
         raise ValueError("a translator chain needs at least one translator")
 
     def run(env: DataFrame) -> DataFrame:
+        for t in translators:
+            if t.prepare is not None:
+                t.prepare(env)
         for t in translators:
             env = t(env)
         return env

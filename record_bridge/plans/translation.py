@@ -243,7 +243,7 @@ def dead_letter_lines(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Chain rows per outcome, all four outcomes present, zero counts included."""
     counts = chain(spark, folder).groupBy(outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("envelopes"))
-    labels = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    labels = spark.range(1).select(F.explode(F.array(*[F.lit(o) for o in OUTCOMES])).alias("outcome"))
     return labels.join(F.broadcast(counts), "outcome", "left").select(
         "outcome", F.coalesce("envelopes", F.lit(0)).alias("envelopes")
     )

@@ -158,3 +158,19 @@ def test_translation_plan_has_no_python_evaluation(spark):
     out = translator_chain([insurance_resolver(insurers(spark, ["1"])), branch_decoder(branches(spark, ["1234"]))])(env)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle", "salted"])
+def test_join_strategies_agree(spark, strategy):
+    from record_bridge.operators.joins import SaltPolicy
+
+    # a made-up skewed extract: one hot code, many nulls, fan-out on 'dup'
+    rows = [("1234", "1")] * 300 + [(None, "1")] * 100 + [("dup", "2")] * 50 + [(f"c{i}", str(i)) for i in range(200)]
+    env = records(spark, rows)
+    b = branches(spark, ["1234", "dup", "dup"] + [f"c{i}" for i in range(0, 200, 2)])
+    i = insurers(spark, ["1", "2", "2"] + [str(k) for k in range(0, 200, 3)])
+    policy = SaltPolicy(sample_fraction=0.5, min_share=0.05, buckets=4)
+    chain = [insurance_resolver(i, strategy=strategy, salt=policy), branch_decoder(b, strategy=strategy, salt=policy)]
+    got = translator_chain(chain)(env)
+    want = translator_chain([insurance_resolver(i, strategy="broadcast"), branch_decoder(b, strategy="broadcast")])(env)
+    assertDataFrameEqual(got, want)
