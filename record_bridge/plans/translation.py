@@ -240,6 +240,21 @@ def dead_letter_lines(spark: SparkSession, folder: str) -> DataFrame:
     return filter_errors(chain(spark, folder)).select(json_line(*ADMINISTRATIVE.envelope_columns).alias("line"))
 
 
+def _field(name: str, value: str, text: bool = True) -> str:
+    rendered = f"to_json({value})::VARCHAR" if text else f"CAST({value} AS VARCHAR)"
+    return f"""CASE WHEN {value} IS NOT NULL THEN '"{name}":' || {rendered} END"""
+
+
+# The same lines built as text: DuckDB's to_json always writes nulls out.
+DEAD_LETTER_LINES_SQL = f"""WITH {CHAIN_CTES}
+SELECT '{{"legacyAdministrativeDocument":{{' || concat_ws(',', {_field('branchCode', 'branchCode')}, {_field('insuranceId', 'insuranceId', False)}) || '}}'
+  || CASE WHEN br_hit THEN ',"branch":{{' || concat_ws(',', {_field('code', 'code')}, {_field('legalName', 'legalName')},
+                                                       {_field('town', 'town')}, {_field('country', 'country')}) || '}}' ELSE '' END
+  || CASE WHEN ins_hit THEN ',"insurance":{{' || concat_ws(',', {_field('id', 'id', False)}, {_field('companyName', 'companyName')}) || '}}' ELSE '' END
+  || ',"translationErrors":[' || array_to_string(list_transform({ERRORS_IB}, lambda x: '{{"translatorDescription":' || to_json(x)::VARCHAR || '}}'), ',') || ']}}' AS line
+FROM c WHERE NOT (ins_hit AND br_hit)"""
+
+
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Chain rows per outcome, all four outcomes present, zero counts included."""
     counts = chain(spark, folder).groupBy(outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("envelopes"))

@@ -19,6 +19,7 @@ CASES = [
     (translation, "validated_chain"),
     (translation, "branch_first"),
     (translation, "document_bodies"),
+    (translation, "dead_letter_lines"),
     (translation, "outcome_counts"),
     (translation, "outcome_counts_per_file"),
     (translation, "documents_per_branch"),
