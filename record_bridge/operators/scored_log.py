@@ -62,28 +62,33 @@ def tied_scores(log: DataFrame) -> DataFrame:
     return log.groupBy("score").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
 
 
-def late_arrivals(log: DataFrame, buckets: int = 256) -> DataFrame:
+def late_arrivals(log: DataFrame, rows_per_range: int = 1_000_000, min_ranges: int = 64, max_ranges: int = 100_000) -> DataFrame:
     """Members written after a higher score was already in the log.
 
     ``prior_max`` is the largest score among members written strictly
-    earlier. The write-time axis is cut at approximate quantiles into
-    ``buckets`` ranges of similar size. The prior maximum of a member is the
-    larger of the running maximum inside its range (a window partitioned by
-    range) and the maximum of all earlier ranges (a prefix over one row per
-    range, broadcast back). No task ever holds more than one range.
+    earlier. The write-time axis is cut at approximate quantiles into ranges
+    of about ``rows_per_range`` members (their number grows with the log).
+    The prior maximum of a member is the larger of the running maximum inside
+    its range (a window partitioned by range) and the maximum of all earlier
+    ranges (a prefix over one row per range, broadcast back). No task holds
+    more than one range, and equal write times always share a range.
     """
+    from pyspark.ml.feature import Bucketizer
+
     added_type = log.schema["addedAt"].dataType
     micros = epoch_micros(F.col("addedAt"), added_type)
-    rows = log.select("key", "member", "score", utc_instant(F.col("addedAt"), added_type).alias("addedAt"), micros.alias("__t"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(rows.approxQuantile("__t", probs, 0.5 / buckets))) if buckets > 1 else []
-    bucket = _bucket_expr(F.col("__t"), [int(c) for c in cuts]) if cuts else F.lit(0)
-    rows = rows.withColumn("__b", bucket)
+    rows = log.select(
+        "key", "member", "score", utc_instant(F.col("addedAt"), added_type).alias("addedAt"), micros.cast("double").alias("__t")
+    )
+    n = max(min_ranges, min(max_ranges, -(-log.count() // rows_per_range)))
+    cuts = sorted(set(rows.approxQuantile("__t", [i / n for i in range(1, n)], 0.25 / n)))
+    splits = [float("-inf"), *cuts, float("inf")]
+    rows = Bucketizer(splits=splits, inputCol="__t", outputCol="__b", handleInvalid="keep").transform(rows)
     within = Window.partitionBy("__b").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("__in", F.max("score").over(within))
-    per_bucket = rows.groupBy("__b").agg(F.max("score").alias("__m"))
+    per_range = rows.groupBy("__b").agg(F.max("score").alias("__m"))
     earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("__b", F.max("__m").over(earlier).alias("__before"))
+    prefix = per_range.select("__b", F.max("__m").over(earlier).alias("__before"))
     joined = rows.join(F.broadcast(prefix), "__b")
     prior = F.greatest(F.col("__in"), F.col("__before"))
     return joined.where(F.col("score") < prior).select("key", "member", "score", "addedAt", prior.alias("prior_max"))
@@ -97,21 +102,6 @@ def _any_field(record, schema: T.StructType):
     return F.coalesce(out, F.lit(False))
 
 
-def _bucket_expr(t, cuts: list[int]):
-    """Index of the range ``t`` falls in: the number of cut points strictly below ``t``.
-
-    A binary search over the sorted cut points, one comparison per level.
-    """
-
-    def build(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(t > F.lit(cuts[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return build(0, len(cuts))
-
-
 def lag_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per key: member count and approximate 50th, 95th and 99th percentiles of write lag.
 

@@ -299,19 +299,10 @@ SELECT id, count(*) AS documents FROM c WHERE ins_hit AND br_hit GROUP BY 1"""
 
 
 def fanout_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract lines whose translation yields more envelopes than the line has copies.
+    """Extract lines whose translation yields more envelopes than the line has copies."""
+    from record_bridge.operators.reports import fanout_lines
 
-    Copies and envelopes are counted in a single aggregation keyed by the
-    line, over the union of the extract rows and the chain rows, so the two
-    counts need no join.
-    """
-    rows = read_table(spark, folder, "legacy_records").select("sourceFile", "lineNo", F.lit(0).alias("kind"))
-    chained = chain(spark, folder, keep=("sourceFile", "lineNo")).select("sourceFile", "lineNo", F.lit(1).alias("kind"))
-    counts = rows.unionByName(chained).groupBy("sourceFile", "lineNo").agg(
-        F.count(F.when(F.col("kind") == 0, 1)).alias("copies"),
-        F.count(F.when(F.col("kind") == 1, 1)).alias("envelopes"),
-    )
-    return counts.where(F.col("envelopes") > F.col("copies"))
+    return fanout_lines(legacy(spark, folder, keep=("sourceFile", "lineNo")), insurers(spark, folder), branches(spark, folder))
 
 
 FANOUT_RECORDS_SQL = f"""WITH {CHAIN_CTES},
