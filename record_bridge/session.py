@@ -1,16 +1,12 @@
-"""Session helpers: the shared work folder and shipping this package to Python workers."""
+"""Session helpers: the shared work folder and code that Python workers need."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
-_PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
-
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, checkpoints and job outputs.
@@ -41,33 +37,6 @@ def local_path(path: str) -> str:
     return path
 
 
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``record_bridge`` importable by Python workers, once per Spark context.
-
-    Stream readers and the HTTP sender run our code in Python workers, which do
-    not see the driver's import path. The package is zipped and added with
-    ``addPyFile``, which also distributes it to a cluster's executors.
-    """
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _shipped:
-        return
-    target = os.path.join(tempfile.mkdtemp(prefix="record-bridge-py-"), "record_bridge.zip")
-    root = os.path.dirname(_PACKAGE_DIR)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, dirs, files in os.walk(_PACKAGE_DIR):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(target)
-    _shipped.add(key)
-
-
 def pickle_by_value(module) -> None:
     """Serialize the module's functions and classes by value for Python workers.
 

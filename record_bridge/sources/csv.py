@@ -28,10 +28,18 @@ CSV_OPTIONS = {
 def read_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = True, **options: str) -> DataFrame:
     """Read CSV with a header. Without inference every column is text, bound by header name.
 
-    ``multi_line`` lets quoted values span lines; it reads each file in one
-    task, so many extract files spread the work.
+    ``path`` may be a file or a folder; files in sub-folders are read too,
+    and folder names add no columns. ``multi_line`` lets quoted values span
+    lines; it reads each file in one task, so many extract files spread the
+    work.
     """
-    opts = {**CSV_OPTIONS, "inferSchema": str(infer).lower(), "multiLine": str(multi_line).lower(), **options}
+    opts = {
+        **CSV_OPTIONS,
+        "inferSchema": str(infer).lower(),
+        "multiLine": str(multi_line).lower(),
+        "recursiveFileLookup": "true",
+        **options,
+    }
     return spark.read.options(**opts).csv(path)
 
 
