@@ -137,11 +137,13 @@ SELECT key, member, score, problem FROM p WHERE problem IS NOT NULL"""
 
 
 def outcome_counts_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Translated log envelopes per sorted-set key and outcome."""
+    """Translated log envelopes per sorted-set key and outcome, counted from per-key match counts."""
+    from record_bridge.operators import counting as C
+    from record_bridge.plans.translation import branches, insurers
+
     records = L.decode_log(log_table(spark, folder), LEGACY_RECORD, ("key",))
-    env = init_envelope(records, ADMINISTRATIVE, keep=("key",))
-    chained = translator_chain(lookups(spark, folder))(env)
-    return chained.groupBy("key", outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("envelopes"))
+    counted = C.with_match_counts(records, insurers(spark, folder), branches(spark, folder))
+    return C.outcome_counts(counted, ("key",)).withColumn("envelopes", F.col("envelopes").cast("long"))
 
 
 OUTCOME_COUNTS_PER_KEY_SQL = f"""WITH {DECODED_RECORDS_CTE},

@@ -165,18 +165,18 @@ FROM c WHERE ins_hit AND br_hit"""
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Input records, documents and dead letters in one row.
+    """Input records, documents and dead letters in one row, from a single scan of the extract.
 
-    One aggregation over the union of the input and the chain; no join of the
-    separate counts is needed.
+    Each record joins the per-key row counts of the lookups; its envelope
+    count follows from them, so no fanned-out row is built.
     """
-    records = read_table(spark, folder, "legacy_records").select(F.lit(0).alias("kind"))
-    chained = chain(spark, folder).select(F.when(F.size(ADMINISTRATIVE.errors_column) == 0, 1).otherwise(2).alias("kind"))
-    both = records.unionByName(chained)
-    return both.agg(
-        F.count(F.when(F.col("kind") == 0, 1)).alias("input_records"),
-        F.count(F.when(F.col("kind") == 1, 1)).alias("documents"),
-        F.count(F.when(F.col("kind") == 2, 1)).alias("dead_letters"),
+    from record_bridge.operators import counting as C
+
+    counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
+    return counted.agg(
+        F.count(F.lit(1)).alias("input_records"),
+        F.coalesce(F.sum(F.when(C.is_document(), C.envelopes())), F.lit(0)).cast("long").alias("documents"),
+        F.coalesce(F.sum(F.when(~C.is_document(), C.envelopes())), F.lit(0)).cast("long").alias("dead_letters"),
     )
 
 
@@ -257,10 +257,13 @@ FROM c WHERE NOT (ins_hit AND br_hit)"""
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Chain rows per outcome, all four outcomes present, zero counts included."""
-    counts = chain(spark, folder).groupBy(outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("envelopes"))
+    from record_bridge.operators import counting as C
+
+    counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
+    counts = C.outcome_counts(counted)
     labels = spark.range(1).select(F.explode(F.array(*[F.lit(o) for o in OUTCOMES])).alias("outcome"))
     return labels.join(F.broadcast(counts), "outcome", "left").select(
-        "outcome", F.coalesce("envelopes", F.lit(0)).alias("envelopes")
+        "outcome", F.coalesce("envelopes", F.lit(0)).cast("long").alias("envelopes")
     )
 
 
@@ -272,8 +275,10 @@ SELECT o.outcome, coalesce(n.envelopes, 0)::BIGINT AS envelopes FROM o LEFT JOIN
 
 def outcome_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Chain rows per extract file and outcome."""
-    c = chain(spark, folder, keep=("sourceFile",))
-    return c.groupBy("sourceFile", outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("envelopes"))
+    from record_bridge.operators import counting as C
+
+    counted = C.with_match_counts(legacy(spark, folder, keep=("sourceFile",)), insurers(spark, folder), branches(spark, folder))
+    return C.outcome_counts(counted, ("sourceFile",)).withColumn("envelopes", F.col("envelopes").cast("long"))
 
 
 OUTCOME_COUNTS_PER_FILE_SQL = f"""WITH {CHAIN_CTES}
@@ -281,8 +286,20 @@ SELECT sourceFile, {OUTCOME} AS outcome, count(*) AS envelopes FROM c GROUP BY 1
 
 
 def documents_per_branch(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered documents per branch code; partial aggregation absorbs hot branches."""
-    return documents(spark, folder).groupBy(F.col("branch.code").alias("code")).agg(F.count(F.lit(1)).alias("documents"))
+    """Delivered documents per branch code.
+
+    A document's branch code equals its record's code (the match is exact),
+    so documents are summed per record code from the per-key match counts;
+    partial aggregation absorbs hot branches.
+    """
+    from record_bridge.operators import counting as C
+
+    counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
+    return (
+        counted.where(C.is_document())
+        .groupBy(F.col("branchCode").alias("code"))
+        .agg(F.sum(C.envelopes()).cast("long").alias("documents"))
+    )
 
 
 DOCUMENTS_PER_BRANCH_SQL = f"""WITH {CHAIN_CTES}
@@ -290,8 +307,15 @@ SELECT code, count(*) AS documents FROM c WHERE ins_hit AND br_hit GROUP BY 1"""
 
 
 def documents_per_insurer(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered documents per insurer id."""
-    return documents(spark, folder).groupBy(F.col("insurance.id").alias("id")).agg(F.count(F.lit(1)).alias("documents"))
+    """Delivered documents per insurer id, summed per record id from the per-key match counts."""
+    from record_bridge.operators import counting as C
+
+    counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
+    return (
+        counted.where(C.is_document())
+        .groupBy(F.col("insuranceId").alias("id"))
+        .agg(F.sum(C.envelopes()).cast("long").alias("documents"))
+    )
 
 
 DOCUMENTS_PER_INSURER_SQL = f"""WITH {CHAIN_CTES}

@@ -174,3 +174,21 @@ def test_join_strategies_agree(spark, strategy):
     got = translator_chain(chain)(env)
     want = translator_chain([insurance_resolver(i, strategy="broadcast"), branch_decoder(b, strategy="broadcast")])(env)
     assertDataFrameEqual(got, want)
+
+
+def test_match_counts_agree_with_the_chain_when_salted(spark):
+    from record_bridge.operators import counting as C
+    from record_bridge.operators.envelope import outcome
+    from record_bridge.operators.joins import BroadcastLimit, SaltPolicy
+
+    # a made-up skewed extract with repeated lookup keys
+    rows = [("1234", "1")] * 200 + [(None, "2")] * 50 + [("dup", "2")] * 30 + [(f"c{i}", str(i)) for i in range(100)]
+    raw = spark.createDataFrame(rows, "branchCode string, insuranceId string")
+    recs = conform_legacy_records(raw)
+    b = branches(spark, ["1234", "dup", "dup"] + [f"c{i}" for i in range(0, 100, 2)])
+    i = insurers(spark, ["1", "2", "2"] + [str(k) for k in range(0, 100, 3)])
+    counted = C.with_match_counts(recs, i, b, BroadcastLimit(max_rows=0), SaltPolicy(sample_fraction=0.5, min_share=0.05, buckets=4))
+    got = {r.outcome: r.envelopes for r in C.outcome_counts(counted).collect()}
+    chained = translator_chain([insurance_resolver(i), branch_decoder(b)])(init_envelope(recs))
+    want = {r.outcome: r["count"] for r in chained.groupBy(outcome().alias("outcome")).count().collect()}
+    assert got == want
