@@ -183,7 +183,12 @@ class ParquetBackend:
 
 
 class RedisBackend:
-    """A scored log kept in Redis sorted sets, one partition per key."""
+    """A scored log kept in Redis sorted sets: one partition per key and score slice.
+
+    A key holding more than ``rowsPerPartition`` members in the batch's range
+    (counted with ``ZCOUNT``) is cut into equal score slices, so a hot key is
+    read by several tasks.
+    """
 
     def __init__(self, options: dict, client_factory=None):
         self.options = _lower(options)
@@ -194,7 +199,8 @@ class RedisBackend:
             module, func = spec.split(":", 1)
             client_factory = getattr(importlib.import_module(module), func)
         self.client = client_factory(self.options)
-        self.pattern = options.get("keypattern", "*")
+        self.pattern = self.options.get("keypattern", "*")
+        self.rows_per_partition = int(self.options.get("rowsperpartition", 1_000_000))
 
     def _keys(self) -> list[str]:
         keys = {k.decode() if isinstance(k, bytes) else k for k in self.client.scan_iter(match=_glob_to_redis(self.pattern))}
@@ -209,7 +215,22 @@ class RedisBackend:
         return best
 
     def plan(self, low: float, low_inclusive: bool, high: float) -> list:
-        return [KeySlice(k, low, low_inclusive, high) for k in self._keys()]
+        parts = []
+        low_spec = repr(low) if low_inclusive else "(" + repr(low)
+        for key in self._keys():
+            members = int(self.client.zcount(key, low_spec, repr(high)))
+            if members == 0:
+                continue
+            slices = max(1, -(-members // self.rows_per_partition))
+            if slices == 1 or high <= low:
+                parts.append(KeySlice(key, low, low_inclusive, high))
+                continue
+            cuts = [low + (high - low) * i / slices for i in range(1, slices)] + [high]
+            start, inclusive = low, low_inclusive
+            for cut in cuts:
+                parts.append(KeySlice(key, start, inclusive, cut))
+                start, inclusive = cut, False
+        return parts
 
     def read(self, part: KeySlice):
         import pyarrow as pa

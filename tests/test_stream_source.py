@@ -101,6 +101,9 @@ class FakeSortedSets:
     def zrangebyscore(self, key, low, high, withscores=True):
         return self._range(key, low, high)
 
+    def zcount(self, key, low, high):
+        return len(self._range(key, low, high))
+
     def zrevrangebyscore(self, key, high, low, start=0, num=None, withscores=True):
         out = list(reversed(self._range(key, low, high)))
         return out[start : start + num] if num else out
@@ -117,10 +120,12 @@ def test_redis_backend_against_a_fake_client(spark):
     import json
 
     base = tempfile.mkdtemp(prefix="run-")
-    data = {"legacy:docs:00": [["m1", 1.0], ["m2", 2.5]], "legacy:docs:01": [["m3", 2.0]], "legacy:audit": [["x", 3.0]]}
+    data = {"legacy:docs:00": [["m1", 1.0], ["m2", 2.5], ["m4", 1.75], ["m5", 1.0]], "legacy:docs:01": [["m3", 2.0]],
+            "legacy:audit": [["x", 3.0]]}
     json.dump(data, open(base + "/sets.json", "w"))
     q = (
-        read_scored_log(spark, None, key_pattern="legacy:docs:*", client_factory=fake_client, fakeData=base + "/sets.json")
+        read_scored_log(spark, None, key_pattern="legacy:docs:*", client_factory=fake_client, fakeData=base + "/sets.json",
+                        rowsPerPartition="1")
         .writeStream.format("parquet")
         .option("checkpointLocation", base + "/cp")
         .trigger(availableNow=True)
@@ -129,4 +134,5 @@ def test_redis_backend_against_a_fake_client(spark):
     q.awaitTermination(600)
     assert q.exception() is None
     got = sorted((r.key, r.member, r.score) for r in spark.read.parquet(base + "/out").collect())
-    assert got == [("legacy:docs:00", "m1", 1.0), ("legacy:docs:00", "m2", 2.5), ("legacy:docs:01", "m3", 2.0)]
+    assert got == [("legacy:docs:00", "m1", 1.0), ("legacy:docs:00", "m2", 2.5), ("legacy:docs:00", "m4", 1.75),
+                   ("legacy:docs:00", "m5", 1.0), ("legacy:docs:01", "m3", 2.0)]
