@@ -83,7 +83,14 @@ class KeySlice(InputPartition):
 
 
 class ParquetBackend:
-    """A scored log kept as Parquet files; row-group statistics prune by score."""
+    """A scored log kept as Parquet files.
+
+    Row-group statistics prune by score and by key: a row group whose key
+    range cannot hold the pattern's literal prefix is skipped, and one whose
+    keys all start with the prefix of a ``prefix*`` pattern gives its highest
+    score from statistics alone. Only the remaining row groups are read on
+    the driver to find the latest offset.
+    """
 
     def __init__(self, options: dict):
         if "path" not in options:
@@ -115,16 +122,36 @@ class ParquetBackend:
         return pq.ParquetFile(filesystem.open_input_file(path))
 
     @staticmethod
-    def _score_stats(meta, rg: int):
+    def _stats(meta, rg: int, column: str):
         row_group = meta.row_group(rg)
         for c in range(row_group.num_columns):
             col = row_group.column(c)
-            if col.path_in_schema == "score":
+            if col.path_in_schema == column:
                 st = col.statistics
                 if st is not None and st.has_min_max:
                     return st.min, st.max
         return None
 
+    def _score_stats(self, meta, rg: int):
+        return self._stats(meta, rg, "score")
+
+    def _keys_verdict(self, meta, rg: int) -> str:
+        """From key statistics: ``none`` of the row group's keys match, ``all`` do, or ``some`` may."""
+        if self.pattern == "*":
+            return "all"
+        stats = self._stats(meta, rg, "key")
+        if stats is None:
+            return "some"
+        low, high = (v.decode() if isinstance(v, bytes) else v for v in stats)
+        prefix = self.pattern.split("*", 1)[0]
+        if "*" not in self.pattern:
+            return "none" if not (low <= self.pattern <= high) else "some"
+        if high < prefix or (low > prefix and not low.startswith(prefix)):
+            return "none"
+        if self.pattern == prefix + "*" and low.startswith(prefix) and high.startswith(prefix):
+            return "all"
+        return "some"
+
     def _matching(self, table):
         import pyarrow.compute as pc
 
@@ -143,7 +170,10 @@ class ParquetBackend:
                 stats = self._score_stats(meta, rg)
                 if stats is not None and stats[1] < at_least:
                     continue
-                if stats is not None and self.pattern == "*":
+                verdict = self._keys_verdict(meta, rg)
+                if verdict == "none":
+                    continue
+                if stats is not None and verdict == "all":
                     top = stats[1]
                 else:
                     t = self._matching(pf.read_row_group(rg, columns=["key", "score"]))
@@ -162,6 +192,8 @@ class ParquetBackend:
                 stats = self._score_stats(meta, rg)
                 if stats is not None and (stats[1] < low or stats[0] > high):
                     continue
+                if self._keys_verdict(meta, rg) == "none":
+                    continue
                 chunk.append(rg)
                 rows += meta.row_group(rg).num_rows
                 if rows >= self.rows_per_partition:

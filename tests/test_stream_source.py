@@ -136,3 +136,23 @@ def test_redis_backend_against_a_fake_client(spark):
     got = sorted((r.key, r.member, r.score) for r in spark.read.parquet(base + "/out").collect())
     assert got == [("legacy:docs:00", "m1", 1.0), ("legacy:docs:00", "m2", 2.5), ("legacy:docs:00", "m4", 1.75),
                    ("legacy:docs:00", "m5", 1.0), ("legacy:docs:01", "m3", 2.0)]
+
+
+def test_key_statistics_skip_and_resolve_row_groups(tmp_path):
+    from record_bridge.sources.scored_log_source import ParquetBackend
+
+    # made-up log in three row groups: audit keys, document keys, and a mix
+    table = pa.table({
+        "key": ["legacy:audit"] * 2 + ["legacy:docs:01", "legacy:docs:02"] + ["legacy:audit", "legacy:docs:03"],
+        "member": ["a", "b", "c", "d", "e", "f"],
+        "score": [50.0, 60.0, 5.0, 7.0, 70.0, 6.0],
+    })
+    pq.write_table(table, str(tmp_path / "log.parquet"), row_group_size=2)
+    backend = ParquetBackend({"path": str(tmp_path), "keypattern": "legacy:docs:*"})
+    meta = pq.ParquetFile(str(tmp_path / "log.parquet")).metadata
+    assert [backend._keys_verdict(meta, rg) for rg in range(3)] == ["none", "all", "some"]
+    assert backend.max_score(0.0) == 7.0
+    parts = backend.plan(0.0, True, 100.0)
+    assert [p.row_groups for p in parts] == [(1, 2)]
+    rows = [r for p in parts for b in backend.read(p) for r in b.to_pylist()]
+    assert sorted(r["member"] for r in rows) == ["c", "d", "f"]
