@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from record_bridge.model import ADMINISTRATIVE, LEGACY_RECORD
+from record_bridge.operators import counting as C
 from record_bridge.operators import scored_log as L
 from record_bridge.operators.envelope import init_envelope, outcome
 from record_bridge.operators.translators import translator_chain
 from record_bridge.plans.sql import LOOKUP_CTES, OUTCOME
-from record_bridge.plans.translation import lookups
+from record_bridge.plans.translation import branches, insurers, lookups
 from record_bridge.session import new_run_dir
 from record_bridge.sources.tables import read_table
 
@@ -138,9 +139,6 @@ SELECT key, member, score, problem FROM p WHERE problem IS NOT NULL"""
 
 def outcome_counts_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Translated log envelopes per sorted-set key and outcome, counted from per-key match counts."""
-    from record_bridge.operators import counting as C
-    from record_bridge.plans.translation import branches, insurers
-
     records = L.decode_log(log_table(spark, folder), LEGACY_RECORD, ("key",))
     counted = C.with_match_counts(records, insurers(spark, folder), branches(spark, folder))
     return C.outcome_counts(counted, ("key",)).withColumn("envelopes", F.col("envelopes").cast("long"))

@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from record_bridge.functions.json import json_body, json_line
 from record_bridge.model import ADMINISTRATIVE, LEGACY_RECORD
+from record_bridge.operators import counting as C
 from record_bridge.operators.envelope import (
     OUTCOMES,
     conform_schema,
     error_texts,
     filter_errors,
     filter_successes,
+    flatten_dead_letters,
+    flatten_documents,
     init_envelope,
     outcome,
     project_document,
 )
+from record_bridge.operators.reports import fanout_lines
 from record_bridge.operators.translators import (
     adapt_and_split,
     branch_code_present_rule,
@@ -170,8 +174,6 @@ def split_counts(spark: SparkSession, folder: str) -> DataFrame:
     Each record joins the per-key row counts of the lookups; its envelope
     count follows from them, so no fanned-out row is built.
     """
-    from record_bridge.operators import counting as C
-
     counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
     return counted.agg(
         F.count(F.lit(1)).alias("input_records"),
@@ -257,8 +259,6 @@ FROM c WHERE NOT (ins_hit AND br_hit)"""
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Chain rows per outcome, all four outcomes present, zero counts included."""
-    from record_bridge.operators import counting as C
-
     counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
     counts = C.outcome_counts(counted)
     labels = spark.range(1).select(F.explode(F.array(*[F.lit(o) for o in OUTCOMES])).alias("outcome"))
@@ -275,8 +275,6 @@ SELECT o.outcome, coalesce(n.envelopes, 0)::BIGINT AS envelopes FROM o LEFT JOIN
 
 def outcome_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Chain rows per extract file and outcome."""
-    from record_bridge.operators import counting as C
-
     counted = C.with_match_counts(legacy(spark, folder, keep=("sourceFile",)), insurers(spark, folder), branches(spark, folder))
     return C.outcome_counts(counted, ("sourceFile",)).withColumn("envelopes", F.col("envelopes").cast("long"))
 
@@ -292,8 +290,6 @@ def documents_per_branch(spark: SparkSession, folder: str) -> DataFrame:
     so documents are summed per record code from the per-key match counts;
     partial aggregation absorbs hot branches.
     """
-    from record_bridge.operators import counting as C
-
     counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
     return (
         counted.where(C.is_document())
@@ -308,8 +304,6 @@ SELECT code, count(*) AS documents FROM c WHERE ins_hit AND br_hit GROUP BY 1"""
 
 def documents_per_insurer(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered documents per insurer id, summed per record id from the per-key match counts."""
-    from record_bridge.operators import counting as C
-
     counted = C.with_match_counts(legacy(spark, folder), insurers(spark, folder), branches(spark, folder))
     return (
         counted.where(C.is_document())
@@ -324,8 +318,6 @@ SELECT id, count(*) AS documents FROM c WHERE ins_hit AND br_hit GROUP BY 1"""
 
 def fanout_records(spark: SparkSession, folder: str) -> DataFrame:
     """Extract lines whose translation yields more envelopes than the line has copies."""
-    from record_bridge.operators.reports import fanout_lines
-
     return fanout_lines(legacy(spark, folder, keep=("sourceFile", "lineNo")), insurers(spark, folder), branches(spark, folder))
 
 
@@ -337,8 +329,6 @@ SELECT cp.sourceFile, cp.lineNo, copies, envelopes FROM cp JOIN ev USING (source
 
 def translated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Which legacy records translate, and into what: documents and dead letters as flat rows."""
-    from record_bridge.operators.envelope import flatten_dead_letters, flatten_documents
-
     split = adapt_and_split(envelopes(spark, folder), lookups(spark, folder))
     return flatten_documents(split.documents).unionByName(flatten_dead_letters(split.dead_letters))
 
