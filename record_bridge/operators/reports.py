@@ -67,6 +67,27 @@ def dimension_duplicate_keys(branches: DataFrame, insurers_conformed: DataFrame)
     return br.unionByName(ins).where(F.col("rows") > 1)
 
 
+def dimension_conflicting_duplicates(branches: DataFrame, insurers_conformed: DataFrame) -> DataFrame:
+    """Repeated lookup keys whose rows disagree, so that a fanned-out record gets different documents.
+
+    ``variants`` counts the distinct entity values held under the key (a
+    null field is a value like any other); exact copies are one variant.
+    """
+    br = (
+        branches.where(F.col("code").isNotNull())
+        .groupBy(F.col("code").alias("key"))
+        .agg(_count("rows"), F.countDistinct(F.struct("legalName", "town", "country")).alias("variants"))
+        .select(F.lit("branch").alias("dimension"), "key", "rows", "variants")
+    )
+    ins = (
+        insurers_conformed.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(_count("rows"), F.countDistinct(F.struct("companyName")).alias("variants"))
+        .select(F.lit("insurance").alias("dimension"), F.col("id").cast("string").alias("key"), "rows", "variants")
+    )
+    return br.unionByName(ins).where(F.col("variants") > 1)
+
+
 def dimension_key_problems(branches: DataFrame, insurers_raw: DataFrame) -> DataFrame:
     """Lookup rows whose key can never match as intended, counted per raw key and problem."""
     code = F.col("code")

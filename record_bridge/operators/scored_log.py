@@ -94,6 +94,14 @@ def late_arrivals(log: DataFrame, rows_per_range: int = 1_000_000, min_ranges: i
     return joined.where(F.col("score") < prior).select("key", "member", "score", "addedAt", prior.alias("prior_max"))
 
 
+def late_arrivals_per_key(log: DataFrame, **ranges) -> DataFrame:
+    """Per key with late members: how many, and the largest score gap to what was already in the log."""
+    late = late_arrivals(log, **ranges)
+    return late.groupBy("key").agg(
+        F.count(F.lit(1)).alias("late_members"), F.max(F.col("prior_max") - F.col("score")).alias("max_gap")
+    )
+
+
 def _any_field(record, schema: T.StructType):
     """True when at least one field of the record is not null (a null record has none)."""
     out = F.lit(False)

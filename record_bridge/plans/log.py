@@ -86,6 +86,14 @@ SELECT key, member, score, addedAt, prior_max FROM (
 WHERE score < prior_max"""
 
 
+def late_arrivals_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    return L.late_arrivals_per_key(log_table(spark, folder))
+
+
+LATE_ARRIVALS_PER_KEY_SQL = f"""
+SELECT key, count(*) AS late_members, max(prior_max - score) AS max_gap FROM ({LATE_ARRIVALS_SQL}) GROUP BY key"""
+
+
 def lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return L.lag_quantiles(log_table(spark, folder))
 

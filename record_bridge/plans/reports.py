@@ -69,6 +69,19 @@ SELECT 'insurance', CAST({int32('id')} AS VARCHAR), count(*) FROM insurers WHERE
 GROUP BY {int32('id')} HAVING count(*) > 1"""
 
 
+def dimension_conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return R.dimension_conflicting_duplicates(branches(spark, folder), insurers(spark, folder))
+
+
+DIMENSION_CONFLICTING_DUPLICATES_SQL = f"""
+SELECT 'branch' AS dimension, code AS key, count(*) AS rows,
+       count(DISTINCT {{'legalName': legalName, 'town': town, 'country': country}}) AS variants
+FROM branches WHERE code IS NOT NULL GROUP BY code HAVING variants > 1
+UNION ALL
+SELECT 'insurance', CAST({int32('id')} AS VARCHAR), count(*), count(DISTINCT {{'companyName': companyName}})
+FROM insurers WHERE {int32('id')} IS NOT NULL GROUP BY {int32('id')} HAVING count(DISTINCT {{'companyName': companyName}}) > 1"""
+
+
 def dimension_key_problems(spark: SparkSession, folder: str) -> DataFrame:
     return R.dimension_key_problems(branches(spark, folder), _raw(spark, folder, "insurers"))
 

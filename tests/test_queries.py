@@ -31,6 +31,7 @@ CASES = [
     (reports, "branch_code_near_misses"),
     (reports, "dimension_duplicate_keys"),
     (reports, "dimension_key_problems"),
+    (reports, "dimension_conflicting_duplicates"),
     (reports, "insurance_id_quarantine"),
     (reports, "duplicate_input_rows"),
     (reports, "unused_branches"),
@@ -40,6 +41,7 @@ CASES = [
     (log, "key_summary"),
     (log, "tied_scores"),
     (log, "late_arrivals"),
+    (log, "late_arrivals_per_key"),
     (log, "decoded_log"),
     (log, "message_problems"),
     (log, "outcome_counts_per_key"),
