@@ -1,8 +1,12 @@
 """Batch jobs: translate, write dead letters, then deliver documents.
 
-The chained envelopes feed two outputs, so they are persisted once and both
-outputs read them. Dead letters are written first, into a folder that must
-not exist: a rerun on the same folder stops before any document is sent.
+The chained envelopes feed two outputs, so they are computed once and both
+outputs read them: by default from a reliable checkpoint in the session's
+shared checkpoint folder, which cuts the lineage so that a lost executor
+costs no recomputation of the scan and the joins; ``stage="persist"`` keeps
+them in executor memory and disk instead. Dead letters are written first,
+into a folder that must not exist: a rerun on the same folder stops before
+any document is sent.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from record_bridge.operators.envelope import (
 )
 from record_bridge.operators.scored_log import decode_log, score_range_scan
 from record_bridge.operators.translators import Translator, branch_decoder, insurance_resolver, translator_chain
+from record_bridge.session import work_dir
 from record_bridge.sinks.dead_letters import read_dead_letters, write_dead_letters
 from record_bridge.sinks.http import DeliveryPolicy, deliver, read_recorded_posts
 from record_bridge.sources.csv import load_branches_csv, load_insurers_csv, load_legacy_csv
@@ -52,9 +57,17 @@ def translate_and_deliver(
     dead_letter_path: str,
     delivery: Delivery,
     model: EnvelopeModel = ADMINISTRATIVE,
+    stage: str = "checkpoint",
 ) -> dict:
     """Run the chain, write the dead letters, then POST every document."""
-    chained = translator_chain(translators)(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
+    chained = translator_chain(translators)(envelopes)
+    if stage == "checkpoint":
+        work_dir(chained.sparkSession)
+        chained = chained.checkpoint(eager=True)
+    elif stage == "persist":
+        chained = chained.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        raise ValueError("stage must be 'checkpoint' or 'persist'")
     try:
         write_dead_letters(filter_errors(chained, model), dead_letter_path, model)
         documents = project_document(filter_successes(chained, model), model)
