@@ -135,7 +135,7 @@ class ParquetBackend:
     def _score_stats(self, meta, rg: int):
         return self._stats(meta, rg, "score")
 
-    def _keys_verdict(self, meta, rg: int) -> str:
+    def _key_coverage(self, meta, rg: int) -> str:
         """From key statistics: ``none`` of the row group's keys match, ``all`` do, or ``some`` may."""
         if self.pattern == "*":
             return "all"
@@ -170,10 +170,10 @@ class ParquetBackend:
                 stats = self._score_stats(meta, rg)
                 if stats is not None and stats[1] < at_least:
                     continue
-                verdict = self._keys_verdict(meta, rg)
-                if verdict == "none":
+                coverage = self._key_coverage(meta, rg)
+                if coverage == "none":
                     continue
-                if stats is not None and verdict == "all":
+                if stats is not None and coverage == "all":
                     top = stats[1]
                 else:
                     t = self._matching(pf.read_row_group(rg, columns=["key", "score"]))
@@ -192,7 +192,7 @@ class ParquetBackend:
                 stats = self._score_stats(meta, rg)
                 if stats is not None and (stats[1] < low or stats[0] > high):
                     continue
-                if self._keys_verdict(meta, rg) == "none":
+                if self._key_coverage(meta, rg) == "none":
                     continue
                 chunk.append(rg)
                 rows += meta.row_group(rg).num_rows

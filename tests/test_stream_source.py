@@ -150,7 +150,7 @@ def test_key_statistics_skip_and_resolve_row_groups(tmp_path):
     pq.write_table(table, str(tmp_path / "log.parquet"), row_group_size=2)
     backend = ParquetBackend({"path": str(tmp_path), "keypattern": "legacy:docs:*"})
     meta = pq.ParquetFile(str(tmp_path / "log.parquet")).metadata
-    assert [backend._keys_verdict(meta, rg) for rg in range(3)] == ["none", "all", "some"]
+    assert [backend._key_coverage(meta, rg) for rg in range(3)] == ["none", "all", "some"]
     assert backend.max_score(0.0) == 7.0
     parts = backend.plan(0.0, True, 100.0)
     assert [p.row_groups for p in parts] == [(1, 2)]
