@@ -23,7 +23,6 @@ from record_bridge.operators.envelope import (
     flatten_dead_letters,
     flatten_documents,
     init_envelope,
-    outcome,
     project_document,
 )
 from record_bridge.operators.reports import fanout_lines

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
-from record_bridge.model import ADMINISTRATIVE, BRANCH, BRANCH_ERROR, INSURANCE, INSURANCE_ERROR
+from record_bridge.model import ADMINISTRATIVE, BRANCH, BRANCH_ERROR, INSURANCE_ERROR
 from record_bridge.operators import (
     adapt_and_split,
     branch_decoder,
