@@ -11,16 +11,21 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, checkpoints and job outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) does this set a fresh private folder.
+    It is the cluster's ``spark.checkpoint.dir``, which also becomes the
+    context's checkpoint folder if that was not set. Only when the session
+    names none (a local run or a test) does this set a fresh private folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    own = tempfile.mkdtemp(prefix="record-bridge-")
-    spark.conf.set("spark.checkpoint.dir", own)
-    spark.sparkContext.setCheckpointDir(own)
-    return own
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="record-bridge-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
