@@ -14,9 +14,11 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from record_bridge.model import ADMINISTRATIVE, EnvelopeModel
 from record_bridge.operators.envelope import filter_errors, filter_successes, project_document
@@ -179,8 +181,12 @@ def start_running_counts(aggregated: DataFrame, path: str, checkpoint: str, trig
     return writer.start()
 
 
-def read_latest_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The newest result written by :func:`start_running_counts`."""
-    all_epochs = spark.read.parquet(path)
-    latest = all_epochs.agg(F.max("epoch")).first()[0]
+def read_latest_counts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest result written by :func:`start_running_counts`; empty before the first batch."""
+    with_epoch = StructType([*schema.fields, StructField("epoch", LongType(), True)])
+    try:
+        all_epochs = spark.read.schema(with_epoch).parquet(path)
+        latest = all_epochs.agg(F.max("epoch")).first()[0]
+    except AnalysisException:  # nothing written yet: the folder does not exist
+        return spark.createDataFrame([], schema)
     return all_epochs.where(F.col("epoch") == latest).drop("epoch")

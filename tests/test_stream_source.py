@@ -156,3 +156,15 @@ def test_key_statistics_skip_and_resolve_row_groups(tmp_path):
     assert [p.row_groups for p in parts] == [(1, 2)]
     rows = [r for p in parts for b in backend.read(p) for r in b.to_pylist()]
     assert sorted(r["member"] for r in rows) == ["c", "d", "f"]
+
+
+def test_stream_queries_on_an_empty_range_return_no_rows(spark, tmp_path):
+    from record_bridge.plans import streams
+
+    # made-up log whose scores all lie below the start position of the options query
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    table = pa.table({"key": ["legacy:docs:00"], "member": ['{"branchCode":"1","insuranceId":1}'], "score": [1.0],
+                      "addedAt": pa.array([0], pa.timestamp("us"))})
+    pq.write_table(table, str(folder / "scored_log.parquet"))
+    assert streams.streamed_records_from(spark, str(folder)).count() == 0
