@@ -125,8 +125,9 @@ DECODED_LOG_SQL = f"WITH {DECODED_RECORDS_CTE} SELECT key, score, branchCode, in
 def message_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Members giving no usable record, written to a quarantine table and read back from it."""
     path = new_run_dir(spark, "log-quarantine")
-    L.message_problems(log_table(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    problems = L.message_problems(log_table(spark, folder))
+    problems.write.parquet(path)
+    return spark.read.schema(problems.schema).parquet(path)
 
 
 MESSAGE_PROBLEMS_SQL = f"""

@@ -100,8 +100,9 @@ SELECT dimension, rawKey, problem, count(*) AS rows FROM p WHERE problem IS NOT
 def insurance_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined extract lines, written to their own Parquet table and read back from it."""
     path = new_run_dir(spark, "insurance-id-quarantine")
-    R.insurance_id_quarantine(_raw(spark, folder, "legacy_records")).write.parquet(path)
-    return spark.read.parquet(path)
+    quarantined = R.insurance_id_quarantine(_raw(spark, folder, "legacy_records"))
+    quarantined.write.parquet(path)
+    return spark.read.schema(quarantined.schema).parquet(path)
 
 
 INSURANCE_ID_QUARANTINE_SQL = f"""
