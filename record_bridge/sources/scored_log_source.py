@@ -53,15 +53,20 @@ def _glob_to_redis(pattern: str) -> str:
 
 @dataclass(frozen=True)
 class Position:
+    """A stream position: a score, whether a range starting there includes it, and whether
+    it came from the data (the start position never does, so a log whose members all sit at
+    the start score still yields a first batch)."""
+
     score: float
     inclusive: bool
+    started: bool = True
 
     def to_offset(self) -> dict:
-        return {"score": repr(float(self.score)), "inclusive": self.inclusive}
+        return {"score": repr(float(self.score)), "inclusive": self.inclusive, "started": self.started}
 
     @staticmethod
     def of(offset: dict) -> "Position":
-        return Position(float(offset["score"]), bool(offset["inclusive"]))
+        return Position(float(offset["score"]), bool(offset["inclusive"]), bool(offset.get("started", True)))
 
 
 @dataclass(frozen=True)
@@ -310,13 +315,13 @@ class ScoredLogStreamReader(DataSourceStreamReader):
         return self._backend
 
     def initialOffset(self) -> dict:
-        return Position(self.start, True).to_offset()
+        return Position(self.start, True, started=False).to_offset()
 
     def latestOffset(self) -> dict:
         floor = self.committed.score if self.committed else self.start
         top = self.backend.max_score(floor)
         if top is None:
-            return (self.committed or Position(self.start, True)).to_offset()
+            return (self.committed or Position(self.start, True, started=False)).to_offset()
         return Position(top, self.closed).to_offset()
 
     def partitions(self, start: dict, end: dict):

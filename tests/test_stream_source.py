@@ -61,6 +61,14 @@ def test_first_batch_includes_the_start_score(spark):
     assert run_once(spark, base, base + "/cp", base + "/out", ranges="half_open") == [0.0, 1.0]
 
 
+def test_members_at_the_start_score_alone_are_read(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    write_log(base, "a", [("k", "a", 5), ("k", "b", 5)])
+    assert run_once(spark, base, base + "/cp", base + "/out", start_score=5) == [5.0, 5.0]
+    # nothing new: a second run on the same checkpoint reads nothing
+    assert run_once(spark, base, base + "/cp", base + "/out", 2, start_score=5) == []
+
+
 def test_key_pattern_and_start_score(spark):
     base = tempfile.mkdtemp(prefix="run-")
     rows = [("legacy:docs:01", "a", 5), ("legacy:docs:02", "b", 1), ("legacy:audit", "c", 9), ("legacy%docs:03", "d", 7)]
