@@ -66,3 +66,30 @@ CASES = [
 def test_query_matches_reference(spark, module, name, folder):
     sql = getattr(module, name.upper() + "_SQL")
     assert_same_rows(getattr(module, name)(spark, sf_dir(folder)), sql, sf_dir(folder))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_salted_shuffle_lookups_match_reference(spark, folder):
+    from record_bridge.operators import (
+        adapt_and_split,
+        branch_decoder,
+        counting,
+        flatten_dead_letters,
+        flatten_documents,
+        insurance_resolver,
+    )
+    from record_bridge.operators.joins import BroadcastLimit
+
+    f = sf_dir(folder)
+    nothing = BroadcastLimit(max_rows=0)
+    split = adapt_and_split(
+        translation.envelopes(spark, f),
+        [insurance_resolver(translation.insurers(spark, f), limit=nothing),
+         branch_decoder(translation.branches(spark, f), limit=nothing)],
+    )
+    rows = flatten_documents(split.documents).unionByName(flatten_dead_letters(split.dead_letters))
+    assert_same_rows(rows, translation.TRANSLATED_ROWS_SQL, f)
+    counted = counting.with_match_counts(translation.legacy(spark, f), translation.insurers(spark, f),
+                                         translation.branches(spark, f), limit=nothing)
+    want = f"SELECT * FROM ({translation.OUTCOME_COUNTS_SQL}) WHERE envelopes > 0"
+    assert_same_rows(counting.outcome_counts(counted), want, f)
