@@ -68,3 +68,18 @@ def test_counts_are_conserved_with_unique_keys(spark, rows, codes, ids):
     ins = conform_insurers(spark.createDataFrame([(i, "n") for i in sorted(ids)], "id string, companyName string"))
     split = adapt_and_split(recs, [insurance_resolver(ins), branch_decoder(br)])
     assert split.documents.count() + split.dead_letters.count() == len(rows)
+
+
+def test_command_line_batch_run(spark):
+    from record_bridge.__main__ import main
+
+    base = tempfile.mkdtemp(prefix="run-")
+    # made-up one-row files
+    write(f"{base}/records.csv", "branchCode,insuranceId\n1234,1\n9,9\n")
+    write(f"{base}/branches.csv", "code,legalName,town,country\n1234,b,t,c\n")
+    write(f"{base}/insurers.csv", "id,companyName\n1,ING\n")
+    url = f"file://{base}/posts"
+    assert main(["batch", "--extracts", f"{base}/records.csv", "--insurers", f"{base}/insurers.csv",
+                 "--branches", f"{base}/branches.csv", "--dead-letters", f"{base}/dead", "--url", url]) == 0
+    rows = read_outputs(spark, f"{base}/dead", url).collect()
+    assert sorted(r.outcome for r in rows) == ["dead_letter", "document"]
