@@ -123,3 +123,28 @@ def test_write_dead_letters_refuses_existing_folder(spark):
     env = spark.createDataFrame([], ADMINISTRATIVE.envelope_schema)
     with pytest.raises(Exception, match="already exists"):
         write_dead_letters(env, path)
+
+
+def test_http_transport_posts_json_with_one_session(monkeypatch):
+    import requests
+
+    from record_bridge.sinks.http import HttpTransport, post_with_retries
+
+    calls = []
+
+    class Response:
+        def __init__(self, status_code):
+            self.status_code = status_code
+
+    statuses = iter([502, 200])
+
+    def fake_post(self, url, data=None, headers=None, timeout=None):
+        # stand-in for the network: records the request and answers from a script
+        calls.append((url, data, headers, timeout))
+        return Response(next(statuses))
+
+    monkeypatch.setattr(requests.Session, "post", fake_post)
+    transport = HttpTransport("https://documents.example/api", 7.0)
+    assert post_with_retries(transport, b'{"a":1}', DeliveryPolicy(max_attempts=3, backoff_seconds=0.0)) == 2
+    transport.close()
+    assert calls == [("https://documents.example/api", b'{"a":1}', {"Content-Type": "application/json"}, 7.0)] * 2
