@@ -126,8 +126,10 @@ def lookup_translator(
                 raise ValueError(f"dimension exceeds the broadcast limit {limit}")
             else:
                 mode = "salted"
-        if mode == "salted" and records.isStreaming:
-            mode = "shuffle"
+        if records.isStreaming and mode != "broadcast":
+            # Every micro-batch joins the same static side: read and conform it once, as it
+            # was when the query started, instead of once per batch.
+            mode, side = "shuffle", side.persist()
         plan.update(side=side, mode=mode, hot=hot_keys(records, record_key(), salt) if mode == "salted" else [])
 
     def translate(env: DataFrame) -> DataFrame:
