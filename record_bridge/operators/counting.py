@@ -35,7 +35,7 @@ def _count_join(records: DataFrame, side: DataFrame, record_key: str, side_key:
     if bounded_size(side, limit) is not None:
         return records.join(F.broadcast(side), F.col(record_key) == F.col(side_key), "left")
     if records.isStreaming:
-        return records.join(side.persist(), F.col(record_key) == F.col(side_key), "left")
+        return salted_left_join(records, side.persist(), F.col(record_key), side_key, [], salt)
     hot = hot_keys(records, F.col(record_key), salt)
     return salted_left_join(records, side, F.col(record_key), side_key, hot, salt)
 

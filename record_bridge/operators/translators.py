@@ -85,8 +85,8 @@ def lookup_translator(
 
     ``strategy``: ``auto`` broadcasts a dimension proven small and salts hot
     keys of a larger one; ``broadcast`` insists on broadcasting (within
-    ``limit``); ``salted`` always salts; ``shuffle`` leaves the join to the
-    optimizer.
+    ``limit``); ``salted`` always salts; ``shuffle`` salts no hot key. Every
+    shuffle join spreads the records with a null key, which never match.
     """
     if strategy not in ("auto", "broadcast", "shuffle", "salted"):
         raise ValueError(f"unknown join strategy {strategy!r}")
@@ -138,9 +138,9 @@ def lookup_translator(
         side, mode, rk = plan["side"], plan["mode"], record_key()
         if mode == "broadcast":
             joined = env.join(F.broadcast(side), rk == F.col(key_col), "left")
-        elif mode == "shuffle":
-            joined = env.join(side, rk == F.col(key_col), "left")
         else:
+            # Null keys never match; spreading them keeps them off a single reducer. In
+            # "shuffle" mode no hot key is salted, so no dimension row is copied.
             joined = salted_left_join(env, side, rk, key_col, plan["hot"], salt)
         missed = F.col(hit_col).isNull()
         errors = F.col(model.errors_column)
