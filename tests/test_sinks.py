@@ -82,6 +82,21 @@ def test_file_transport_records_json_posts(spark):
     assert {r.contentType for r in rows} == {"application/json"}
 
 
+def test_narrow_input_is_sent_by_every_slot(spark):
+    url = "file://" + tempfile.mkdtemp(prefix="run-") + "/posts"
+    stats = deliver(bodies(spark, 40).coalesce(1), url)
+    assert stats == {"sent": 40, "attempts": 40}
+    senders = {name.split("-")[1] for name in os.listdir(url[len("file://"):])}
+    assert len(senders) == spark.sparkContext.defaultParallelism
+    assert read_recorded_posts(spark, url).count() == 40
+
+
+def test_explicit_sender_count_is_kept(spark):
+    url = "file://" + tempfile.mkdtemp(prefix="run-") + "/posts"
+    deliver(bodies(spark, 10), url, partitions=2)
+    assert {name.split("-")[1] for name in os.listdir(url[len("file://"):])} == {"0", "1"}
+
+
 def _envelopes(spark):
     raw = spark.createDataFrame([("1", "1"), ("2", "9")], "branchCode string, insuranceId string")
     return init_envelope(conform_legacy_records(raw))
