@@ -95,6 +95,14 @@ class ParquetBackend:
     keys all start with the prefix of a ``prefix*`` pattern gives its highest
     score from statistics alone. Only the remaining row groups are read on
     the driver to find the latest offset.
+
+    The reader lives as long as its query, so what it learns is kept between
+    triggers: each file's row-group summary (rows, score range, key coverage)
+    and the highest matching score of each row group that had to be read,
+    both keyed by the file's size and modification time. A trigger reads the
+    footers of new or rewritten files only, and a row group's data at most
+    once. The summaries are a few numbers per row group and are not sent to
+    the executors.
     """
 
     def __init__(self, options: dict):
@@ -103,22 +111,60 @@ class ParquetBackend:
         self.path = options["path"]
         self.pattern = options.get("keypattern", "*")
         self.rows_per_partition = int(options.get("rowsperpartition", 1_000_000))
+        self._summaries: dict = {}
+        self._tops: dict = {}
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "_summaries": {}, "_tops": {}}
 
     def _fs(self):
         from pyarrow import fs
 
         return fs.FileSystem.from_uri(self.path) if "://" in self.path else (fs.LocalFileSystem(), self.path)
 
-    def _files(self) -> list[str]:
+    def _files(self) -> list[tuple[str, tuple]]:
+        """Data files under the path, each with a version: its size and modification time."""
         from pyarrow import fs
 
         filesystem, root = self._fs()
         info = filesystem.get_file_info(root)
         if info.type == fs.FileType.File:
-            return [root]
-        found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-        names = [f.path for f in found if f.type == fs.FileType.File]
-        return sorted(p for p in names if not p.rsplit("/", 1)[-1].startswith(("_", ".")) and p.endswith(".parquet"))
+            found = [info]
+        else:
+            found = [
+                f for f in filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+                if f.type == fs.FileType.File
+                and not f.base_name.startswith(("_", "."))
+                and f.base_name.endswith(".parquet")
+            ]
+        return sorted((f.path, (f.size, f.mtime_ns)) for f in found)
+
+    def _row_groups(self, path: str, version: tuple) -> tuple:
+        """Per row group of a file: index, rows, score min and max (or None) and key coverage."""
+        cached = self._summaries.get(path)
+        if cached is None or cached[0] != version:
+            meta = self._open(path).metadata
+            groups = tuple(
+                (rg, meta.row_group(rg).num_rows, self._score_stats(meta, rg), self._key_coverage(meta, rg))
+                for rg in range(meta.num_row_groups)
+            )
+            cached = self._summaries[path] = (version, groups)
+        return cached[1]
+
+    def _row_group_top(self, path: str, version: tuple, rg: int):
+        """Highest score among the matching members of one row group, read from its data once."""
+        import pyarrow.compute as pc
+
+        key = (path, version, rg)
+        if key not in self._tops:
+            t = self._matching(self._open(path).read_row_group(rg, columns=["key", "score"]))
+            self._tops[key] = pc.max(t["score"]).as_py() if t.num_rows else None
+        return self._tops[key]
+
+    def _forget_missing(self, files: list[tuple[str, tuple]]) -> None:
+        current = dict(files)
+        self._summaries = {p: v for p, v in self._summaries.items() if current.get(p) == v[0]}
+        self._tops = {k: v for k, v in self._tops.items() if current.get(k[0]) == k[1]}
 
     def _open(self, path: str):
         import pyarrow.parquet as pq
@@ -165,42 +211,29 @@ class ParquetBackend:
         return table.filter(pc.match_like(table["key"], _glob_to_like(self.pattern)))
 
     def max_score(self, at_least: float):
-        import pyarrow.compute as pc
-
         best = None
-        for path in self._files():
-            pf = self._open(path)
-            meta = pf.metadata
-            for rg in range(meta.num_row_groups):
-                stats = self._score_stats(meta, rg)
-                if stats is not None and stats[1] < at_least:
-                    continue
-                coverage = self._key_coverage(meta, rg)
-                if coverage == "none":
+        files = self._files()
+        self._forget_missing(files)
+        for path, version in files:
+            for rg, _, stats, coverage in self._row_groups(path, version):
+                if coverage == "none" or (stats is not None and stats[1] < at_least):
                     continue
-                if stats is not None and coverage == "all":
-                    top = stats[1]
-                else:
-                    t = self._matching(pf.read_row_group(rg, columns=["key", "score"]))
-                    t = t.filter(pc.greater_equal(t["score"], at_least))
-                    top = pc.max(t["score"]).as_py() if t.num_rows else None
-                if top is not None and (best is None or top > best):
+                top = stats[1] if stats is not None and coverage == "all" else self._row_group_top(path, version, rg)
+                if top is not None and top >= at_least and (best is None or top > best):
                     best = top
         return best
 
     def plan(self, low: float, low_inclusive: bool, high: float) -> list:
         parts = []
-        for path in self._files():
-            meta = self._open(path).metadata
+        for path, version in self._files():
             chunk, rows = [], 0
-            for rg in range(meta.num_row_groups):
-                stats = self._score_stats(meta, rg)
+            for rg, n, stats, coverage in self._row_groups(path, version):
                 if stats is not None and (stats[1] < low or stats[0] > high):
                     continue
-                if self._key_coverage(meta, rg) == "none":
+                if coverage == "none":
                     continue
                 chunk.append(rg)
-                rows += meta.row_group(rg).num_rows
+                rows += n
                 if rows >= self.rows_per_partition:
                     parts.append(RowGroupSlice(path, tuple(chunk), low, low_inclusive, high, self.pattern))
                     chunk, rows = [], 0

@@ -166,6 +166,41 @@ def test_key_statistics_skip_and_resolve_row_groups(tmp_path):
     assert sorted(r["member"] for r in rows) == ["c", "d", "f"]
 
 
+def test_footers_and_row_group_tops_are_read_once_per_file_version(tmp_path):
+    import pickle
+
+    from record_bridge.sources.scored_log_source import ParquetBackend
+
+    # made-up log: one file whose second row group mixes matching and other keys
+    first = pa.table({"key": ["legacy:docs:01", "legacy:audit", "legacy:docs:02"], "member": ["a", "b", "c"],
+                      "score": [1.0, 90.0, 3.0]})
+    pq.write_table(first, str(tmp_path / "part-0.parquet"), row_group_size=1)
+    backend = ParquetBackend({"path": str(tmp_path), "keypattern": "legacy:docs:0*"})
+    opened = []
+    real_open = backend._open
+    backend._open = lambda path: opened.append(path) or real_open(path)
+
+    assert backend.max_score(0.0) == 3.0
+    assert backend.max_score(2.0) == 3.0
+    assert backend.max_score(3.5) is None
+    assert [p.row_groups for p in backend.plan(0.0, True, 3.0)] == [(0, 2)]
+    assert len(opened) == 1
+
+    pq.write_table(pa.table({"key": ["legacy:docs:03"], "member": ["d"], "score": [7.0]}), str(tmp_path / "part-1.parquet"))
+    assert backend.max_score(3.0) == 7.0
+    assert [p.rsplit("/", 1)[-1] for p in opened] == ["part-0.parquet", "part-1.parquet"]
+
+    (tmp_path / "part-1.parquet").unlink()
+    assert backend.max_score(3.5) is None
+    assert len(backend._summaries) == 1
+
+    shipped = pickle.loads(pickle.dumps(ParquetBackend({"path": str(tmp_path)})))
+    assert shipped._summaries == {} and shipped._tops == {}
+    backend.__dict__.pop("_open")
+    copy = pickle.loads(pickle.dumps(backend))
+    assert copy._summaries == {} and copy._tops == {} and copy.max_score(0.0) == 3.0
+
+
 def test_stream_queries_on_an_empty_range_return_no_rows(spark, tmp_path):
     from record_bridge.plans import streams
 
