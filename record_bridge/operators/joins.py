@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -83,21 +83,20 @@ DEFAULT_SALT = SaltPolicy()
 
 
 def hot_keys(records: DataFrame, key: Column, policy: SaltPolicy = DEFAULT_SALT) -> list:
-    """Non-null key values holding at least ``policy.min_share`` of a sample of ``records``."""
+    """Non-null key values holding at least ``policy.min_share`` of a sample of ``records``.
+
+    One pass over the records: the sample is counted per key, the most
+    frequent keys are taken (no more than ``1 / min_share`` keys can hold that
+    share, plus one place for the null key), and the sample's total is
+    observed on the way. Each partition's top keys are merged on the driver,
+    so only about a hundred rows per partition leave the executors.
+    """
     sampled = records.select(key.alias("__k")).sample(fraction=policy.sample_fraction, seed=policy.seed)
-    total = sampled.count()
-    if total == 0:
-        return []
-    limit = int(1 / policy.min_share) + 1
-    rows = (
-        sampled.where(F.col("__k").isNotNull())
-        .groupBy("__k")
-        .count()
-        .where(F.col("count") >= policy.min_share * total)
-        .limit(limit)
-        .collect()
-    )
-    return [r["__k"] for r in rows]
+    sample_size = Observation()
+    counts = sampled.groupBy("__k").count().observe(sample_size, F.sum("count").alias("total"))
+    top = counts.orderBy(F.desc("count")).limit(int(1 / policy.min_share) + 2).collect()
+    total = sample_size.get["total"] or 0
+    return [r["__k"] for r in top if r["__k"] is not None and r["count"] >= policy.min_share * total]
 
 
 def salted_left_join(

@@ -1,0 +1,30 @@
+"""Hot-key detection for salted lookups: shares, null keys and empty input."""
+
+from pyspark.sql import functions as F
+
+from record_bridge.operators.joins import SaltPolicy, hot_keys
+
+
+def keys(spark, n=30000):
+    # made-up keys: a third of the rows share one key, a third are null, the rest spread over 500 keys
+    return spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 3 == 1, F.lit(None))
+        .otherwise((F.col("id") % 500).cast("string"))
+        .alias("k")
+    )
+
+
+def test_a_key_holding_a_third_of_the_rows_is_hot_and_null_is_never_listed(spark):
+    assert hot_keys(keys(spark), F.col("k"), SaltPolicy(sample_fraction=0.2)) == ["hot"]
+
+
+def test_the_share_counts_null_keys_in_the_total(spark):
+    # 30000 rows, full sample: each spread key holds 20 rows; 20 / 30000 is below 0.001 but at least 0.0005
+    assert hot_keys(keys(spark), F.col("k"), SaltPolicy(sample_fraction=1.0, min_share=0.001)) == ["hot"]
+    many = hot_keys(keys(spark), F.col("k"), SaltPolicy(sample_fraction=1.0, min_share=0.0005))
+    assert len(many) == 501 and "hot" in many and None not in many
+
+
+def test_empty_input_has_no_hot_keys(spark):
+    assert hot_keys(keys(spark).where(F.lit(False)), F.col("k")) == []
