@@ -1,8 +1,10 @@
 """Join-side selection for lookups: broadcast only what is proven small, salt hot keys.
 
-A dimension is broadcast only after a bounded probe (it reads at most
-``max_rows + 1`` rows) shows that it fits both a row and a byte limit.
-Beyond that the lookup is a shuffle join. There, keys that hold a large
+A dimension is broadcast only after a probe shows that it fits both a row
+and a byte limit. The probe counts rows first, reading only what the
+dimension's filters need; only a dimension within the row limit is then
+measured in bytes. Both are partial aggregations, so no rows leave their
+partitions. Beyond the limits the lookup is a shuffle join. There, keys that hold a large
 share of the records (found in a sample), and the null keys that would all
 hash to one partition, are salted: their records are spread over several
 salt values and their dimension rows are copied once per salt, so no single
@@ -34,11 +36,15 @@ def bounded_size(df: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> tuple[
 
     The byte size is the length of each row rendered as JSON plus eight bytes
     per column, close to Spark's in-memory row size for string-heavy rows.
+    Counting first keeps a large dimension cheap to reject: the count reads
+    no column beyond those its filters use, and each partition sends one row.
     """
+    rows = int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
+    if rows > limit.max_rows:
+        return None
     per_row = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))) + 8 * len(df.columns)
-    probe = df.limit(limit.max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(per_row).alias("b")).first()
-    rows, size = int(probe["n"]), int(probe["b"] or 0)
-    if rows > limit.max_rows or size > limit.max_bytes:
+    size = int(df.agg(F.sum(per_row).alias("b")).first()["b"] or 0)
+    if size > limit.max_bytes:
         return None
     return rows, size
 

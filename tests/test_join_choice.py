@@ -1,8 +1,8 @@
-"""Hot-key detection for salted lookups: shares, null keys and empty input."""
+"""Choosing a lookup's join: the broadcast size probe and hot-key detection for salting."""
 
 from pyspark.sql import functions as F
 
-from record_bridge.operators.joins import SaltPolicy, hot_keys
+from record_bridge.operators.joins import BroadcastLimit, SaltPolicy, bounded_size, hot_keys
 
 
 def keys(spark, n=30000):
@@ -28,3 +28,14 @@ def test_the_share_counts_null_keys_in_the_total(spark):
 
 def test_empty_input_has_no_hot_keys(spark):
     assert hot_keys(keys(spark).where(F.lit(False)), F.col("k")) == []
+
+
+def test_size_probe_accepts_a_small_side_and_rejects_by_rows_or_bytes(spark):
+    side = spark.createDataFrame([("a", "x" * 10), ("b", None), ("c", "")], "k string, v string")
+    rows, size = bounded_size(side)
+    # JSON renderings: {"k":"a","v":"xxxxxxxxxx"} 26, {"k":"b"} 9, {"k":"c","v":""} 16; plus 16 per row
+    assert (rows, size) == (3, 26 + 9 + 16 + 3 * 16)
+    assert bounded_size(side, BroadcastLimit(max_rows=2)) is None
+    assert bounded_size(side, BroadcastLimit(max_bytes=size - 1)) is None
+    assert bounded_size(side, BroadcastLimit(max_rows=3, max_bytes=size)) == (3, size)
+    assert bounded_size(side.where("false")) == (0, 0)
