@@ -66,12 +66,16 @@ def late_arrivals(log: DataFrame, rows_per_range: int = 1_000_000, min_ranges: i
     """Members written after a higher score was already in the log.
 
     ``prior_max`` is the largest score among members written strictly
-    earlier. The write-time axis is cut at approximate quantiles into ranges
-    of about ``rows_per_range`` members (their number grows with the log).
-    The prior maximum of a member is the larger of the running maximum inside
-    its range (a window partitioned by range) and the maximum of all earlier
-    ranges (a prefix over one row per range, broadcast back). No task holds
-    more than one range, and equal write times always share a range.
+    earlier, so it depends only on the write time. The members are first
+    reduced to one row per distinct write time with its highest score (a
+    partial aggregation, so a write time shared by a third of the log is one
+    row). The write-time axis is cut at approximate quantiles into ranges of
+    about ``rows_per_range`` members (their number grows with the log). The
+    prior maximum of a write time is the larger of the running maximum inside
+    its range (a window partitioned by range, over distinct times only) and
+    the maximum of all earlier ranges (a prefix over one row per range,
+    broadcast back). The members then meet their write time's prior maximum
+    in an equi-join on range and write time.
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -84,14 +88,17 @@ def late_arrivals(log: DataFrame, rows_per_range: int = 1_000_000, min_ranges: i
     cuts = sorted(set(rows.approxQuantile("__t", [i / n for i in range(1, n)], 0.25 / n)))
     splits = [float("-inf"), *cuts, float("inf")]
     rows = Bucketizer(splits=splits, inputCol="__t", outputCol="__b", handleInvalid="keep").transform(rows)
-    within = Window.partitionBy("__b").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("__in", F.max("score").over(within))
-    per_range = rows.groupBy("__b").agg(F.max("score").alias("__m"))
+    per_time = rows.groupBy("__b", "__t").agg(F.max("score").alias("__tm"))
+    within = Window.partitionBy("__b").orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)
+    per_time = per_time.withColumn("__in", F.max("__tm").over(within))
+    per_range = per_time.groupBy("__b").agg(F.max("__tm").alias("__m"))
     earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_range.select("__b", F.max("__m").over(earlier).alias("__before"))
-    joined = rows.join(F.broadcast(prefix), "__b")
-    prior = F.greatest(F.col("__in"), F.col("__before"))
-    return joined.where(F.col("score") < prior).select("key", "member", "score", "addedAt", prior.alias("prior_max"))
+    priors = per_time.join(F.broadcast(prefix), "__b").select(
+        "__b", "__t", F.greatest(F.col("__in"), F.col("__before")).alias("prior_max")
+    )
+    joined = rows.join(priors.where(F.col("prior_max").isNotNull()), ["__b", "__t"])
+    return joined.where(F.col("score") < F.col("prior_max")).select("key", "member", "score", "addedAt", "prior_max")
 
 
 def late_arrivals_per_key(log: DataFrame, **ranges) -> DataFrame:

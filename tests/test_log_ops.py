@@ -51,6 +51,16 @@ def test_late_arrivals_match_brute_force(spark, pairs):
     assert got == brute_late(rows)
 
 
+def test_late_arrivals_with_one_write_time_holding_a_third_of_the_log(spark):
+    # made-up log: 30 members written at time 5, the others spread before and after it
+    rows = [("k", f"h{i}", (i * 7) % 23, 5) for i in range(30)]
+    rows += [("k", f"e{i}", (i * 5) % 31, i % 5) for i in range(30)]
+    rows += [("k", f"l{i}", (i * 3) % 29, 6 + i % 9) for i in range(30)]
+    got = {(r.member, r.score, r.prior_max) for r in late_arrivals(log_frame(spark, rows), rows_per_range=10, min_ranges=4).collect()}
+    assert got == brute_late(rows)
+    assert any(m.startswith("h") for m, _, _ in got)
+
+
 def write_log(folder, name, rows):
     table = pa.table({"key": [r[0] for r in rows], "member": [r[1] for r in rows], "score": [float(r[2]) for r in rows]})
     pq.write_table(table, os.path.join(folder, name + ".parquet"))
