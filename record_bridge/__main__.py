@@ -40,6 +40,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--attempts", type=int, default=5, help="POST attempts per document")
         s.add_argument("--senders", type=int, default=None, help="number of concurrent senders")
         s.add_argument("--join", default="auto", choices=["auto", "broadcast", "shuffle", "salted"])
+        if name != "stream":
+            s.add_argument("--stage", default="checkpoint", choices=["checkpoint", "persist", "recompute"],
+                           help="how the chained envelopes are shared by the two outputs")
         if name == "batch":
             s.add_argument("--extracts", required=True, help="legacy CSV extract file or folder")
         else:
@@ -63,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "batch":
         out = batch_translation_job(
             spark, extract_path=args.extracts, insurers_path=args.insurers, branches_path=args.branches,
-            dead_letter_path=args.dead_letters, delivery=delivery, join_strategy=args.join,
+            dead_letter_path=args.dead_letters, delivery=delivery, join_strategy=args.join, stage=args.stage,
         )
     elif args.command == "backfill":
         scope = {}
@@ -72,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
                      "end": args.end if args.end is not None else float("inf")}
         out = log_translation_job(
             spark.read.parquet(args.log), insurers, branches, dead_letter_path=args.dead_letters,
-            delivery=delivery, join_strategy=args.join, **scope,
+            delivery=delivery, join_strategy=args.join, stage=args.stage, **scope,
         )
     else:
         records = read_scored_log(

@@ -4,9 +4,14 @@ The chained envelopes feed two outputs, so they are computed once and both
 outputs read them: by default from a reliable checkpoint in the session's
 shared checkpoint folder, which cuts the lineage so that a lost executor
 costs no recomputation of the scan and the joins; ``stage="persist"`` keeps
-them in executor memory and disk instead. Dead letters are written first,
-into a folder that must not exist: a rerun on the same folder stops before
-any document is sent.
+them in executor memory and disk instead. ``stage="recompute"`` stages
+nothing: each output runs the scan and the lookups itself. That writes no
+copy of the envelopes, which at large scale can cost more than a second
+pass over the input when every lookup is broadcast; a lost executor then
+recomputes its partitions from the input. The chain gives the same rows on
+every pass, so both outputs see the same envelopes. Dead letters are written
+first, into a folder that must not exist: a rerun on the same folder stops
+before any document is sent.
 """
 
 from __future__ import annotations
@@ -66,8 +71,8 @@ def translate_and_deliver(
         chained = chained.checkpoint(eager=True)
     elif stage == "persist":
         chained = chained.persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        raise ValueError("stage must be 'checkpoint' or 'persist'")
+    elif stage != "recompute":
+        raise ValueError("stage must be 'checkpoint', 'persist' or 'recompute'")
     try:
         write_dead_letters(filter_errors(chained, model), dead_letter_path, model)
         documents = project_document(filter_successes(chained, model), model)
@@ -92,6 +97,7 @@ def batch_translation_job(
     dead_letter_path: str,
     delivery: Delivery,
     join_strategy: str = "auto",
+    stage: str = "checkpoint",
 ) -> dict:
     """CSV extracts in; insurer then branch lookup; dead letters to JSON, documents over HTTP.
 
@@ -103,7 +109,9 @@ def batch_translation_job(
         insurance_resolver(load_insurers_csv(spark, insurers_path), strategy=join_strategy),
         branch_decoder(load_branches_csv(spark, branches_path), strategy=join_strategy),
     ]
-    return translate_and_deliver(init_envelope(records), chain, dead_letter_path=dead_letter_path, delivery=delivery)
+    return translate_and_deliver(
+        init_envelope(records), chain, dead_letter_path=dead_letter_path, delivery=delivery, stage=stage
+    )
 
 
 def log_translation_job(
@@ -117,6 +125,7 @@ def log_translation_job(
     start: float | None = None,
     end: float | None = None,
     join_strategy: str = "auto",
+    stage: str = "checkpoint",
 ) -> dict:
     """Backfill or replay: translate scored-log messages in one batch, same chain and outputs.
 
@@ -128,7 +137,9 @@ def log_translation_job(
         log = score_range_scan(log, key_pattern, start, end)
     records = decode_log(log, LEGACY_RECORD, keep=())
     chain = [insurance_resolver(insurers, strategy=join_strategy), branch_decoder(branches, strategy=join_strategy)]
-    return translate_and_deliver(init_envelope(records), chain, dead_letter_path=dead_letter_path, delivery=delivery)
+    return translate_and_deliver(
+        init_envelope(records), chain, dead_letter_path=dead_letter_path, delivery=delivery, stage=stage
+    )
 
 
 def read_outputs(spark: SparkSession, dead_letter_path: str, posts_url: str, model: EnvelopeModel = ADMINISTRATIVE) -> DataFrame:

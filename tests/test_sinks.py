@@ -119,12 +119,16 @@ def test_existing_dead_letter_folder_stops_before_any_post(spark):
     assert os.listdir(dead) == []
 
 
-def test_dead_letters_round_trip(spark):
+@pytest.mark.parametrize("stage", ["checkpoint", "persist", "recompute"])
+def test_dead_letters_round_trip(spark, stage):
     base = tempfile.mkdtemp(prefix="run-")
     out = translate_and_deliver(
-        _envelopes(spark), _chain(spark), dead_letter_path=base + "/dead", delivery=Delivery("file://" + base + "/posts")
+        _envelopes(spark), _chain(spark), dead_letter_path=base + "/dead", delivery=Delivery("file://" + base + "/posts"),
+        stage=stage,
     )
     assert out["sent"] == 1
+    posted = [r.body for r in read_recorded_posts(spark, "file://" + base + "/posts").collect()]
+    assert posted == ['{"branch":{"code":"1","legalName":"b","town":null,"country":"c"},"insurance":{"id":1,"companyName":"A"}}']
     dead = read_dead_letters(spark, base + "/dead").collect()
     assert len(dead) == 1
     assert dead[0].legacyAdministrativeDocument.asDict() == {"branchCode": "2", "insuranceId": 9}
@@ -133,6 +137,13 @@ def test_dead_letters_round_trip(spark):
     assert '"branch"' not in text and '"insurance"' not in text
 
 
+def test_unknown_stage_is_refused(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(ValueError, match="stage must be"):
+        translate_and_deliver(_envelopes(spark), _chain(spark), dead_letter_path=base + "/dead",
+                              delivery=Delivery("file://" + base + "/posts"), stage="twice")
+
+
 def test_write_dead_letters_refuses_existing_folder(spark):
     path = tempfile.mkdtemp(prefix="run-")
     env = spark.createDataFrame([], ADMINISTRATIVE.envelope_schema)
