@@ -105,6 +105,38 @@ def hot_keys(records: DataFrame, key: Column, policy: SaltPolicy = DEFAULT_SALT)
     return [r["__k"] for r in top if r["__k"] is not None and r["count"] >= policy.min_share * total]
 
 
+def hot_keys_of(records: DataFrame, keys: list[Column], policy: SaltPolicy = DEFAULT_SALT) -> list[list]:
+    """:func:`hot_keys` of several key columns of the same records, in one pass.
+
+    The sample is counted per key column with grouping sets. Each column can
+    have at most ``1 / min_share`` hot keys and one null group, so the
+    overall most frequent rows hold every hot key of every column.
+    """
+    if len(keys) == 1:
+        return [hot_keys(records, keys[0], policy)]
+    names = [f"__k{i}" for i in range(len(keys))]
+    sample_size = Observation()
+    sampled = (
+        records.select(*[k.alias(n) for k, n in zip(keys, names)])
+        .sample(fraction=policy.sample_fraction, seed=policy.seed)
+        .observe(sample_size, F.count(F.lit(1)).alias("total"))
+    )
+    counts = sampled.groupingSets([[F.col(n)] for n in names], *names).agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("__set")
+    )
+    top = counts.orderBy(F.desc("count")).limit(len(keys) * (int(1 / policy.min_share) + 2)).collect()
+    total = sample_size.get["total"] or 0
+    # grouping_id sets a bit for every column left out of the set, the first column highest
+    full = (1 << len(keys)) - 1
+    column_of = {full - (1 << (len(keys) - 1 - i)): i for i in range(len(keys))}
+    found: list[list] = [[] for _ in keys]
+    for r in top:
+        i = column_of[r["__set"]]
+        if r[names[i]] is not None and r["count"] >= policy.min_share * total:
+            found[i].append(r[names[i]])
+    return found
+
+
 def salted_left_join(
     records: DataFrame,
     side: DataFrame,

@@ -34,6 +34,7 @@ from record_bridge.operators.joins import (
     SaltPolicy,
     bounded_size,
     hot_keys,
+    hot_keys_of,
     salted_left_join,
 )
 
@@ -48,6 +49,9 @@ class Translator:
     translate: Callable[[DataFrame], DataFrame]
     model: EnvelopeModel = ADMINISTRATIVE
     prepare: Callable[[DataFrame], None] | None = None
+    # For a shuffle lookup whose hot keys are still to be found: its record key, salt policy
+    # and a function taking the keys, so a chain finds the keys of all its lookups in one pass.
+    salting: Callable[[], tuple[Column, SaltPolicy, Callable[[list], None]] | None] | None = None
 
     def __call__(self, env: DataFrame) -> DataFrame:
         out = self.translate(env)
@@ -111,11 +115,12 @@ def lookup_translator(
     def record_key() -> Column:
         return F.col(f"{model.input_column}.{record_field}")
 
-    def prepare(records: DataFrame) -> None:
+    def prepare(records: DataFrame, find_hot: bool = True) -> None:
         """Choose the join from the dimension's size and, for salting, the records' hot keys.
 
         The input record is never changed by a translator, so the hot keys of
-        the chain's first envelopes hold for every later step.
+        the chain's first envelopes hold for every later step. With
+        ``find_hot=False`` they are left for the chain to find (``salting``).
         """
         side = side_of()
         mode = strategy
@@ -130,11 +135,19 @@ def lookup_translator(
             # Every micro-batch joins the same static side: read and conform it once, as it
             # was when the query started, instead of once per batch.
             mode, side = "shuffle", side.persist()
-        plan.update(side=side, mode=mode, hot=hot_keys(records, record_key(), salt) if mode == "salted" else [])
+        salted = mode == "salted"
+        plan.update(side=side, mode=mode, hot=(hot_keys(records, record_key(), salt) if find_hot else None) if salted else [])
+
+    def salting():
+        if plan and plan["hot"] is None:
+            return record_key(), salt, lambda keys: plan.update(hot=list(keys))
+        return None
 
     def translate(env: DataFrame) -> DataFrame:
         if not plan:
             prepare(env)
+        if plan["hot"] is None:
+            plan["hot"] = hot_keys(env, record_key(), salt)
         side, mode, rk = plan["side"], plan["mode"], record_key()
         if mode == "broadcast":
             joined = env.join(F.broadcast(side), rk == F.col(key_col), "left")
@@ -154,7 +167,7 @@ def lookup_translator(
                 cols.append(_quoted(c))
         return joined.select(*cols)
 
-    return Translator(description, translate, model, prepare)
+    return Translator(description, translate, model, prepare, salting)
 
 
 def rule_translator(description: str, failed: Callable[[], Column], model: EnvelopeModel = ADMINISTRATIVE) -> Translator:
@@ -193,8 +206,18 @@ def translator_chain(translators: Sequence[Translator]) -> Callable[[DataFrame],
 
     def run(env: DataFrame) -> DataFrame:
         for t in translators:
-            if t.prepare is not None:
+            if t.salting is not None:
+                t.prepare(env, find_hot=False)
+            elif t.prepare is not None:
                 t.prepare(env)
+        pending: dict[SaltPolicy, list] = {}
+        for t in translators:
+            wanted = t.salting() if t.salting is not None else None
+            if wanted is not None:
+                pending.setdefault(wanted[1], []).append(wanted)
+        for policy, items in pending.items():
+            for (_, _, give), keys in zip(items, hot_keys_of(env, [key for key, _, _ in items], policy)):
+                give(keys)
         for t in translators:
             env = t(env)
         return env

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from record_bridge.operators.joins import BroadcastLimit, SaltPolicy, bounded_size, hot_keys
+from record_bridge.operators.joins import BroadcastLimit, SaltPolicy, bounded_size, hot_keys, hot_keys_of
 
 
 def keys(spark, n=30000):
@@ -39,3 +39,15 @@ def test_size_probe_accepts_a_small_side_and_rejects_by_rows_or_bytes(spark):
     assert bounded_size(side, BroadcastLimit(max_bytes=size - 1)) is None
     assert bounded_size(side, BroadcastLimit(max_rows=3, max_bytes=size)) == (3, size)
     assert bounded_size(side.where("false")) == (0, 0)
+
+
+def test_one_pass_over_several_key_columns_finds_each_columns_hot_keys(spark):
+    # made-up columns: a string key with a hot value and nulls, an integer key with a hot value, a flat key
+    df = keys(spark).withColumn("b", F.when(F.col("k") == "hot", F.lit(7)).otherwise(F.length("k"))).withColumn(
+        "c", F.lit(1)
+    )
+    for policy in (SaltPolicy(sample_fraction=0.3), SaltPolicy(sample_fraction=1.0, min_share=0.0005)):
+        together = hot_keys_of(df, [F.col("k"), F.col("b"), F.col("c")], policy)
+        alone = [hot_keys(df, F.col(c), policy) for c in ("k", "b", "c")]
+        assert [sorted(map(str, x)) for x in together] == [sorted(map(str, x)) for x in alone]
+    assert hot_keys_of(df, [F.col("k")], SaltPolicy(sample_fraction=0.3)) == [["hot"]]
