@@ -135,8 +135,12 @@ def lookup_translator(
             # Every micro-batch joins the same static side: read and conform it once, as it
             # was when the query started, instead of once per batch.
             mode, side = "shuffle", side.persist()
-        salted = mode == "salted"
-        plan.update(side=side, mode=mode, hot=(hot_keys(records, record_key(), salt) if find_hot else None) if salted else [])
+        hot = None  # a salted join whose hot keys the chain finds
+        if mode != "salted":
+            hot = []
+        elif find_hot:
+            hot = hot_keys(records, record_key(), salt)
+        plan.update(side=side, mode=mode, hot=hot)
 
     def salting():
         if plan and plan["hot"] is None:
