@@ -38,7 +38,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--dead-letters", required=True, help="folder for dead letters; must not exist for batch runs")
         s.add_argument("--url", required=True, help="document service URL (http, https or file)")
         s.add_argument("--attempts", type=int, default=5, help="POST attempts per document")
-        s.add_argument("--senders", type=int, default=None, help="number of concurrent senders (default: the input's partitions, at least one per task slot)")
+        s.add_argument("--senders", type=int, default=None,
+                       help="number of concurrent senders (default: the input's partitions, at least one per task slot)")
         s.add_argument("--join", default="auto", choices=["auto", "broadcast", "shuffle", "salted"])
         if name != "stream":
             s.add_argument("--stage", default="checkpoint", choices=["checkpoint", "persist", "recompute"],
