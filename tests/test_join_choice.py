@@ -51,3 +51,9 @@ def test_one_pass_over_several_key_columns_finds_each_columns_hot_keys(spark):
         alone = [hot_keys(df, F.col(c), policy) for c in ("k", "b", "c")]
         assert [sorted(map(str, x)) for x in together] == [sorted(map(str, x)) for x in alone]
     assert hot_keys_of(df, [F.col("k")], SaltPolicy(sample_fraction=0.3)) == [["hot"]]
+
+
+def test_size_probe_rejects_by_rows_without_reading_the_other_columns(spark):
+    # made-up side whose value column fails when read: only the byte count would read it
+    side = spark.range(10).select(F.col("id").alias("k"), F.raise_error(F.lit("value column read")).alias("v"))
+    assert bounded_size(side, BroadcastLimit(max_rows=5)) is None
