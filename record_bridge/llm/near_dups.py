@@ -74,12 +74,11 @@ def _count_cells(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int32()), pa.array([x.tobytes() for x in slices], pa.binary())], ["slice", "counts"])
 
 
-def _add_cells(key, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_cells(key, parts):
     total = np.zeros(_SLICE, np.int64)
-    for part in parts:
-        for x in part.column("counts"):
-            total += np.frombuffer(x.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["slice", "counts"])
+    for x in parts.column("counts"):
+        total += np.frombuffer(x.as_buffer(), np.int64)
+    return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
 def _post(cells):

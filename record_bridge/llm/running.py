@@ -19,7 +19,7 @@ def running_totals(df: DataFrame, scratch: Scratch, *, groups: list[str], order:
     told apart by its last columns if the result is to be repeatable. Null groups form one group.
     """
     keys = [F.col(c).asc_nulls_last() for c in [*groups, *order]]
-    placed = scratch.write(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), table)
+    placed = scratch.write(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), table, compression="none")
     own = [F.col(c) for c in groups]
     parts = placed.groupBy("_part", *own).agg(F.sum(size).alias("_sum"))
     ahead = Window.partitionBy(*own).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,12 +19,9 @@ class Scratch:
         self.spark = spark
         self.root = new_run_dir(spark, name)
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.option("compression", "zstd")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+    def write(self, df: DataFrame, table: str, compression: str = "zstd") -> DataFrame:
         path = f"{self.root}/{table}"
-        writer.parquet(path)
+        df.write.option("compression", compression).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *tables: str) -> None:

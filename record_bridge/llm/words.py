@@ -90,9 +90,9 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.
         if high - low >= width:
             yield np.unique(joined[low:high - width + 1])
         elif high > low:
-            short = np.uint64(high - low)
-            for h in hashes[low:high]:
-                short = mix(np.array([short * _STEP + h]))[0]
-            yield np.array([short], np.uint64)
+            short = np.array([high - low], np.uint64)
+            for at in range(low, high):
+                short = mix(short * _STEP + hashes[at:at + 1])
+            yield short
         else:
             yield np.zeros(0, np.uint64)
