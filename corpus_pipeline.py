@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from record_bridge.llm import line_dedup, mixing
+from record_bridge.llm import line_dedup, mixing, near_dups, packing, toxicity
 from record_bridge.llm.scratch import Scratch
 from record_bridge.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that the chain, fitted on the labelled ones, finds toxic."""
+    chain = toxicity.fit_chain(toxicity.labelled_documents(spark, sf_dir))
+    return toxicity.score_toxicity(docs, chain).where("not is_toxic").select(*docs.columns)
+
+
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages that an earlier document holds; documents with nothing left go, empty ones stay."""
     left = line_dedup.dedup_lines(docs).where("deleted_lines = 0 or trim(deduped_text) <> ''")
@@ -17,14 +25,28 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
             .select(*docs.columns))
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of near duplicates, documents sharing 80 % of their five-word shingles, the one with the smallest id stays."""
+    groups = near_dups.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(groups, docs["doc_id"] == groups["_dropped"], "left_anti")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take and repeat documents so that each source comes to its target share of words."""
     return mixing.mixed_documents(docs, mixing.mix_plan(docs))
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Training sequences of 4096 tokens, with similar documents side by side."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
+    ("toxicity", drop_toxic),
     ("line_dedup", delete_repeated_lines),
+    ("near_duplicates", keep_one_of_each_group),
     ("source_mixing", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 
