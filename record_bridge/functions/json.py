@@ -23,6 +23,10 @@ def is_blank(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(JSON_WHITE_SPACE)) == ""
 
 
+# Strict JSON: no single quotes and no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_records(c: Column | str, schema: T.StructType) -> Column:
     """Parse a message into an array of records of ``schema``.
 
@@ -30,8 +34,22 @@ def parse_records(c: Column | str, schema: T.StructType) -> Column:
     text that is not valid JSON gives null. Field names match exactly, other
     fields are ignored, and a field that does not convert to its type is null
     while the rest of the record is kept.
+
+    The reader stops at the end of the first value, so the message is read as
+    the only element of an array with its own hash behind it. Text after the
+    message breaks the array, adds an element to it or hides the hash.
     """
-    return F.from_json(_col(c), T.ArrayType(schema, True))
+    mark = F.xxhash64(_col(c))
+    text = F.concat(F.lit('{"r":['), _col(c), F.lit('],"mark":'), mark, F.lit("}"))
+
+    def only_element(element: str) -> Column:
+        read = F.from_json(text, f"r array<{element}>, mark bigint", _STRICT)
+        return F.when((read["mark"] == mark) & (F.size(read["r"]) == 1), read["r"][0])
+
+    record = only_element(schema.simpleString())
+    records = only_element(f"array<{schema.simpleString()}>")
+    is_array = F.btrim(_col(c), F.lit(JSON_WHITE_SPACE)).startswith("[")
+    return F.when(is_array, records).when(record.isNotNull(), F.array(record))
 
 
 def decode_messages(

@@ -17,6 +17,15 @@ MESSAGES = [
     ("{oops", [(None, None)]),
     ('[{"branchCode":"1","insuranceId":1},{"branchCode":"2","insuranceId":2}]', [("1", 1), ("2", 2)]),
     ("[]", []),
+    ("{'branchCode':'1','insuranceId':1}", [(None, None)]),
+    ('{"branchCode":"1","insuranceId":NaN}', [(None, None)]),
+    ('{"branchCode":"1","insuranceId":1} trailing', [(None, None)]),
+    ('{"branchCode":"1","insuranceId":1}}', [(None, None)]),
+    ('{"branchCode":"1"},{"branchCode":"2"}', [(None, None)]),
+    ('{"branchCode":"1"},"x":2', [(None, None)]),
+    ('{"branchCode":"1"}],"ok":true}', [(None, None)]),
+    (' \n{"branchCode":"a \\u00e9\\n","insuranceId":1} ', [("a é\n", 1)]),
+    ("5", [(None, None)]),
     ("", []),
     ("  ", []),
     ('{"branchCode":"1","insuranceId":3000000000}', [("1", None)]),
