@@ -9,6 +9,10 @@ scans only.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from record_bridge.model import BRANCH, INSURANCE, LEGACY_RECORD
@@ -25,13 +29,41 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = True, **options: str) -> DataFrame:
+def _headers(spark: SparkSession, path: str) -> Iterator[tuple[str, tuple[str, ...]]]:
+    """Each CSV file under ``path`` with the column names of its header line; empty files are left out."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    for start in store.globStatus(root) or []:
+        depth = start.getPath().toString().count("/")
+        files = store.listFiles(start.getPath(), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if any(part.startswith(("_", ".")) for part in file.toString().split("/")[depth + start.isFile():]):
+                continue
+            stream = store.open(file)
+            codec = codecs.getCodec(file)
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            line = reader.readLine()
+            reader.close()
+            if line:
+                yield file.toString(), tuple(next(csv.reader([line.lstrip("\ufeff")])))
+
+
+def read_csv(
+    spark: SparkSession, path: str, infer: bool = False, multi_line: bool = True, columns: Sequence[str] | None = None, **options: str
+) -> DataFrame:
     """Read CSV with a header. Without inference every column is text, bound by header name.
 
     ``path`` may be a file or a folder; files in sub-folders are read too,
-    and folder names add no columns. ``multi_line`` lets quoted values span
-    lines; it reads each file in one task, so many extract files spread the
-    work.
+    and folder names add no columns. Each file's own header names its columns,
+    so files may order them differently; a file that lacks a column of the
+    others, or one of the wanted ``columns``, is an error.
+
+    ``multi_line`` lets quoted values span lines; each file is then read by one
+    task. Without it large files are cut up for many tasks.
     """
     opts = {
         **CSV_OPTIONS,
@@ -40,7 +72,25 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bo
         "recursiveFileLookup": "true",
         **options,
     }
-    return spark.read.options(**opts).csv(path)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in _headers(spark, path):
+        by_header.setdefault(header, []).append(file)
+    parts = [spark.read.options(**opts).csv(files if len(by_header) > 1 else path) for files in by_header.values()]
+    if not parts:
+        return spark.read.options(**opts).csv(path)
+    if columns is not None:
+        parts = [part.select(*[f"`{c}`" for c in columns]) for part in parts]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stream_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
+    """New CSV files of a folder as a stream of text columns.
+
+    A stream has one column order: a file whose header differs from ``schema``
+    stops the query instead of being read into the wrong columns.
+    """
+    opts = {**CSV_OPTIONS, "multiLine": str(multi_line).lower(), "recursiveFileLookup": "true", "enforceSchema": "false"}
+    return spark.readStream.schema(schema).options(**opts).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -68,13 +118,14 @@ def conform_insurers(df: DataFrame) -> DataFrame:
     return conform_schema(df, INSURANCE)
 
 
-def load_legacy_csv(spark: SparkSession, path: str, keep=()) -> DataFrame:
-    return conform_legacy_records(read_csv(spark, path), keep)
+def load_legacy_csv(spark: SparkSession, path: str, keep=(), multi_line: bool = True) -> DataFrame:
+    columns = [*LEGACY_RECORD.fieldNames(), *keep]
+    return conform_legacy_records(read_csv(spark, path, multi_line=multi_line, columns=columns), keep)
 
 
-def load_branches_csv(spark: SparkSession, path: str) -> DataFrame:
-    return conform_branches(read_csv(spark, path))
+def load_branches_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return conform_branches(read_csv(spark, path, multi_line=multi_line, columns=BRANCH.fieldNames()))
 
 
-def load_insurers_csv(spark: SparkSession, path: str) -> DataFrame:
-    return conform_insurers(read_csv(spark, path))
+def load_insurers_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return conform_insurers(read_csv(spark, path, multi_line=multi_line, columns=INSURANCE.fieldNames()))
