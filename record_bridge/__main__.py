@@ -5,7 +5,7 @@
     python -m record_bridge backfill --log DIR --insurers CSV --branches CSV \\
         --dead-letters DIR --url URL [--keys GLOB --start S --end E]
     python -m record_bridge stream --log DIR --insurers CSV --branches CSV \\
-        --dead-letters DIR --checkpoints DIR --url URL [--keys GLOB --start S --half-open]
+        --dead-letters DIR --checkpoints DIR --url URL [--keys GLOB --start S --closed]
 
 Under spark-submit the cluster's session settings apply; run alone, a local
 session is started.
@@ -36,30 +36,38 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--insurers", required=True, help="insurer lookup CSV (file or folder)")
         s.add_argument("--branches", required=True, help="branch lookup CSV (file or folder)")
         s.add_argument("--dead-letters", required=True, help="folder for dead letters; must not exist for batch runs")
-        s.add_argument("--url", required=True, help="document service URL (http, https or file)")
+        s.add_argument("--url", required=True, help="document service URL (http or https; any other scheme records the POSTs in that folder)")
         s.add_argument("--attempts", type=int, default=5, help="POST attempts per document")
         s.add_argument("--senders", type=int, default=None,
-                       help="number of concurrent senders (default: the input's partitions, at least one per task slot)")
+                       help="number of concurrent senders (default: one for each partition of the input)")
         s.add_argument("--join", default="auto", choices=["auto", "broadcast", "shuffle", "salted"])
         if name != "stream":
             s.add_argument("--stage", default="checkpoint", choices=["checkpoint", "persist", "recompute"],
                            help="how the chained envelopes are shared by the two outputs")
         if name == "batch":
             s.add_argument("--extracts", required=True, help="legacy CSV extract file or folder")
+            s.add_argument("--single-line", action="store_true",
+                           help="no quoted value spans lines, so large extract files can be read by many tasks")
         else:
-            s.add_argument("--log", required=True, help="scored log as Parquet (key, member, score)")
+            s.add_argument("--log", required=name == "backfill", help="scored log as Parquet (key, member, score)")
             s.add_argument("--keys", default=None, help="key glob; * is any run of characters")
             s.add_argument("--start", type=float, default=None, help="lowest score to read")
         if name == "backfill":
             s.add_argument("--end", type=float, default=None, help="highest score to read")
         if name == "stream":
             s.add_argument("--checkpoints", required=True, help="folder for the two outputs' checkpoints")
-            s.add_argument("--half-open", action="store_true", help="read (previous end, end] ranges")
+            s.add_argument("--client", default=None, metavar="MODULE:FUNCTION",
+                           help="read live sorted sets through the client that this function returns, instead of --log")
+            s.add_argument("--closed", action="store_true",
+                           help="read the previous end's score again in each range: finds late ties, repeats the others")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream" and bool(args.log) == bool(args.client):
+        parser.error("stream reads either --log or --client")
     spark = SparkSession.builder.appName(f"record-bridge-{args.command}").getOrCreate()
     delivery = Delivery(args.url, DeliveryPolicy(max_attempts=args.attempts), partitions=args.senders)
     insurers = load_insurers_csv(spark, args.insurers)
@@ -68,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
         out = batch_translation_job(
             spark, extract_path=args.extracts, insurers_path=args.insurers, branches_path=args.branches,
             dead_letter_path=args.dead_letters, delivery=delivery, join_strategy=args.join, stage=args.stage,
+            multi_line=not args.single_line,
         )
     elif args.command == "backfill":
         scope = {}
@@ -81,7 +90,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         records = read_scored_log(
             spark, args.log, schema=LEGACY_RECORD, key_pattern=args.keys or "*", start_score=args.start or 0.0,
-            ranges="half_open" if args.half_open else "closed",
+            ranges="closed" if args.closed else "half_open",
+            **({"backend": "redis", "clientFactory": args.client} if args.client else {}),
         )
         group = start_stream_translation(
             init_envelope(records),

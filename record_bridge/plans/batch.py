@@ -1,8 +1,8 @@
 """Batch jobs: translate, write dead letters, then deliver documents.
 
 The chained envelopes feed two outputs, so they are computed once and both
-outputs read them: by default from a reliable checkpoint in the session's
-shared checkpoint folder, which cuts the lineage so that a lost executor
+outputs read them: by default from a table in the session's shared work
+folder, deleted when the job ends, which cuts the lineage so that a lost executor
 costs no recomputation of the scan and the joins; ``stage="persist"`` keeps
 them in executor memory and disk instead. ``stage="recompute"`` stages
 nothing: each output runs the scan and the lookups itself. That writes no
@@ -35,7 +35,7 @@ from record_bridge.operators.envelope import (
 )
 from record_bridge.operators.scored_log import decode_log, score_range_scan
 from record_bridge.operators.translators import Translator, branch_decoder, insurance_resolver, translator_chain
-from record_bridge.session import work_dir
+from record_bridge.session import new_run_dir
 from record_bridge.sinks.dead_letters import read_dead_letters, write_dead_letters
 from record_bridge.sinks.http import DeliveryPolicy, deliver, read_recorded_posts
 from record_bridge.sources.csv import load_branches_csv, load_insurers_csv, load_legacy_csv
@@ -65,14 +65,20 @@ def translate_and_deliver(
     stage: str = "checkpoint",
 ) -> dict:
     """Run the chain, write the dead letters, then POST every document."""
+    if stage not in ("checkpoint", "persist", "recompute"):
+        raise ValueError("stage must be 'checkpoint', 'persist' or 'recompute'")
+    spark = envelopes.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(dead_letter_path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(f"the dead-letter folder {dead_letter_path} already exists")
     chained = translator_chain(translators)(envelopes)
+    staged = None
     if stage == "checkpoint":
-        work_dir(chained.sparkSession)
-        chained = chained.checkpoint(eager=True)
+        staged = new_run_dir(spark, "envelopes")
+        chained.write.parquet(staged)
+        chained = spark.read.schema(chained.schema).parquet(staged)
     elif stage == "persist":
         chained = chained.persist(StorageLevel.MEMORY_AND_DISK)
-    elif stage != "recompute":
-        raise ValueError("stage must be 'checkpoint', 'persist' or 'recompute'")
     try:
         write_dead_letters(filter_errors(chained, model), dead_letter_path, model)
         documents = project_document(filter_successes(chained, model), model)
@@ -84,7 +90,11 @@ def translate_and_deliver(
             delivery.partitions,
         )
     finally:
-        chained.unpersist()
+        if staged:
+            written = spark._jvm.org.apache.hadoop.fs.Path(staged)
+            written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+        else:
+            chained.unpersist()
     return {"dead_letter_path": dead_letter_path, **stats}
 
 
@@ -98,13 +108,15 @@ def batch_translation_job(
     delivery: Delivery,
     join_strategy: str = "auto",
     stage: str = "checkpoint",
+    multi_line: bool = True,
 ) -> dict:
     """CSV extracts in; insurer then branch lookup; dead letters to JSON, documents over HTTP.
 
     Extract and lookups are read as text by header and conformed, so codes
-    keep their leading zeros.
+    keep their leading zeros. ``multi_line=False`` reads large extract files in
+    many tasks; quoted values then can't span lines.
     """
-    records = load_legacy_csv(spark, extract_path)
+    records = load_legacy_csv(spark, extract_path, multi_line=multi_line)
     chain = [
         insurance_resolver(load_insurers_csv(spark, insurers_path), strategy=join_strategy),
         branch_decoder(load_branches_csv(spark, branches_path), strategy=join_strategy),

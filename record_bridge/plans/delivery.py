@@ -1,12 +1,14 @@
 """Queries that run the sinks over the Parquet tables and read back what they wrote.
 
-Documents go to a ``file:`` transport that records every POST, so the
+Documents go to a transport that records every POST, so the
 delivered bodies can be read back; dead letters go to a new folder. Both
 live in fresh folders under the session's work folder.
 """
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,9 @@ from record_bridge.sinks.http import deliver, read_recorded_posts
 
 
 def recording_url(spark: SparkSession, name: str) -> str:
-    """A fresh ``file:`` URL whose transport records the POSTs it receives."""
+    """A fresh URL in the shared work folder whose transport records the POSTs it receives."""
     path = new_run_dir(spark, name)
-    if path.startswith("file:"):
-        path = path.split(":", 1)[1]
-    return "file://" + path
+    return path if urlparse(path).scheme else f"file://{path}"
 
 
 def delivered_bodies(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from record_bridge.model import ADMINISTRATIVE
 from record_bridge.operators import branch_decoder, init_envelope, insurance_resolver
 from record_bridge.plans.batch import Delivery, translate_and_deliver
 from record_bridge.sinks.dead_letters import read_dead_letters, write_dead_letters
-from record_bridge.sinks.http import DeliveryError, DeliveryPolicy, deliver, read_recorded_posts
+from record_bridge.sinks.http import DeliveryError, DeliveryPolicy, HttpTransport, Recorder, deliver, post_with_retries, read_recorded_posts
 from record_bridge.sources.csv import conform_insurers, conform_legacy_records
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,19 +82,55 @@ def test_file_transport_records_json_posts(spark):
     assert {r.contentType for r in rows} == {"application/json"}
 
 
-def test_narrow_input_is_sent_by_every_slot(spark):
+def _senders(url):
+    return {name.rsplit("-", 1)[1] for name in os.listdir(url[len("file://"):]) if not name.startswith(".")}
+
+
+def test_the_source_is_read_once_and_keeps_its_partitions(spark):
     url = "file://" + tempfile.mkdtemp(prefix="run-") + "/posts"
-    stats = deliver(bodies(spark, 40).coalesce(1), url)
-    assert stats == {"sent": 40, "attempts": 40}
-    senders = {name.split("-")[1] for name in os.listdir(url[len("file://"):])}
-    assert len(senders) == spark.sparkContext.defaultParallelism
+    read = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    shuffled = bodies(spark, 40).repartition(3, "body").mapInArrow(count, "body string")
+    assert deliver(shuffled, url) == {"sent": 40, "attempts": 40}
+    assert read.value == 40
+    assert len(_senders(url)) <= 3
     assert read_recorded_posts(spark, url).count() == 40
 
 
 def test_explicit_sender_count_is_kept(spark):
     url = "file://" + tempfile.mkdtemp(prefix="run-") + "/posts"
     deliver(bodies(spark, 10), url, partitions=2)
-    assert {name.split("-")[1] for name in os.listdir(url[len("file://"):])} == {"0", "1"}
+    assert _senders(url) == {"0.jsonl", "1.jsonl"}
+
+
+def test_a_redirect_is_a_failure(monkeypatch):
+    """A stand-in session that would follow a redirect to a page answering 200, as the real one does."""
+    requests = pytest.importorskip("requests")
+
+    class Answer:
+        def __init__(self, status):
+            self.status_code = status
+
+    monkeypatch.setattr(requests.Session, "post", lambda self, url, allow_redirects=True, **kw: Answer(200 if allow_redirects else 302))
+    with pytest.raises(DeliveryError, match="status 302"):
+        post_with_retries(HttpTransport("http://unused", 1), b"{}", DeliveryPolicy(max_attempts=1))
+
+
+def test_reading_posts_that_no_delivery_made_fails(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_recorded_posts(spark, f"file://{tmp_path}/none")
+
+
+def test_an_interrupted_task_leaves_no_recorded_posts(tmp_path):
+    recorder = Recorder(f"file://{tmp_path}")
+    recorder.post(b"{}", "application/json")
+    recorder.discard()
+    assert list(tmp_path.iterdir()) == []
 
 
 def _envelopes(spark):
@@ -164,7 +200,7 @@ def test_http_transport_posts_json_with_one_session(monkeypatch):
 
     statuses = iter([502, 200])
 
-    def fake_post(self, url, data=None, headers=None, timeout=None):
+    def fake_post(self, url, data=None, headers=None, timeout=None, allow_redirects=True):
         # stand-in for the network: records the request and answers from a script
         calls.append((url, data, headers, timeout))
         return Response(next(statuses))
