@@ -10,18 +10,19 @@ late.
 
 Ranges are closed by default, ``[previous end, new end]``: a member tied with
 the previous end that arrives late is still picked up, at the price of
-delivering the earlier members of that score again. ``ranges=half_open``
-reads ``(previous end, new end]``, which never repeats a member but is exact
-only when scores strictly increase. The first batch always includes the start
-score.
+delivering the earlier members of that score again. The position also counts
+the members at its score, so a late tie alone starts a batch. ``ranges=half_open``
+reads ``(previous end, new end]``, which never repeats a member but misses one
+that arrives late at exactly the previous end. The first batch always includes
+the start score.
 
 Options: ``path`` (Parquet backend: a file or folder of ``key, member,
 score`` rows), ``keyPattern`` (glob, ``*`` is any run of characters, default
 ``*``), ``startScore`` (default ``0``), ``ranges`` (``closed`` or
 ``half_open``), ``rowsPerPartition`` (Parquet backend), and ``backend=redis``
 for sorted sets in Redis. The Redis client comes from a factory, a function
-of the options returning a client with ``scan_iter``, ``zrevrangebyscore`` and
-``zrangebyscore``: either passed to :func:`with_client_factory` or named by
+of the options returning a client with ``scan_iter``, ``zcount``,
+``zrevrangebyscore`` and ``zrangebyscore``: either passed to :func:`with_client_factory` or named by
 ``clientFactory=module:function``. The Redis backend is tested only against
 a stand-in client here.
 
@@ -55,18 +56,22 @@ def _glob_to_redis(pattern: str) -> str:
 class Position:
     """A stream position: a score, whether a range starting there includes it, and whether
     it came from the data (the start position never does, so a log whose members all sit at
-    the start score still yields a first batch)."""
+    the start score still yields a first batch). In closed ranges it also has the number of
+    members at the score: when it changes, that score is read again."""
 
     score: float
     inclusive: bool
     started: bool = True
+    members: int = 0
 
     def to_offset(self) -> dict:
-        return {"score": repr(float(self.score)), "inclusive": self.inclusive, "started": self.started}
+        return {"score": repr(float(self.score)), "inclusive": self.inclusive, "started": self.started,
+                "members": self.members}
 
     @staticmethod
     def of(offset: dict) -> "Position":
-        return Position(float(offset["score"]), bool(offset["inclusive"]), bool(offset.get("started", True)))
+        return Position(float(offset["score"]), bool(offset["inclusive"]), bool(offset.get("started", True)),
+                        int(offset.get("members", 0)))
 
 
 @dataclass(frozen=True)
@@ -93,8 +98,9 @@ class ParquetBackend:
     Row-group statistics prune by score and by key: a row group whose key
     range cannot hold the pattern's literal prefix is skipped, and one whose
     keys all start with the prefix of a ``prefix*`` pattern gives its highest
-    score from statistics alone. Only the remaining row groups are read on
-    the driver to find the latest offset.
+    score from statistics alone. To find the latest offset the others are
+    visited from the highest score down and read on the driver only until none
+    can hold a higher one.
 
     The reader lives as long as its query, so what it learns is kept between
     triggers: each file's row-group summary (rows, score range, key coverage)
@@ -134,7 +140,7 @@ class ParquetBackend:
             found = [
                 f for f in filesystem.get_file_info(fs.FileSelector(root, recursive=True))
                 if f.type == fs.FileType.File
-                and not f.base_name.startswith(("_", "."))
+                and not any(part.startswith(("_", ".")) for part in f.path[len(info.path):].split("/"))  # not committed yet
                 and f.base_name.endswith(".parquet")
             ]
         return sorted((f.path, (f.size, f.mtime_ns)) for f in found)
@@ -152,13 +158,14 @@ class ParquetBackend:
         return cached[1]
 
     def _row_group_top(self, path: str, version: tuple, rg: int):
-        """Highest score among the matching members of one row group, read from its data once."""
+        """Highest score among the matching members of one row group and how many have it, read once."""
         import pyarrow.compute as pc
 
         key = (path, version, rg)
         if key not in self._tops:
             t = self._matching(self._open(path).read_row_group(rg, columns=["key", "score"]))
-            self._tops[key] = pc.max(t["score"]).as_py() if t.num_rows else None
+            top = pc.max(t["score"]).as_py() if t.num_rows else None
+            self._tops[key] = (top, pc.sum(pc.equal(t["score"], top)).as_py() if top is not None else 0)
         return self._tops[key]
 
     def _forget_missing(self, files: list[tuple[str, tuple]]) -> None:
@@ -210,19 +217,33 @@ class ParquetBackend:
             return table
         return table.filter(pc.match_like(table["key"], _glob_to_like(self.pattern)))
 
-    def max_score(self, at_least: float):
-        best = None
+    def _candidates(self, at_least: float) -> list[tuple]:
+        """Row groups that may hold matching members from ``at_least`` on, highest score first."""
         files = self._files()
         self._forget_missing(files)
-        for path, version in files:
-            for rg, _, stats, coverage in self._row_groups(path, version):
-                if coverage == "none" or (stats is not None and stats[1] < at_least):
-                    continue
-                top = stats[1] if stats is not None and coverage == "all" else self._row_group_top(path, version, rg)
-                if top is not None and top >= at_least and (best is None or top > best):
-                    best = top
+        found = [
+            (float("inf") if stats is None else stats[1], stats is not None and coverage == "all", path, version, rg)
+            for path, version in files
+            for rg, _, stats, coverage in self._row_groups(path, version)
+            if coverage != "none" and (stats is None or stats[1] >= at_least)
+        ]
+        return sorted(found, key=lambda group: -group[0])
+
+    def max_score(self, at_least: float):
+        best = None
+        for bound, known, path, version, rg in self._candidates(at_least):
+            if best is not None and bound <= best:
+                break
+            top = bound if known else self._row_group_top(path, version, rg)[0]
+            if top is not None and top >= at_least and (best is None or top > best):
+                best = top
         return best
 
+    def members_at(self, top: float) -> int:
+        """How many matching members have ``top``, the log's highest score."""
+        groups = [self._row_group_top(path, version, rg) for _, _, path, version, rg in self._candidates(top)]
+        return sum(n for score, n in groups if score == top)
+
     def plan(self, low: float, low_inclusive: bool, high: float) -> list:
         parts = []
         for path, version in self._files():
@@ -244,20 +265,19 @@ class ParquetBackend:
     def read(self, part: RowGroupSlice):
         import pyarrow.compute as pc
 
-        pf = self._open(part.path)
-        table = self._matching(pf.read_row_groups(list(part.row_groups), columns=_COLUMNS))
         lower = pc.greater_equal if part.low_inclusive else pc.greater
-        mask = pc.and_(lower(table["score"], part.low), pc.less_equal(table["score"], part.high))
-        table = table.filter(mask).select(_COLUMNS)
-        yield from table.to_batches()
+        for batch in self._open(part.path).iter_batches(row_groups=list(part.row_groups), columns=_COLUMNS):
+            batch = self._matching(batch)
+            mask = pc.and_(lower(batch["score"], part.low), pc.less_equal(batch["score"], part.high))
+            yield batch.filter(mask).select(_COLUMNS)
 
 
 class RedisBackend:
     """A scored log kept in Redis sorted sets: one partition per key and score slice.
 
     A key holding more than ``rowsPerPartition`` members in the batch's range
-    (counted with ``ZCOUNT``) is cut into equal score slices, so a hot key is
-    read by several tasks.
+    (counted with ``ZCOUNT``) is cut at the scores of equally spaced members,
+    so a hot key is read by several tasks with about as many members each.
     """
 
     def __init__(self, options: dict, client_factory=None):
@@ -284,6 +304,10 @@ class RedisBackend:
                 best = float(top[0][1])
         return best
 
+    def members_at(self, top: float) -> int:
+        """How many members of the matching keys have ``top``, the highest score."""
+        return sum(int(self.client.zcount(key, repr(top), repr(top))) for key in self._keys())
+
     def plan(self, low: float, low_inclusive: bool, high: float) -> list:
         parts = []
         low_spec = repr(low) if low_inclusive else "(" + repr(low)
@@ -295,7 +319,9 @@ class RedisBackend:
             if slices == 1 or high <= low:
                 parts.append(KeySlice(key, low, low_inclusive, high))
                 continue
-            cuts = [low + (high - low) * i / slices for i in range(1, slices)] + [high]
+            ranks = [members * i // slices for i in range(1, slices)]
+            at = [self.client.zrangebyscore(key, low_spec, repr(high), start=rank, num=1, withscores=True) for rank in ranks]
+            cuts = sorted({float(found[0][1]) for found in at if found} - {low, high}) + [high]
             start, inclusive = low, low_inclusive
             for cut in cuts:
                 parts.append(KeySlice(key, start, inclusive, cut))
@@ -355,7 +381,9 @@ class ScoredLogStreamReader(DataSourceStreamReader):
         top = self.backend.max_score(floor)
         if top is None:
             return (self.committed or Position(self.start, True, started=False)).to_offset()
-        return Position(top, self.closed).to_offset()
+        if not self.closed:
+            return Position(top, False).to_offset()
+        return Position(top, True, True, self.backend.members_at(top)).to_offset()
 
     def partitions(self, start: dict, end: dict):
         lo, hi = Position.of(start), Position.of(end)

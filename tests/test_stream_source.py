@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
+from record_bridge.sources.scored_log_source import ParquetBackend, RedisBackend, ScoredLogStreamReader
 from record_bridge.streaming.log_stream import read_scored_log
 
 
@@ -63,10 +64,50 @@ def test_first_batch_includes_the_start_score(spark):
 
 def test_members_at_the_start_score_alone_are_read(spark):
     base = tempfile.mkdtemp(prefix="run-")
-    write_log(base, "a", [("k", "a", 5), ("k", "b", 5)])
-    assert run_once(spark, base, base + "/cp", base + "/out", start_score=5) == [5.0, 5.0]
+    log = os.path.join(base, "log")
+    os.makedirs(log)
+    write_log(log, "a", [("k", "a", 5), ("k", "b", 5)])
+    assert run_once(spark, log, base + "/cp", base + "/out", start_score=5) == [5.0, 5.0]
     # nothing new: a second run on the same checkpoint reads nothing
-    assert run_once(spark, base, base + "/cp", base + "/out", 2, start_score=5) == []
+    assert run_once(spark, log, base + "/cp", base + "/out", 2, start_score=5) == []
+
+
+def test_a_late_tie_starts_a_batch_in_closed_ranges(tmp_path):
+    write_log(tmp_path, "a", [("k", "a", 1), ("k", "b", 5)])
+    reader = ScoredLogStreamReader({"path": str(tmp_path)})
+    first = reader.latestOffset()
+    assert reader.latestOffset() == first
+    write_log(tmp_path, "b", [("k", "tie", 5)])
+    second = reader.latestOffset()
+    assert second != first
+    read = [m for part in reader.partitions(first, second) for batch in reader.read(part) for m in batch.column("member").to_pylist()]
+    assert sorted(read) == ["b", "tie"]
+
+
+def test_files_of_an_unfinished_write_are_ignored(tmp_path):
+    write_log(tmp_path, "a", [("k", "a", 1)])
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    write_log(tmp_path / "_temporary" / "0", "b", [("k", "b", 99)])
+    assert ParquetBackend({"path": str(tmp_path)}).max_score(0.0) == 1.0
+
+
+def test_row_groups_are_visited_from_the_highest_score_down(tmp_path):
+    rows = [(("legacy:audit", "legacy:docs:01", "other")[k % 3], str(k), float(k)) for k in range(3000)]
+    table = pa.table({"key": [r[0] for r in rows], "member": [r[1] for r in rows], "score": [r[2] for r in rows]})
+    pq.write_table(table, tmp_path / "a.parquet", row_group_size=100)
+    backend = ParquetBackend({"path": str(tmp_path), "keypattern": "legacy:docs:*"})
+    assert backend.max_score(0.0) == 2998.0
+    assert len(backend._tops) == 1
+
+
+def test_a_hot_sorted_set_is_cut_into_even_slices(tmp_path):
+    import json
+
+    members = [[f"m{k}", 1.795e12 + k // 2] for k in range(10_000)]
+    (tmp_path / "sets.json").write_text(json.dumps({"k": members}))
+    backend = RedisBackend({"fakeData": str(tmp_path / "sets.json"), "rowsPerPartition": "1000"}, fake_client)
+    sizes = [sum(b.num_rows for b in backend.read(part)) for part in backend.plan(0.0, True, 1.795e12 + 5000)]
+    assert sum(sizes) == 10_000 and len(sizes) == 10 and max(sizes) < 1100
 
 
 def test_key_pattern_and_start_score(spark):
@@ -106,8 +147,9 @@ class FakeSortedSets:
         out = [(m, s) for m, s in self.sets[key] if (s > lo if lo_x else s >= lo) and (s < hi if hi_x else s <= hi)]
         return sorted(out, key=lambda p: p[1])
 
-    def zrangebyscore(self, key, low, high, withscores=True):
-        return self._range(key, low, high)
+    def zrangebyscore(self, key, low, high, start=0, num=None, withscores=True):
+        out = self._range(key, low, high)
+        return out[start : start + num] if num else out
 
     def zcount(self, key, low, high):
         return len(self._range(key, low, high))
