@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from record_bridge.operators.joins import (
     DEFAULT_LIMIT,
     DEFAULT_SALT,
+    DRAWN,
     BroadcastLimit,
     SaltPolicy,
+    as_of_now,
     bounded_size,
+    draw_salt,
     hot_keys_of,
     salted_left_join,
 )
@@ -34,8 +37,6 @@ def key_counts(dimension: DataFrame, key: str, name: str) -> DataFrame:
 def _count_join(records: DataFrame, side: DataFrame, record_key: str, side_key: str, small: bool, hot: list, salt) -> DataFrame:
     if small:
         return records.join(F.broadcast(side), F.col(record_key) == F.col(side_key), "left")
-    if records.isStreaming:
-        return salted_left_join(records, side.persist(), F.col(record_key), side_key, [], salt)
     return salted_left_join(records, side, F.col(record_key), side_key, hot, salt)
 
 
@@ -53,15 +54,17 @@ def with_match_counts(
     """
     ins = key_counts(insurers_conformed, "id", "ins")
     br = key_counts(branches, "code", "br")
+    if records.isStreaming:
+        ins, br = as_of_now(ins), as_of_now(br)
     small = {"insuranceId": bounded_size(ins, limit) is not None, "branchCode": bounded_size(br, limit) is not None}
     shuffled = [k for k, fits in small.items() if not fits]
     hot = {}
     if shuffled and not records.isStreaming:
         hot = dict(zip(shuffled, hot_keys_of(records, [F.col(k) for k in shuffled], salt)))
-    out = _count_join(records, ins, "insuranceId", "__ins_key", small["insuranceId"], hot.get("insuranceId", []), salt)
+    out = _count_join(draw_salt(records, salt), ins, "insuranceId", "__ins_key", small["insuranceId"], hot.get("insuranceId", []), salt)
     out = _count_join(out, br, "branchCode", "__br_key", small["branchCode"], hot.get("branchCode", []), salt)
     return out.withColumn("k_ins", F.coalesce("__ins_k", F.lit(0))).withColumn("k_br", F.coalesce("__br_k", F.lit(0))).drop(
-        "__ins_key", "__ins_k", "__br_key", "__br_k"
+        "__ins_key", "__ins_k", "__br_key", "__br_k", DRAWN
     )
 
 

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from record_bridge.session import new_run_dir
+
 
 @dataclass(frozen=True)
 class BroadcastLimit:
@@ -49,6 +51,13 @@ def bounded_size(df: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> tuple[
     return rows, size
 
 
+def as_of_now(dimension: DataFrame) -> DataFrame:
+    """A copy of ``dimension`` in the shared work folder, for a stream that must keep the rows it started with."""
+    path = new_run_dir(dimension.sparkSession, "lookup")
+    dimension.write.parquet(path)
+    return dimension.sparkSession.read.schema(dimension.schema).parquet(path)
+
+
 STRATEGIES = ("auto", "broadcast", "shuffle", "salted")
 
 
@@ -137,6 +146,20 @@ def hot_keys_of(records: DataFrame, keys: list[Column], policy: SaltPolicy = DEF
     return found
 
 
+#: Holds a random number for each record, drawn before the first shuffle of a chain.
+DRAWN = "__drawn_salt"
+
+
+def draw_salt(records: DataFrame, policy: SaltPolicy = DEFAULT_SALT) -> DataFrame:
+    """Add the random number that every salted join of these records uses.
+
+    It is drawn where the row order is still that of the scan. Drawn after a
+    shuffle, a task that is run again could give its rows other numbers and
+    send them to other partitions than before.
+    """
+    return records.withColumn(DRAWN, F.floor(F.rand(policy.seed) * (1 << 30)).cast("int"))
+
+
 def salted_left_join(
     records: DataFrame,
     side: DataFrame,
@@ -147,16 +170,20 @@ def salted_left_join(
 ) -> DataFrame:
     """``records`` left-joined to ``side`` on ``record_key == side_key``, hot keys salted.
 
-    Records of hot or null keys draw a salt at random; every dimension row of
-    a hot key is copied once per salt value. Results equal the plain join.
+    Records of hot or null keys are spread by the number from
+    :func:`draw_salt`, which is drawn here if they have none; every dimension
+    row of a hot key is copied once per salt value. Results equal the plain join.
     """
     n = policy.buckets
+    drawn = DRAWN in records.columns
+    if not drawn:
+        records = draw_salt(records, policy)
     spread = record_key.isNull() | (record_key.isin(hot) if hot else F.lit(False))
-    salted = records.withColumn("__salt", F.when(spread, F.floor(F.rand(policy.seed) * n).cast("int")).otherwise(F.lit(0)))
+    salted = records.withColumn("__salt", F.when(spread, F.col(DRAWN) % n).otherwise(F.lit(0)))
     copies = F.when(F.col(side_key).isin(hot), F.sequence(F.lit(0), F.lit(n - 1))) if hot else None
     if copies is not None:
         side = side.withColumn("__side_salt", F.explode(copies.otherwise(F.array(F.lit(0)))))
     else:
         side = side.withColumn("__side_salt", F.lit(0))
     joined = salted.join(side, (record_key == F.col(side_key)) & (F.col("__salt") == F.col("__side_salt")), "left")
-    return joined.drop("__salt", "__side_salt")
+    return joined.drop("__salt", "__side_salt", *([] if drawn else [DRAWN]))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from record_bridge.functions.text import code_normal_form, parse_int32, trim_ascii
+from record_bridge.operators.counting import envelopes, with_match_counts
 from record_bridge.operators.joins import lookup_side
 
 
@@ -133,11 +134,13 @@ def unused_branches(branches: DataFrame, records: DataFrame) -> DataFrame:
 def unmatched_code_cardinality(records: DataFrame, branches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per extract file, a HyperLogLog estimate of its distinct non-null missing branch codes.
 
-    Each task keeps one small sketch per file and the sketches are merged, so
-    the cost stays that of a scan and the estimate is within a few ``rsd``.
+    Records are reduced to the distinct codes of each file before they meet the
+    lookup, so a code that many records carry is joined once per file. The
+    estimate is within a few ``rsd``.
     """
     known = lookup_side(branches.select(F.col("code").alias("__code")).where(F.col("__code").isNotNull()).distinct())
-    missing = records.where(F.col("branchCode").isNotNull()).join(known, F.col("branchCode") == known["__code"], "left_anti")
+    codes = records.select("sourceFile", "branchCode").where(F.col("branchCode").isNotNull()).distinct()
+    missing = codes.join(known, F.col("branchCode") == known["__code"], "left_anti")
     return missing.groupBy("sourceFile").agg(
         F.approx_count_distinct("branchCode", rsd).cast("double").alias("distinct_estimate")
     )
@@ -146,25 +149,9 @@ def unmatched_code_cardinality(records: DataFrame, branches: DataFrame, rsd: flo
 def fanout_lines(records: DataFrame, insurers_conformed: DataFrame, branches: DataFrame) -> DataFrame:
     """Extract lines whose translation yields more envelopes than the line has copies.
 
-    ``records`` are conformed and keep ``sourceFile`` and ``lineNo``. Only a
-    key that repeats in a lookup makes a line fan out, so lines are first
-    narrowed to those whose insurer id or branch code repeats (a join with
-    the small sets of repeated keys). For the remaining lines the envelope
-    count of a copy is the product of its matches in each lookup (one for a
-    miss), so no fanned-out row is ever built.
+    ``records`` are conformed and keep ``sourceFile`` and ``lineNo``. A copy's
+    envelope count is the product of its matches in each lookup (one for a
+    miss), so no fanned-out row is built.
     """
-    ins_k = insurers_conformed.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("__ik")).agg(_count("__ki"))
-    br_k = branches.where(F.col("code").isNotNull()).groupBy(F.col("code").alias("__bk")).agg(_count("__kb"))
-    rep_ins = lookup_side(ins_k.where(F.col("__ki") > 1).select(F.col("__ik").alias("__ri")))
-    rep_br = lookup_side(br_k.where(F.col("__kb") > 1).select(F.col("__bk").alias("__rb")))
-    candidates = (
-        records.join(rep_ins, F.col("insuranceId") == F.col("__ri"), "left")
-        .join(rep_br, F.col("branchCode") == F.col("__rb"), "left")
-        .where(F.col("__ri").isNotNull() | F.col("__rb").isNotNull())
-    )
-    matched = candidates.join(ins_k, F.col("insuranceId") == F.col("__ik"), "left").join(
-        br_k, F.col("branchCode") == F.col("__bk"), "left"
-    )
-    per_copy = F.greatest(F.coalesce("__ki", F.lit(1)), F.lit(1)) * F.greatest(F.coalesce("__kb", F.lit(1)), F.lit(1))
-    counts = matched.groupBy("sourceFile", "lineNo").agg(_count("copies"), F.sum(per_copy).alias("envelopes"))
-    return counts.where(F.col("envelopes") > F.col("copies"))
+    matched = with_match_counts(records, insurers_conformed, branches).where(envelopes() > 1)
+    return matched.groupBy("sourceFile", "lineNo").agg(_count("copies"), F.sum(envelopes()).alias("envelopes"))

@@ -86,7 +86,7 @@ def late_arrivals(log: DataFrame, rows_per_range: int = 1_000_000, min_ranges: i
     )
     n = max(min_ranges, min(max_ranges, -(-log.count() // rows_per_range)))
     cuts = sorted(set(rows.approxQuantile("__t", [i / n for i in range(1, n)], 0.25 / n)))
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]  # an empty log has no quantiles
     rows = Bucketizer(splits=splits, inputCol="__t", outputCol="__b", handleInvalid="keep").transform(rows)
     per_time = rows.groupBy("__b", "__t").agg(F.max("score").alias("__tm"))
     within = Window.partitionBy("__b").orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)

@@ -30,9 +30,12 @@ from record_bridge.operators.envelope import (
 from record_bridge.operators.joins import (
     DEFAULT_LIMIT,
     DEFAULT_SALT,
+    DRAWN,
     BroadcastLimit,
     SaltPolicy,
+    as_of_now,
     bounded_size,
+    draw_salt,
     hot_keys,
     hot_keys_of,
     salted_left_join,
@@ -122,7 +125,7 @@ def lookup_translator(
         the chain's first envelopes hold for every later step. With
         ``find_hot=False`` they are left for the chain to find (``salting``).
         """
-        side = side_of()
+        side = as_of_now(side_of()) if records.isStreaming else side_of()
         mode = strategy
         if strategy in ("auto", "broadcast"):
             if bounded_size(side, limit) is not None:
@@ -132,9 +135,7 @@ def lookup_translator(
             else:
                 mode = "salted"
         if records.isStreaming and mode != "broadcast":
-            # Every micro-batch joins the same static side: read and conform it once, as it
-            # was when the query started, instead of once per batch.
-            mode, side = "shuffle", side.persist()
+            mode = "shuffle"  # a stream can't be sampled for hot keys
         hot = None  # a salted join whose hot keys the chain finds
         if mode != "salted":
             hot = []
@@ -222,9 +223,10 @@ def translator_chain(translators: Sequence[Translator]) -> Callable[[DataFrame],
         for policy, items in pending.items():
             for (_, _, give), keys in zip(items, hot_keys_of(env, [key for key, _, _ in items], policy)):
                 give(keys)
+        env = draw_salt(env)
         for t in translators:
             env = t(env)
-        return env
+        return env.drop(DRAWN)
 
     return run
 

@@ -69,6 +69,21 @@ class StreamGroup:
                 q.stop()
 
 
+def run_to_end(query: StreamingQuery, timeout: float | None = None) -> None:
+    """Wait until ``query`` ends; its failure is raised.
+
+    With a ``timeout`` in seconds, a query still running then is stopped and
+    :class:`TimeoutError` is raised: what it wrote so far is not its result.
+    """
+    try:
+        ended = query.awaitTermination(timeout) if timeout is not None else query.awaitTermination() or True
+    finally:
+        if query.isActive:
+            query.stop()
+    if not ended:
+        raise TimeoutError(f"stream {query.name or query.id} was stopped after {timeout} seconds, before its end")
+
+
 def start_dead_letter_sink(
     dead_letters: DataFrame,
     path: str,
@@ -158,7 +173,7 @@ def start_refreshing_translation(
                 "ignoreNullFields", "true"
             ).json(f"{dead_letter_path}/batch={epoch}")
             docs = project_document(filter_successes(chained, model), model)
-            deliver(document_bodies(docs, model), delivery.url, delivery.policy, delivery.transport_factory)
+            deliver(document_bodies(docs, model), delivery.url, delivery.policy, delivery.transport_factory, delivery.partitions)
         finally:
             chained.unpersist()
 
