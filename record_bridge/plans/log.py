@@ -72,6 +72,18 @@ def tied_scores(spark: SparkSession, folder: str) -> DataFrame:
 TIED_SCORES_SQL = "SELECT score, count(*) AS members FROM scored_log GROUP BY score HAVING count(*) > 1"
 
 
+def unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the whole store outside the document, audit and retry families, which a stream of all keys reads too."""
+    members = log_table(spark, folder).select("key").unionAll(read_table(spark, folder, "other_sets").select("key"))
+    known = F.col("key").rlike("^legacy:docs:[0-9]{2}\\z") | F.col("key").isin("legacy:audit", "legacy:retry")
+    return members.where(~known).groupBy("key").agg(F.count("*").alias("members"))
+
+
+UNKNOWN_KEYS_SQL = """
+SELECT key, count(*) AS members FROM (SELECT key FROM scored_log UNION ALL SELECT key FROM other_sets)
+WHERE NOT regexp_full_match(key, 'legacy:docs:[0-9][0-9]|legacy:audit|legacy:retry') GROUP BY key"""
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return L.late_arrivals(log_table(spark, folder))
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("legacy_records", "branches", "insurers", "scored_log")
+TABLES = ("legacy_records", "branches", "insurers", "scored_log", "other_sets", "branches_next", "insurers_next")
 
 
 def data_root() -> str:

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, sf_dir
-from record_bridge.plans import delivery, log, reports, streams, translation
+from record_bridge.plans import delivery, log, releases, reports, streams, translation
 
 CASES = [
     (translation, "conformed_records"),
@@ -40,6 +40,8 @@ CASES = [
     (log, "backlog_per_key"),
     (log, "key_summary"),
     (log, "tied_scores"),
+    (log, "unknown_keys"),
+    (releases, "released_documents"),
     (log, "late_arrivals"),
     (log, "late_arrivals_per_key"),
     (log, "decoded_log"),
