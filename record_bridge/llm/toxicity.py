@@ -124,16 +124,18 @@ class ToxicityChain:
         return x[:, FEATURES:]
 
 
-def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES, *, training_rows: int = TRAINING_ROWS) -> ToxicityChain:
-    """Fit the chain on ``labelled(doc_id, text, <categories>)``, whose categories hold 0 or 1.
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES, *, training_rows: int = TRAINING_ROWS) -> ToxicityChain:
+    """Fit the chain on ``docs(doc_id, text)`` and ``labels(doc_id, <categories>)``, whose categories hold 0 or 1.
 
-    At most ``training_rows`` rows are used; rows with a null label are left out. The features are the
+    At most ``training_rows`` labels are used; those with a null are left out. The sample is small enough
+    to be sent to every task, so the documents don't move. The features are the
     n-gram cells whose presence tells most about a category. A later model is trained on probabilities
     that models of the other folds gave, so it learns how far to trust them on new texts. Without
     labelled rows every probability is 0.5.
     """
-    sample = (labelled.dropna(subset=list(categories)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-              .select("text", *[F.col(c).cast("int").alias(c) for c in categories]).repartition(8))
+    drawn = (labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id").repartition(8)
     sample = sample.persist()
     try:
         counts = np.zeros((len(categories) + 1, CELLS), np.int64)
@@ -198,13 +200,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, *, text_col: str = "te
     return docs.mapInArrow(batches, schema)
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that have labels, with them."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return read_table(spark, folder, "labels").select("doc_id", *CATEGORIES).join(docs, "doc_id")
-
-
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's category probabilities, and whether it is toxic."""
-    chain = fit_chain(labelled_documents(spark, folder))
-    return score_toxicity(read_table(spark, folder, "documents").select("doc_id", "text"), chain).drop("text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return score_toxicity(docs, fit_chain(docs, read_table(spark, folder, "labels"))).drop("text")

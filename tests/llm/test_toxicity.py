@@ -17,7 +17,8 @@ def made_up(seed, n):
 
 def test_held_out_texts_and_odd_rows(spark):
     schema = "doc_id long, text string, quality int, toxic int"
-    chain = fit_chain(spark.createDataFrame([*made_up(1, 600), (900, "no label", None, 1), (901, None, 0, 0)], schema))
+    known = spark.createDataFrame([*made_up(1, 600), (900, "no label", None, 1), (901, None, 0, 0)], schema)
+    chain = fit_chain(known, known)
     new = list(made_up(2, 300))
     got = {r.doc_id: r for r in score_toxicity(spark.createDataFrame(new, schema), chain).collect()}
     assert sum(got[k].is_toxic == bool(toxic) for k, _, _, toxic in new) >= 297
@@ -31,6 +32,7 @@ def test_held_out_texts_and_odd_rows(spark):
 
 
 def test_without_labels_nothing_is_certain(spark):
-    chain = fit_chain(spark.createDataFrame([], "doc_id long, text string, quality int, toxic int"))
+    none = spark.createDataFrame([], "doc_id long, text string, quality int, toxic int")
+    chain = fit_chain(none, none)
     row = score_toxicity(spark.createDataFrame([(1, "text")], "doc_id long, text string"), chain).first()
     assert row.toxic_probability == 0.5
