@@ -14,15 +14,17 @@ from record_bridge.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the chain, fitted on the labelled ones, finds toxic."""
-    chain = toxicity.fit_chain(toxicity.labelled_documents(spark, sf_dir))
-    return toxicity.score_toxicity(docs, chain).where("not is_toxic").select(*docs.columns)
+    chain = toxicity.fit_chain(docs, read_table(spark, sf_dir, "labels"))
+    rows = docs.select("text", F.struct("*").alias("row"))  # whatever the other columns are called
+    return toxicity.score_toxicity(rows, chain).where("not is_toxic").select("row.*")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages that an earlier document holds; documents with nothing left go, empty ones stay."""
-    left = line_dedup.dedup_lines(docs).where("deleted_lines = 0 or trim(deduped_text) <> ''")
-    return (left.withColumn("text", F.col("deduped_text")).withColumn("n_chars", F.char_length("text").cast("long"))
-            .select(*docs.columns))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    left = line_dedup.dedup_lines(rows).where("deleted_lines = 0 or trim(deduped_text) <> ''")
+    new = {"text": F.col("deduped_text"), "n_chars": F.char_length("deduped_text").cast("long")}
+    return left.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
