@@ -19,9 +19,11 @@ from record_bridge.sources.tables import read_table
 #: similarity of 0.8 a pair shares 51 on average and fewer than 38 once in 100,000 pairs.
 COORDINATES = 64
 MATCHES = 38
-#: Of the lowest bits of all coordinates, nine tenths agree at a similarity of 0.8; fewer than 45 of 64
-#: agree about once in 100,000 pairs.
-SAME_BITS = 45
+#: Postings carry two bits of each coordinate. At a similarity of 0.8 both agree in 54 coordinates on
+#: average and in fewer than 41 once in 100,000 pairs; unrelated texts stay far below.
+SAME_BITS = 41
+#: Times that the groups found so far are joined by their most typical members before all is compared.
+HUB_ROUNDS = 2
 #: Cells of the table that estimates how common a coordinate's value is.
 CELLS = 1 << 20
 _SLICE = 1 << 14
@@ -95,15 +97,22 @@ def _post(cells):
             keys = _coordinate_keys(signs)
             seen = common[(keys % np.uint64(CELLS)).astype(np.int64)]
             rarest = np.take_along_axis(keys, np.lexsort((keys, seen), axis=1)[:, :prefix], 1)
-            bits = ((signs & 1).astype(np.uint64) * weights).sum(axis=1, dtype=np.uint64)
+            low, high = (((signs >> bit & 1).astype(np.uint64) * weights).sum(axis=1, dtype=np.uint64).view(np.int64) for bit in (0, 1))
             fame = np.log2(seen).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rarest.ravel().view(np.int64)), part.column("doc_id").take(pa.array(np.repeat(np.arange(len(keys)), prefix))),
-                 *[pa.array(np.repeat(x, prefix)) for x in (bits.view(np.int64), part.column("n_shingles").to_numpy(zero_copy_only=False), fame)]],
-                ["key", "doc_id", "bits", "n", "fame"])
+                 *[pa.array(np.repeat(x, prefix)) for x in (low, high, part.column("n_shingles").to_numpy(zero_copy_only=False), fame)]],
+                ["key", "doc_id", "low", "high", "n", "fame"])
     return batches
 
 
+def _count_matches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        if part.num_rows:
+            matches = (_signatures(part.column("x")) == _signatures(part.column("y"))).sum(axis=1)
+            yield part.select(["a", "b"]).filter(pa.array(matches >= MATCHES))
+
+
 def _sets(width: int):
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -136,8 +145,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     1. Documents with the same set become one. Each gets a MinHash signature.
     2. A document is posted under its rarest coordinate values only (prefix filter). How common a value
        is comes from counts over all documents, in a table of fixed size.
-    3. In each posting list all documents meet its most typical one, and pairs whose signatures agree
-       often enough are confirmed on the full sets. That joins a group of any size without its pairs.
+    3. In each posting list every document meets the most typical one, if their signatures agree often
+       enough. Collisions are counted over all lists, and a document's most frequent partner is confirmed
+       on the full sets. The same is done once more between the groups found. That joins a group of any
+       size without its pairs.
     4. Lists that still hold several groups are joined with themselves across groups, so that no link is lost.
 
     Texts with fewer words than ``width`` are one shingle. Documents without words (null, empty or
@@ -151,6 +162,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     originals = signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     originals = scratch.write(originals, "originals")
     distinct = signed.join(originals.select("doc_id", "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id"])
+    distinct = scratch.write(distinct.select("doc_id", "n_shingles", "signature"), "distinct")
 
     cells = np.zeros(CELLS, np.int64)
     counted = (distinct.select("signature").mapInArrow(_count_cells, "slice int, counts binary")
@@ -159,18 +171,22 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         cells[row["slice"] * _SLICE:(row["slice"] + 1) * _SLICE] = np.frombuffer(row["counts"], np.int64)
     shared = spark.sparkContext.broadcast(cells)
     postings = distinct.select("doc_id", "n_shingles", "signature").mapInArrow(
-        _post(shared), "key long, doc_id long, bits long, n long, fame double")
+        _post(shared), "key long, doc_id long, low long, high long, n long, fame double")
     postings = scratch.write(postings, "postings")
-    hubs = postings.groupBy("key").agg(F.max(F.struct("fame", (-F.col("doc_id")).alias("minus_id"), "bits", "n")).alias("hub"), F.count("*").alias("_docs"))
-    hubs = hubs.where("_docs > 1").select("key", (-F.col("hub.minus_id")).alias("hub_id"), "hub.bits", "hub.n")
+    common = postings.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1").select("key")
+    postings = scratch.write(postings.join(common, "key"), "shared")
+    scratch.drop("postings")
 
     def alike(x: str, y: str):
-        return ((F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits"))) <= 64 - SAME_BITS)
+        differ = F.col(f"{x}.low").bitwiseXOR(F.col(f"{y}.low")).bitwiseOR(F.col(f"{x}.high").bitwiseXOR(F.col(f"{y}.high")))
+        return ((F.bit_count(differ) <= COORDINATES - SAME_BITS)
                 & (100 * F.least(f"{x}.n", f"{y}.n") >= percent * F.greatest(f"{x}.n", f"{y}.n")))
 
     def confirmed(pairs: DataFrame, step: str) -> DataFrame:
-        """The pairs whose signatures share enough coordinates and whose full sets are similar enough."""
-        pairs = scratch.write(pairs.distinct(), f"pairs-{step}")
+        """The pairs ``a, b`` that share enough coordinates and whose full sets are similar enough."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        x, y = (distinct.select(F.col("doc_id").alias(i), F.col("signature").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+        pairs = scratch.write(pairs.join(x, "a").join(y, "b").mapInArrow(_count_matches, "a long, b long"), f"pairs-{step}")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary")
         sets = scratch.write(sets, f"sets-{step}")
@@ -179,21 +195,33 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         scratch.drop(f"pairs-{step}", f"sets-{step}")
         return links
 
-    near_hub = (postings.alias("p").join(hubs.alias("h"), "key").where(alike("p", "h")).where("doc_id <> hub_id")
-                .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")))
-    links = confirmed(near_hub, "hub")
-    groups = scratch.write(components(links, scratch, "hub-groups"), "groups")
-
-    member = groups.select(F.col("id").alias("doc_id"), "component_id")
-    open_lists = (postings.groupBy("key").agg(F.count("*").alias("_docs")).where("_docs > 1").select("key"))
-    grouped = (postings.join(open_lists, "key").join(member, "doc_id", "left")
-               .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    grouped = scratch.write(grouped.select("key", "doc_id", "bits", "n", "component_id"), "grouped")
-    mixed = grouped.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    rest = grouped.join(mixed.select("key"), "key")
+    def open_lists(groups: DataFrame | None) -> DataFrame:
+        """The postings with their documents' groups, where a list holds more than one."""
+        if groups is None:
+            return postings.withColumn("component_id", F.col("doc_id"))
+        grouped = (postings.join(groups.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left")
+                   .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+        mixed = grouped.groupBy("key").agg(F.min("component_id").alias("first"), F.max("component_id").alias("last")).where("first < last")
+        return grouped.join(mixed.select("key"), "key")
+
+    links, groups = None, None
+    for step in range(HUB_ROUNDS):
+        typical = F.struct("fame", (-F.col("doc_id")).alias("minus_id"), "low", "high", "n")
+        members = open_lists(groups).groupBy("key", "component_id").agg(F.max(typical).alias("m")).select("key", "component_id", "m.*")
+        members = scratch.write(members, f"members-{step}")
+        hubs = members.groupBy("key").agg(F.max(F.struct("fame", "minus_id", "low", "high", "n", "component_id")).alias("h")).select("key", "h.*")
+        votes = (members.alias("p").join(hubs.alias("h"), "key").where((F.col("p.component_id") != F.col("h.component_id")) & alike("p", "h"))
+                 .groupBy("p.component_id", (-F.col("p.minus_id")).alias("a"), (-F.col("h.minus_id")).alias("b")).agg(F.count("*").alias("votes")))
+        best = votes.groupBy("component_id").agg(F.max(F.struct("votes", "a", "b")).alias("best"))
+        found = confirmed(best.select("best.a", "best.b"), f"hub-{step}")
+        links = found if links is None else links.union(found)
+        groups = scratch.write(components(links, scratch, f"groups-{step}"), f"grouped-{step}")
+        scratch.drop(f"members-{step}")
+
+    rest = scratch.write(open_lists(groups).drop("fame"), "rest")
     across = (rest.alias("p").join(rest.alias("q"), (F.col("p.key") == F.col("q.key"))
                                    & (F.col("p.component_id") < F.col("q.component_id")) & alike("p", "q"))
-              .select(F.least("p.doc_id", "q.doc_id").alias("a"), F.greatest("p.doc_id", "q.doc_id").alias("b")))
+              .select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")))
     more = confirmed(across, "rest")
     if not more.isEmpty():
         groups = components(links.union(more), scratch, "all-groups")
@@ -201,7 +229,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     of_set = (originals.join(groups, originals["doc_id"] == groups["id"], "left")
               .select("set_id", F.coalesce("component_id", "doc_id").alias("component_id")))
     of_set = scratch.write(of_set, "set-groups")
-    scratch.drop("postings", "grouped", "originals", "groups")
+    scratch.drop("shared", "rest", "originals", "distinct")
     return (signed.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
