@@ -126,3 +126,11 @@ def test_a_failing_output_stops_both(spark):
     with pytest.raises(Exception):
         group.process_available()
     assert not any(q.isActive for q in group.queries.values())
+
+
+def test_an_empty_log_has_no_late_arrivals(spark):
+    from record_bridge.operators.scored_log import late_arrivals, late_arrivals_per_key
+
+    log = spark.createDataFrame([], "key string, member string, score double, addedAt timestamp")
+    assert late_arrivals(log).count() == 0
+    assert late_arrivals_per_key(log).count() == 0
