@@ -2,8 +2,9 @@
 
 A run of five words is an anchor when the smallest hash among its four word pairs belongs to the first
 or the last pair. That depends on the five words alone, so a passage has the same anchors wherever it
-stands, and an edit changes only the anchors that touch it. A fingerprint keeps the smallest anchor
-hashes, which makes fingerprints comparable at a fixed size. Everything is a SQL expression.
+stands, and an edit changes only the anchors that touch it. All anchors are kept with their positions, and
+two texts are matched on them in order, which also locates a passage that they share. The printed
+fingerprint is the short form: the smallest anchor hashes. Everything is a SQL expression.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from record_bridge.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: Anchor hashes kept; the likeness of two fingerprints then has a standard error of 0.06 at most.
+#: Anchor hashes in a short fingerprint.
 KEPT = 64
+#: An anchor is one number: its hash in the upper half, the position of its first word in the lower 31 bits.
+PLACE = (1 << 31) - 1
 
 
 def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,8 +26,16 @@ def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
-    """Add ``name``: the sorted smallest anchor hashes of the text, as ``array<int>``.
+def _packed(high: Column, low: Column) -> Column:
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
+
+
+def _place(packed: Column) -> Column:
+    return packed.bitwiseAND(F.lit(PLACE))
+
+
+def with_anchors(df: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Add ``name``: all anchors of the text in their order, as ``array<long>`` (see ``PLACE``).
 
     A text too short for an anchor, or without one, is a single anchor. Null and empty texts have none.
     """
@@ -34,18 +45,79 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     size = F.size("_pairs")
     runs = F.arrays_zip(F.col("_pairs").alias("a"), F.slice("_pairs", F.lit(2), size).alias("b"),
                         F.slice("_pairs", F.lit(3), size).alias("c"), F.slice("_pairs", F.lit(4), size).alias("d"))
-    closed = F.filter(runs, lambda r: r["d"].isNotNull() & (F.least(r["a"], r["d"]) <= F.least(r["b"], r["c"])))
-    df = _computed(df, "_anchors", F.transform(closed, lambda r: F.hash(r["a"], r["b"], r["c"], r["d"])))
-    whole = F.when(text == "", F.array().cast("array<int>")).otherwise(F.array(F.hash(text)))
-    kept = F.slice(F.sort_array(F.array_distinct("_anchors")), 1, KEPT)
-    return df.withColumn(name, F.when(F.size("_anchors") > 0, kept).otherwise(whole)).drop("_words", "_pairs", "_anchors")
+    closed = F.transform(runs, lambda r, at: F.when(r["d"].isNotNull() & (F.least(r["a"], r["d"]) <= F.least(r["b"], r["c"])),
+                                                    _packed(F.hash(r["a"], r["b"], r["c"], r["d"]), at)))
+    df = _computed(df, "_anchors", F.array_compact(closed))
+    whole = F.when(text == "", F.array().cast("array<long>")).otherwise(F.array(_packed(F.hash(text), F.lit(0))))
+    return _computed(df, name, F.when(F.size("_anchors") > 0, F.col("_anchors")).otherwise(whole)).drop("_words", "_pairs", "_anchors")
+
+
+def short(anchors: Column) -> Column:
+    """The short fingerprint: the sorted smallest anchor hashes, as ``array<int>``."""
+    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda x: F.shiftright(x, 32).cast("int")))), 1, KEPT)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of common anchors, from 0 to 1; two empty fingerprints are alike."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    return F.when(F.size(union) == 0, 1.0).otherwise(common / F.size(union))
+def _chain(blocks: Column) -> Column:
+    """The heaviest choice of ``blocks`` (``at, rank, n``, by ``at``) whose ranks also rise."""
+    none = F.array().cast("array<struct<rank:long,n:long,blocks:array<struct<at:long,n:long>>>>")
+
+    def step(ends: Column, block: Column) -> Column:
+        # Of the chains found so far, only those stay that no other beats in both rank and weight.
+        def added(before: Column) -> Column:
+            last = F.get(before, F.size(before) - 1)
+            weight = F.coalesce(last["n"], F.lit(0).cast("long")) + block["n"]
+            blocks = F.concat(F.coalesce(last["blocks"], F.array().cast("array<struct<at:long,n:long>>")),
+                              F.array(F.struct(block["at"].alias("at"), block["n"].alias("n"))))
+            return F.concat(before, F.array(F.struct(block["rank"].alias("rank"), weight.alias("n"), blocks.alias("blocks"))),
+                            F.filter(ends, lambda e: (e["rank"] > block["rank"]) & (e["n"] > weight)))
+        return F.get(F.transform(F.array(F.filter(ends, lambda e: e["rank"] < block["rank"])), added), F.lit(0))
+
+    return F.aggregate(blocks, none, step, lambda ends: F.get(ends, F.size(ends) - 1)["blocks"])
+
+
+def with_matches(df: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """Add ``name``: the most anchors that columns ``a`` and ``b`` share in the same order.
+
+    Each is a struct of the word positions ``a`` and ``b``. Where an anchor repeats, its first occurrences
+    belong together, then its second ones, and so on.
+    """
+    def same(x: Column, y: Column) -> Column:
+        return F.coalesce(F.shiftright(x.bitwiseXOR(y), 32) == 0, F.lit(False))
+
+    second = F.transform(F.coalesce(b, F.array().cast("array<long>")), lambda x: x.bitwiseOR(F.lit(PLACE + 1)))
+    df = _computed(df, "_both", F.sort_array(F.concat(F.col(a), second)))
+    both = F.col("_both")
+    df = _computed(df, "_again", F.filter(both, lambda x, i: same(x, F.get(both, i + 1)) | same(x, F.get(both, i - 1)))).drop("_both")
+    again = F.col("_again")
+    df = _computed(df, "_starts", F.array_compact(F.transform(again, lambda x, i: F.when(~same(x, F.get(again, i - 1)), i))))
+
+    def occurrences(start: Column, k: Column) -> Column:
+        run = F.slice(again, start + 1, F.coalesce(F.get("_starts", k + 1), F.size(again)) - start)
+        of_a = F.filter(run, lambda x: x.bitwiseAND(F.lit(PLACE + 1)) == 0)
+        of_b = F.filter(run, lambda x: x.bitwiseAND(F.lit(PLACE + 1)) != 0)
+        return F.zip_with(of_a, of_b, lambda x, y: _packed(_place(x), _place(y)))
+
+    df = _computed(df, "_pairs", F.sort_array(F.array_compact(F.flatten(F.transform("_starts", occurrences))))).drop("_again", "_starts")
+    # Pairs that follow each other on both sides, other pairs left out, are one block: a best chain has all of it or none.
+    by_b = F.sort_array(F.transform("_pairs", lambda p, i: _packed(_place(p), i)))
+    df = _computed(df, "_ranks", F.sort_array(F.transform(by_b, lambda p, rank: _packed(_place(p), rank))))
+    ranks = F.col("_ranks")
+    heads = F.transform(ranks, lambda x, i: F.when((i == 0) | (x != F.get(ranks, i - 1) + F.lit((1 << 32) + 1)), x))
+    df = _computed(df, "_heads", F.array_compact(heads))
+    blocks = F.transform("_heads", lambda x, k: F.struct(
+        F.shiftright(x, 32).alias("at"), _place(x).alias("rank"),
+        (F.coalesce(F.shiftright(F.get("_heads", k + 1), 32), F.size(ranks).cast("long")) - F.shiftright(x, 32)).alias("n")))
+    df = _computed(df, "_chain", _chain(blocks)).drop("_ranks", "_heads")
+    chosen = F.flatten(F.transform(F.coalesce("_chain", F.array().cast("array<struct<at:long,n:long>>")),
+                                   lambda c: F.slice("_pairs", (c["at"] + 1).cast("int"), c["n"].cast("int"))))
+    places = F.transform(chosen, lambda p: F.struct(F.shiftright(p, 32).cast("int").alias("a"), _place(p).cast("int").alias("b")))
+    return _computed(df, name, places).drop("_pairs", "_chain")
+
+
+def likeness(a: Column, b: Column, matches: Column) -> Column:
+    """The share of anchors that two texts have in common and in order, from 0 to 1; two empty texts are alike."""
+    union = F.size(a) + F.size(b) - F.size(matches)
+    return F.when(union == 0, 1.0).otherwise(F.size(matches) / union)
 
 
 def printed(fingerprint: Column) -> Column:
@@ -79,26 +151,29 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
 
 
 def fingerprint_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, text, fingerprint`` for each row; null text counts as empty, other columns are ignored."""
+    """``doc_id, text, anchors`` for each row; null text counts as empty, other columns are ignored."""
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return with_fingerprint(plain, "text", "fingerprint")
+    return with_anchors(plain, "text", "anchors")
 
 
 def edit_resistance(docs: DataFrame) -> DataFrame:
-    """How much of a fingerprint survives when the second half of its text is replaced by another document's start.
+    """How much of a text is still matched when its second half is replaced by another document's start.
 
     ``docs`` comes from :func:`fingerprint_documents`. Returns the text's length, the edited text's
-    digest, both fingerprints, and the likeness to the edited text and to the document that follows.
+    digest, both short fingerprints, and the likeness to the edited text and to the document that follows.
     """
-    pairs = with_next(docs, "doc_id", ["text", "fingerprint"]).withColumn("n_chars", F.char_length("text"))
+    pairs = with_next(docs, "doc_id", ["text", "anchors"]).withColumn("n_chars", F.char_length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    compared = with_fingerprint(_computed(pairs, "edited", edited).drop("text", "next_text"), "edited", "edited_fingerprint")
+    compared = with_anchors(_computed(pairs, "edited", edited).drop("text", "next_text"), "edited", "edited_anchors")
+    compared = _computed(compared, "edited_sha256", F.sha2("edited", 256)).drop("edited")
+    for other in ("edited", "next"):
+        compared = with_matches(compared, "anchors", f"{other}_anchors", "_matches")
+        compared = _computed(compared, f"near_{other}", likeness(F.col("anchors"), F.col(f"{other}_anchors"), F.col("_matches"))).drop("_matches")
     return compared.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        printed(F.col("fingerprint")).alias("fingerprint"), printed(F.col("edited_fingerprint")).alias("edited_fingerprint"),
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
+        printed(short(F.col("anchors"))).alias("fingerprint"), printed(short(F.col("edited_anchors"))).alias("edited_fingerprint"),
+        "near_edited", "near_next")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from record_bridge.llm.fingerprints import edit_resistance, fingerprint_documents
+from record_bridge.llm.fingerprints import edit_resistance, fingerprint_documents, with_matches
 
 
 def test_edits_and_neighbours(spark):
@@ -33,3 +33,15 @@ def test_few_rows(spark):
     row = edit_resistance(fingerprint_documents(one)).first()
     assert row.near_next == 1 and row.edited_sha256 == hashlib.sha256(b"only thonly th").hexdigest()
     assert edit_resistance(fingerprint_documents(one.limit(0))).count() == 0
+
+
+def test_shared_passages_are_located_in_order(spark):
+    random.seed(3)
+    a, b, first, second = ([f"{name}{random.random()}" for _ in range(n)] for name, n in (("a", 20_000), ("b", 20_000), ("p", 40), ("q", 60)))
+    texts = [a[:9000] + first + a[9000:] + second, b[:50] + first + b[50:15_000] + second + b[15_000:], second + b[:500] + first]
+    docs = fingerprint_documents(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"))
+    x, y = (docs.selectExpr(f"doc_id {i}", f"anchors {i}_anchors") for i in "xy")
+    got = {(r.x, r.y): r.m for r in with_matches(x.join(y, x.x < y.y), "x_anchors", "y_anchors", "m").collect()}
+    assert {m.b - m.a for m in got[0, 1]} == {50 - 9000, 15_040 - 20_040}
+    assert [m.a for m in got[0, 1]] == sorted(m.a for m in got[0, 1]) and len(got[0, 1]) > 25
+    assert {m.b - m.a for m in got[0, 2]} == {-20_040}  # the passages are swapped, so only the longer one is in order
