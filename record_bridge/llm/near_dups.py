@@ -16,12 +16,12 @@ from record_bridge.llm.words import mix, shingle_sets
 from record_bridge.sources.tables import read_table
 
 #: MinHash coordinates of a document, and how many of them two linked documents must share. At a
-#: similarity of 0.8 a pair shares 51 on average and fewer than 38 once in 100,000 pairs.
+#: similarity of 0.8 a pair shares 51 on average and fewer than 36 in 4 of a million pairs.
 COORDINATES = 64
-MATCHES = 38
+MATCHES = 36
 #: Postings carry two bits of each coordinate. At a similarity of 0.8 both agree in 54 coordinates on
-#: average and in fewer than 41 once in 100,000 pairs; unrelated texts stay far below.
-SAME_BITS = 41
+#: average and in fewer than 40 in 2 to 3 of a million pairs; unrelated texts stay far below.
+SAME_BITS = 40
 #: Times that the groups found so far are joined by their most typical members before all is compared.
 HUB_ROUNDS = 2
 #: Cells of the table that estimates how common a coordinate's value is.

@@ -1,9 +1,10 @@
 import random
 import re
+from math import comb
 
 import pyarrow as pa
 
-from record_bridge.llm.near_dups import near_duplicates
+from record_bridge.llm.near_dups import COORDINATES, MATCHES, SAME_BITS, near_duplicates
 from record_bridge.llm.words import shingle_sets
 
 
@@ -64,3 +65,10 @@ def test_word_rules():
     assert found[0] == found[1] and len(found[0]) == 2
     assert [len(s) for s in found] == [2, 2, 0, 0, 1, 1]
     assert found[5][0] in found[0]
+
+
+def test_links_at_the_threshold_are_rarely_lost():
+    def fewer(least, share):
+        return sum(comb(COORDINATES, k) * share**k * (1 - share)**(COORDINATES - k) for k in range(least))
+
+    assert fewer(MATCHES, 0.8) + fewer(SAME_BITS, 0.8 + 0.2 / 4) < 1 / 100_000
