@@ -5,7 +5,8 @@
     python -m record_bridge backfill --log DIR --insurers CSV --branches CSV \\
         --dead-letters DIR --url URL [--keys GLOB --start S --end E]
     python -m record_bridge stream --log DIR --insurers CSV --branches CSV \\
-        --dead-letters DIR --checkpoints DIR --url URL [--keys GLOB --start S --closed]
+        --dead-letters DIR --checkpoints DIR --url URL [--keys GLOB --start S --closed --once]
+    python -m record_bridge stream --client MODULE:FUNCTION [--client-option NAME=VALUE] ...
 
 Under spark-submit the cluster's session settings apply; run alone, a local
 session is started.
@@ -14,18 +15,29 @@ session is started.
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from record_bridge.model import LEGACY_RECORD
 from record_bridge.operators import branch_decoder, init_envelope, insurance_resolver
 from record_bridge.plans.batch import Delivery, batch_translation_job, log_translation_job
+from record_bridge.session import pickle_by_value
 from record_bridge.sinks.http import DeliveryPolicy
 from record_bridge.sources.csv import load_branches_csv, load_insurers_csv
 from record_bridge.streaming.jobs import start_stream_translation
-from record_bridge.streaming.log_stream import read_scored_log
+from record_bridge.streaming.log_stream import read_scored_log, read_sorted_sets
+
+
+def _client_factory(spec: str) -> Callable:
+    """The function that ``module:function`` names; it travels to the Python workers with its module."""
+    module, _, function = spec.partition(":")
+    found = importlib.import_module(module)
+    pickle_by_value(found)
+    return getattr(found, function)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--checkpoints", required=True, help="folder for the two outputs' checkpoints")
             s.add_argument("--client", default=None, metavar="MODULE:FUNCTION",
                            help="read live sorted sets through the client that this function returns, instead of --log")
+            s.add_argument("--client-option", action="append", default=[], metavar="NAME=VALUE",
+                           help="an option for that function, such as a host name; can be repeated")
+            s.add_argument("--members-per-batch", type=int, default=None,
+                           help="cut a backlog of the --log into batches of about this many members")
+            s.add_argument("--once", action="store_true", help="end when everything that is there has been processed")
             s.add_argument("--closed", action="store_true",
                            help="read the previous end's score again in each range: finds late ties, repeats the others")
     return p
@@ -88,20 +105,28 @@ def main(argv: list[str] | None = None) -> int:
             delivery=delivery, join_strategy=args.join, stage=args.stage, **scope,
         )
     else:
-        records = read_scored_log(
-            spark, args.log, schema=LEGACY_RECORD, key_pattern=args.keys or "*", start_score=args.start or 0.0,
-            ranges="closed" if args.closed else "half_open",
-            **({"backend": "redis", "clientFactory": args.client} if args.client else {}),
-        )
+        scope = {"schema": LEGACY_RECORD, "key_pattern": args.keys or "*", "start_score": args.start or 0.0,
+                 "ranges": "closed" if args.closed else "half_open"}
+        if args.client:
+            options = dict(option.split("=", 1) for option in args.client_option)
+            records = read_sorted_sets(spark, _client_factory(args.client), **scope, **options)
+        else:
+            records = read_scored_log(spark, args.log, f"{args.checkpoints}/positions", members_per_batch=args.members_per_batch, **scope)
         group = start_stream_translation(
-            init_envelope(records),
+            records.map(init_envelope),
             [insurance_resolver(insurers, strategy=args.join), branch_decoder(branches, strategy=args.join)],
             dead_letter_path=args.dead_letters,
             dead_letter_checkpoint=f"{args.checkpoints}/dead-letters",
             documents_checkpoint=f"{args.checkpoints}/documents",
             delivery=delivery,
         )
-        group.await_termination()
+        if args.once:
+            try:
+                group.process_available()
+            finally:
+                group.stop()
+        else:
+            group.await_termination()
         out = {"stopped": True}
     print(json.dumps(out))
     return 0

@@ -1,6 +1,6 @@
 """Column functions shared by the operators."""
 
-from record_bridge.functions.json import decode_messages, is_blank, json_body, json_line, parse_records
+from record_bridge.functions.json import decode_messages, is_blank, json_body, json_line, with_records
 from record_bridge.functions.text import (
     ASCII_WHITE_SPACE,
     ascii_upper,
@@ -22,6 +22,6 @@ __all__ = [
     "json_line",
     "key_matches",
     "parse_int32",
-    "parse_records",
+    "with_records",
     "trim_ascii",
 ]

@@ -27,29 +27,35 @@ def is_blank(c: Column | str) -> Column:
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_records(c: Column | str, schema: T.StructType) -> Column:
-    """Parse a message into an array of records of ``schema``.
+def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later expressions read; a plain projection could be merged into them and repeated."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def with_records(df: DataFrame, message: str, schema: T.StructType, name: str) -> DataFrame:
+    """Add ``name``: the records of ``schema`` that column ``message`` carries, as an array.
 
     An object gives one record and a top-level array one record per element;
     text that is not valid JSON gives null. Field names match exactly, other
     fields are ignored, and a field that does not convert to its type is null
     while the rest of the record is kept.
 
-    The reader stops at the end of the first value, so the message is read as
-    the only element of an array with its own hash behind it. Text after the
+    Each message is parsed once, a single object as an array of one. The
+    reader stops at the end of the first value, so the message is read as the
+    only element of an array with its own hash behind it. Text after the
     message breaks the array, adds an element to it or hides the hash.
     """
-    mark = F.xxhash64(_col(c))
-    text = F.concat(F.lit('{"r":['), _col(c), F.lit('],"mark":'), mark, F.lit("}"))
-
-    def only_element(element: str) -> Column:
-        read = F.from_json(text, f"r array<{element}>, mark bigint", _STRICT)
-        return F.when((read["mark"] == mark) & (F.size(read["r"]) == 1), read["r"][0])
-
-    record = only_element(schema.simpleString())
-    records = only_element(f"array<{schema.simpleString()}>")
-    is_array = F.btrim(_col(c), F.lit(JSON_WHITE_SPACE)).startswith("[")
-    return F.when(is_array, records).when(record.isNotNull(), F.array(record))
+    text, read = F.col(message), F.col("__read")
+    mark = F.xxhash64(text)
+    is_array = F.btrim(text, F.lit(JSON_WHITE_SPACE)).startswith("[")
+    opened, closed = F.when(is_array, '{"r":[').otherwise('{"r":[['), F.when(is_array, '],"mark":').otherwise(']],"mark":')
+    wrapped = F.concat(opened, text, closed, mark, F.lit("}"))
+    parsed = F.from_json(wrapped, f"r array<array<{schema.simpleString()}>>, mark bigint", _STRICT)
+    df = _computed(df, "__read", parsed)
+    records = read["r"][0]
+    whole = (read["mark"] == mark) & (F.size(read["r"]) == 1)
+    alone = is_array | ((F.size(records) == 1) & records[0].isNotNull())
+    return df.withColumn(name, F.when(whole & alone, records)).drop("__read")
 
 
 def decode_messages(
@@ -64,11 +70,9 @@ def decode_messages(
     row whose fields are all null. ``keep`` names columns copied onto every
     record of a message (for example its key and score).
     """
-    null_record = F.lit(None).cast(schema)
-    records = F.coalesce(parse_records(message, schema), F.array(null_record))
-    exploded = df.where(~is_blank(message)).select(
-        *[F.col(k) for k in keep], F.explode(records).alias("__record")
-    )
+    read = with_records(df.where(~is_blank(message)), message, schema, "__records")
+    records = F.coalesce("__records", F.array(F.lit(None).cast(schema)))
+    exploded = read.select(*[F.col(k) for k in keep], F.explode(records).alias("__record"))
     return exploded.select(*[F.col(k) for k in keep], *[F.col(f"__record.{f.name}").alias(f.name) for f in schema])
 
 

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 
-_TYPES = {"string": T.StringType(), "int": T.IntegerType()}
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType(),
+          "timestamp": T.TimestampType()}
 
 
-def _struct(ddl: str) -> T.StructType:
-    """A struct of nullable fields from ``"name type, ..."`` with string and int types."""
+def record_type(ddl: str) -> T.StructType:
+    """A struct of nullable fields from ``"name type, ..."``; unlike Spark's own reader it needs no session."""
     fields = []
     for part in ddl.split(","):
         name, dtype = part.strip().split(" ")
@@ -26,9 +27,9 @@ def _struct(ddl: str) -> T.StructType:
     return T.StructType(fields)
 
 
-LEGACY_RECORD = _struct("branchCode string, insuranceId int")
-BRANCH = _struct("code string, legalName string, town string, country string")
-INSURANCE = _struct("id int, companyName string")
+LEGACY_RECORD = record_type("branchCode string, insuranceId int")
+BRANCH = record_type("code string, legalName string, town string, country string")
+INSURANCE = record_type("id int, companyName string")
 
 # Error texts appended by the two shipped lookups; they are part of the output.
 INSURANCE_ERROR = "Translator responsible for adding insurance information"

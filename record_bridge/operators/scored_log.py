@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from record_bridge.functions.json import decode_messages, is_blank, parse_records
+from record_bridge.functions.json import decode_messages, is_blank, with_records
 from record_bridge.functions.text import key_matches
 from record_bridge.functions.time import epoch_micros, utc_instant
 from record_bridge.model import LEGACY_RECORD
@@ -142,7 +142,7 @@ def message_problems(log: DataFrame, schema: T.StructType = LEGACY_RECORD) -> Da
     ``empty``: no record at all (blank text or ``[]``); ``malformed``: not
     valid JSON; ``no_fields``: some record it gives has every field null.
     """
-    parsed = parse_records("member", schema)
+    log, parsed = with_records(log, "member", schema, "__records"), F.col("__records")
     no_field = F.exists(parsed, lambda r: ~_any_field(r, schema))
     problem = (
         F.when(is_blank("member"), "empty")

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,20 +45,63 @@ from record_bridge.operators.joins import (
 _names = itertools.count()
 
 
+class Lookup:
+    """The join behind a lookup translator.
+
+    How to join is chosen once, from the dimension's size. Hot keys belong to the translated records:
+    a chain finds them anew for every table, and so for every micro-batch of a stream.
+    """
+
+    def __init__(self, side: DataFrame, key_column: str, record_key: Callable[[], Column], slot: str, from_slot: str | None,
+                 strategy: str, limit: BroadcastLimit, salt: SaltPolicy):
+        self.side, self.key_column, self.record_key = side, key_column, record_key
+        self.slot, self.from_slot = slot, from_slot
+        self.strategy, self.limit, self.salt = strategy, limit, salt
+        self._copied = False
+
+    def keep_rows(self) -> None:
+        """Go on with a copy of the dimension as it is now: a running stream must not see later changes."""
+        if not self._copied:
+            self.side, self._copied = as_of_now(self.side), True
+
+    @cached_property
+    def method(self) -> str:
+        if self.strategy not in ("auto", "broadcast"):
+            return self.strategy
+        if bounded_size(self.side, self.limit) is not None:
+            return "broadcast"
+        if self.strategy == "broadcast":
+            raise ValueError(f"dimension exceeds the broadcast limit {self.limit}")
+        return "salted"
+
+    def join(self, env: DataFrame, hot: list | None) -> DataFrame:
+        """``env`` with the lookup's columns; without ``hot``, the keys to salt are found in ``env`` itself."""
+        if env.isStreaming:
+            self.keep_rows()
+        if self.method == "broadcast":
+            return env.join(F.broadcast(self.side), self.record_key() == F.col(self.key_column), "left")
+        if self.method != "salted" or env.isStreaming:  # a streaming table can't be sampled
+            hot = []
+        elif hot is None:
+            hot = hot_keys(env, self.record_key(), self.salt)
+        # Null keys never match; spreading them keeps them off a single reducer.
+        return salted_left_join(env, self.side, self.record_key(), self.key_column, hot, self.salt)
+
+
 @dataclass(frozen=True)
 class Translator:
     """A described business rule applied to a whole envelope table."""
 
     description: str
-    translate: Callable[[DataFrame], DataFrame]
+    translate: Callable[..., DataFrame]
     model: EnvelopeModel = ADMINISTRATIVE
-    prepare: Callable[[DataFrame], None] | None = None
-    # For a shuffle lookup whose hot keys are still to be found: its record key, salt policy
-    # and a function taking the keys, so a chain finds the keys of all its lookups in one pass.
-    salting: Callable[[], tuple[Column, SaltPolicy, Callable[[list], None]] | None] | None = None
+    # For lookups: their join. Its ``translate`` also takes the hot keys that a chain found.
+    lookup: Lookup | None = None
+    # Makes the same rule for only those envelopes that meet a condition.
+    restrict: Callable[[Column], "Translator"] | None = None
 
-    def __call__(self, env: DataFrame) -> DataFrame:
-        out = self.translate(env)
+    def __call__(self, env: DataFrame, hot: list | None = None) -> DataFrame:
+        out = self.translate(env, hot) if self.lookup else self.translate(env)
         expected = self.model.envelope_schema
         for field in expected:
             if field.name not in out.columns:
@@ -70,6 +114,12 @@ class Translator:
                 )
         return out
 
+    def only_where(self, condition: Column) -> "Translator":
+        """This rule for envelopes where ``condition`` holds; the others pass unchanged, in the same read of the table."""
+        if self.restrict is None:
+            raise TypeError(f"translator {self.description!r} takes no condition; build it as a lookup or a rule")
+        return self.restrict(F.coalesce(condition, F.lit(False)))
+
 
 def lookup_translator(
     description: str,
@@ -78,6 +128,8 @@ def lookup_translator(
     record_field: str,
     dimension_key: str,
     slot: str,
+    from_slot: str | None = None,
+    where: Column | None = None,
     model: EnvelopeModel = ADMINISTRATIVE,
     strategy: str = "auto",
     limit: BroadcastLimit = DEFAULT_LIMIT,
@@ -85,6 +137,11 @@ def lookup_translator(
 ) -> Translator:
     """Left equi-join lookup of ``record_field`` against ``dimension_key`` into ``slot``.
 
+    The key is a field of the input record or, with ``from_slot``, of an
+    entity that an earlier lookup found; while that slot is empty the lookup
+    misses. With ``where``, only envelopes meeting the condition are looked
+    up, and the others get neither a hit nor an error.
+
     Equality is plain SQL equality: a null on either side never matches. A
     record matching k dimension rows gives k envelopes (duplicate keys fan
     out). The slot struct is built before the join, so a hit on a dimension
@@ -97,70 +154,27 @@ def lookup_translator(
     """
     if strategy not in ("auto", "broadcast", "shuffle", "salted"):
         raise ValueError(f"unknown join strategy {strategy!r}")
-    slot_schema = model.slot(slot).schema
-    record_type = model.input_schema[record_field].dataType
+    source, source_schema = (from_slot, model.slot(from_slot).schema) if from_slot else (model.input_column, model.input_schema)
+    record_type, key_type = source_schema[record_field].dataType, dimension.schema[dimension_key].dataType
+    if key_type.simpleString() != record_type.simpleString():
+        raise TypeError(
+            f"lookup key {dimension_key!r} is {key_type.simpleString()} but {record_field!r} is "
+            f"{record_type.simpleString()}; conform the dimension first"
+        )
     n = next(_names)
     key_col, hit_col = f"__lookup_key_{n}", f"__lookup_hit_{n}"
-    plan: dict = {}
-
-    def side_of() -> DataFrame:
-        key_type = dimension.schema[dimension_key].dataType
-        if key_type.simpleString() != record_type.simpleString():
-            raise TypeError(
-                f"lookup key {dimension_key!r} is {key_type.simpleString()} but {record_field!r} is "
-                f"{record_type.simpleString()}; conform the dimension first"
-            )
-        hit = F.struct(*[_quoted(f.name).cast(f.dataType).alias(f.name) for f in slot_schema])
-        return dimension.select(_quoted(dimension_key).alias(key_col), hit.alias(hit_col)).where(
-            F.col(key_col).isNotNull()
-        )
+    hit = F.struct(*[_quoted(f.name).cast(f.dataType).alias(f.name) for f in model.slot(slot).schema])
+    side = dimension.select(_quoted(dimension_key).alias(key_col), hit.alias(hit_col)).where(F.col(key_col).isNotNull())
 
     def record_key() -> Column:
-        return F.col(f"{model.input_column}.{record_field}")
-
-    def prepare(records: DataFrame, find_hot: bool = True) -> None:
-        """Choose the join from the dimension's size and, for salting, the records' hot keys.
-
-        The input record is never changed by a translator, so the hot keys of
-        the chain's first envelopes hold for every later step. With
-        ``find_hot=False`` they are left for the chain to find (``salting``).
-        """
-        side = as_of_now(side_of()) if records.isStreaming else side_of()
-        mode = strategy
-        if strategy in ("auto", "broadcast"):
-            if bounded_size(side, limit) is not None:
-                mode = "broadcast"
-            elif strategy == "broadcast":
-                raise ValueError(f"dimension exceeds the broadcast limit {limit}")
-            else:
-                mode = "salted"
-        if records.isStreaming and mode != "broadcast":
-            mode = "shuffle"  # a stream can't be sampled for hot keys
-        hot = None  # a salted join whose hot keys the chain finds
-        if mode != "salted":
-            hot = []
-        elif find_hot:
-            hot = hot_keys(records, record_key(), salt)
-        plan.update(side=side, mode=mode, hot=hot)
-
-    def salting():
-        if plan and plan["hot"] is None:
-            return record_key(), salt, lambda keys: plan.update(hot=list(keys))
-        return None
-
-    def translate(env: DataFrame) -> DataFrame:
-        if not plan:
-            prepare(env)
-        if plan["hot"] is None:
-            plan["hot"] = hot_keys(env, record_key(), salt)
-        side, mode, rk = plan["side"], plan["mode"], record_key()
-        if mode == "broadcast":
-            joined = env.join(F.broadcast(side), rk == F.col(key_col), "left")
-        else:
-            # Null keys never match; spreading them keeps them off a single reducer. In
-            # "shuffle" mode no hot key is salted, so no dimension row is copied.
-            joined = salted_left_join(env, side, rk, key_col, plan["hot"], salt)
-        missed = F.col(hit_col).isNull()
+        key = _quoted(source)[record_field]
+        return key if where is None else F.when(where, key)
+
+    lookup = Lookup(side, key_col, record_key, slot, from_slot, strategy, limit, salt)
+
+    def translate(env: DataFrame, hot: list | None = None) -> DataFrame:
+        joined = lookup.join(env, hot)
+        missed = F.col(hit_col).isNull() if where is None else F.col(hit_col).isNull() & where
         errors = F.col(model.errors_column)
         cols = []
         for c in env.columns:
@@ -172,12 +186,22 @@ def lookup_translator(
                 cols.append(_quoted(c))
         return joined.select(*cols)
 
-    return Translator(description, translate, model, prepare, salting)
+    def restrict(condition: Column) -> Translator:
+        return lookup_translator(
+            description, dimension, record_field=record_field, dimension_key=dimension_key, slot=slot, from_slot=from_slot,
+            where=condition if where is None else where & condition, model=model, strategy=strategy, limit=limit, salt=salt,
+        )
+
+    return Translator(description, translate, model, lookup, restrict)
 
 
 def rule_translator(description: str, failed: Callable[[], Column], model: EnvelopeModel = ADMINISTRATIVE) -> Translator:
     """A validation rule: rows where ``failed()`` holds get ``description`` appended; nothing else changes."""
-    return Translator(description, lambda env: append_error(env, failed(), description, model), model)
+
+    def restrict(condition: Column) -> Translator:
+        return rule_translator(description, lambda: failed() & condition, model)
+
+    return Translator(description, lambda env: append_error(env, failed(), description, model), model, restrict=restrict)
 
 
 def insurance_resolver(insurers: DataFrame, **join_options) -> Translator:
@@ -204,28 +228,54 @@ def branch_code_present_rule() -> Translator:
     return rule_translator(BRANCH_CODE_RULE, lambda: code.isNull() | (trim_ascii(code) == ""))
 
 
+def _fillers(translators: Sequence[Translator], slot: str) -> list[Translator]:
+    """The translators that a key in ``slot`` depends on, in order: other lookups can't change it."""
+    needed, found = {slot}, []
+    for t in reversed(translators):
+        if t.lookup is None or t.lookup.slot in needed:
+            found.append(t)
+            if t.lookup is not None and t.lookup.from_slot:
+                needed.add(t.lookup.from_slot)
+    return found[::-1]
+
+
+def _chain_hot_keys(env: DataFrame, translators: Sequence[Translator]) -> dict[int, list]:
+    """The hot keys of each salted lookup of a chain, by the translator's identity.
+
+    No translator changes the input record, so keys taken from it are counted
+    in one pass over a sample of the first envelopes. A key taken from a slot
+    exists only once that slot is filled: a sample goes through the lookups
+    that fill it, and the keys are counted behind them.
+    """
+    salted = [t for t in translators if t.lookup is not None and t.lookup.method == "salted"]
+    found: dict[int, list] = {}
+    by_policy: dict[SaltPolicy, list[Translator]] = {}
+    for t in salted:
+        if t.lookup.from_slot is None:
+            by_policy.setdefault(t.lookup.salt, []).append(t)
+    for policy, group in by_policy.items():
+        for t, keys in zip(group, hot_keys_of(env, [t.lookup.record_key() for t in group], policy)):
+            found[id(t)] = keys
+    for t in salted:
+        if t.lookup.from_slot is not None:
+            policy = t.lookup.salt
+            sample = draw_salt(env.sample(fraction=policy.sample_fraction, seed=policy.seed))
+            for earlier in _fillers(translators[: translators.index(t)], t.lookup.from_slot):
+                sample = earlier(sample, found.get(id(earlier)))
+            found[id(t)] = hot_keys(sample, t.lookup.record_key(), replace(policy, sample_fraction=1.0))
+    return found
+
+
 def translator_chain(translators: Sequence[Translator]) -> Callable[[DataFrame], DataFrame]:
     """Compose translators left to right into one lazy plan; an empty chain is an error."""
     if not translators:
         raise ValueError("a translator chain needs at least one translator")
 
     def run(env: DataFrame) -> DataFrame:
-        for t in translators:
-            if t.salting is not None:
-                t.prepare(env, find_hot=False)
-            elif t.prepare is not None:
-                t.prepare(env)
-        pending: dict[SaltPolicy, list] = {}
-        for t in translators:
-            wanted = t.salting() if t.salting is not None else None
-            if wanted is not None:
-                pending.setdefault(wanted[1], []).append(wanted)
-        for policy, items in pending.items():
-            for (_, _, give), keys in zip(items, hot_keys_of(env, [key for key, _, _ in items], policy)):
-                give(keys)
+        hot = {} if env.isStreaming else _chain_hot_keys(env, translators)
         env = draw_salt(env)
         for t in translators:
-            env = t(env)
+            env = t(env, hot.get(id(t)))
         return env.drop(DRAWN)
 
     return run

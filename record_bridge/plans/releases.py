@@ -79,16 +79,6 @@ FROM (SELECT *, 0 AS v FROM ({_documents_sql('insurers', 'branches')}) UNION ALL
 GROUP BY ALL HAVING sum(1 - v) <> sum(v)"""
 
 
-def retrying(translator: Translator, failed: str = "failed") -> Translator:
-    """``translator`` for those envelopes only whose column ``failed`` names it; the others pass unchanged."""
-
-    def translate(env: DataFrame) -> DataFrame:
-        again = F.array_contains(failed, translator.description)
-        return translator.translate(env.where(again)).unionByName(env.where(~again))
-
-    return Translator(translator.description, translate, translator.model, translator.prepare, translator.salting)
-
-
 def replay_dead_letters(
     spark: SparkSession, paths: Sequence[str], translators: Sequence[Translator], *, dead_letter_path: str, delivery: Delivery,
     model: EnvelopeModel = ADMINISTRATIVE,
@@ -99,5 +89,6 @@ def replay_dead_letters(
     cleared, and a lookup that misses again appends its own.
     """
     stored = read_dead_letters(spark, list(paths), model).withColumn("failed", error_texts(model))
+    again = [t.only_where(F.array_contains("failed", t.description)) for t in translators]
     cleared = stored.withColumn(model.errors_column, F.array().cast(model.errors_type))
-    return translate_and_deliver(cleared, [retrying(t) for t in translators], dead_letter_path=dead_letter_path, delivery=delivery, model=model)
+    return translate_and_deliver(cleared, again, dead_letter_path=dead_letter_path, delivery=delivery, model=model)

@@ -12,8 +12,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, checkpoints and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``, which also becomes the
-    context's checkpoint folder if that was not set. Only when the session
-    names none (a local run or a test) does this set a fresh private folder.
+    context's checkpoint folder if that was not set. Only a local session that
+    names none gets a fresh private folder; on a cluster its executors could
+    not see it, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,6 +25,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="record-bridge-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -33,6 +36,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder on the file system that ``path`` names, if it isn't there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def local_path(path: str) -> str:
     """A filesystem path for a ``file:`` URI or a plain path."""
     if path.startswith("file://"):

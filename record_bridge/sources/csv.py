@@ -10,13 +10,19 @@ scans only.
 from __future__ import annotations
 
 import csv
+import io
+import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from record_bridge.model import BRANCH, INSURANCE, LEGACY_RECORD
-from record_bridge.operators.envelope import conform_schema
+from record_bridge.operators.envelope import _quoted, conform_schema
+from record_bridge.session import pickle_by_value
 
 CSV_OPTIONS = {
     "header": "true",
@@ -29,27 +35,41 @@ CSV_OPTIONS = {
 }
 
 
-def _headers(spark: SparkSession, path: str) -> Iterator[tuple[str, tuple[str, ...]]]:
-    """Each CSV file under ``path`` with the column names of its header line; empty files are left out."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    store = root.getFileSystem(conf)
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
-    for start in store.globStatus(root) or []:
-        depth = start.getPath().toString().count("/")
-        files = store.listFiles(start.getPath(), True)
-        while files.hasNext():
-            file = files.next().getPath()
-            if any(part.startswith(("_", ".")) for part in file.toString().split("/")[depth + start.isFile():]):
-                continue
-            stream = store.open(file)
-            codec = codecs.getCodec(file)
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-            line = reader.readLine()
-            reader.close()
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The header line of each file whose path arrives; empty files are left out."""
+    from pyarrow import fs
+
+    for batch in batches:
+        found = []
+        for path in batch.column(0).to_pylist():
+            at = urlsplit(path)
+            store = fs.LocalFileSystem() if at.scheme in ("", "file") else fs.FileSystem.from_uri(f"{at.scheme}://{at.netloc}/")[0]
+            place = path.split(":", 1)[-1] if at.scheme in ("", "file") else f"{at.netloc}{at.path}" if at.scheme != "hdfs" else at.path
+            with store.open_input_stream(place, compression="detect") as stream, io.TextIOWrapper(stream, "utf-8-sig") as text:
+                line = text.readline().rstrip("\r\n")
             if line:
-                yield file.toString(), tuple(next(csv.reader([line.lstrip("\ufeff")])))
+                found.append({"path": path, "header": next(csv.reader([line]))})
+        yield pa.RecordBatch.from_pylist(found, pa.schema([("path", pa.string()), ("header", pa.list_(pa.string()))]))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path`` by the column names of their header line, which tasks read."""
+    pickle_by_value(sys.modules[__name__])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    headers = files.mapInArrow(_first_lines, "path string, header array<string>")
+    groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    return {tuple(g.header): g.paths for g in sorted(groups, key=lambda g: g.header)}
+
+
+# Number types that inference gives, each of which holds the values of those before it.
+_NUMBERS = ("int", "bigint", "double")
+
+
+def _common_type(types: set[str]) -> str:
+    """The type for a column that files were inferred to hold with ``types``: text unless all are numbers."""
+    if len(types) == 1:
+        return next(iter(types))
+    return max(types, key=_NUMBERS.index) if types <= set(_NUMBERS) else "string"
 
 
 def read_csv(
@@ -62,6 +82,9 @@ def read_csv(
     so files may order them differently; a file that lacks a column of the
     others, or one of the wanted ``columns``, is an error.
 
+    With ``infer``, a column has one type over all files: where one file's
+    values are numbers and another's aren't, it is text.
+
     ``multi_line`` lets quoted values span lines; each file is then read by one
     task. Without it large files are cut up for many tasks.
     """
@@ -72,14 +95,20 @@ def read_csv(
         "recursiveFileLookup": "true",
         **options,
     }
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file, header in _headers(spark, path):
-        by_header.setdefault(header, []).append(file)
-    parts = [spark.read.options(**opts).csv(files if len(by_header) > 1 else path) for files in by_header.values()]
-    if not parts:
-        return spark.read.options(**opts).csv(path)
+    groups = list(_files_by_header(spark, path).values())
+    if len(groups) < 2:
+        whole = spark.read.options(**opts).csv(path)
+        return whole if columns is None else whole.select(*[_quoted(c) for c in columns])
+    parts = [spark.read.options(**{**opts, "inferSchema": "false"}).csv(files) for files in groups]
+    if infer:
+        found: dict[str, set[str]] = {}
+        for files in groups:
+            for name, dtype in spark.read.options(**opts).csv(files).dtypes:
+                found.setdefault(name, set()).add(dtype)
+        types = {name: _common_type(seen) for name, seen in found.items()}
+        parts = [part.select(*[_quoted(c).try_cast(types[c]).alias(c) for c in part.columns]) for part in parts]
     if columns is not None:
-        parts = [part.select(*[f"`{c}`" for c in columns]) for part in parts]
+        parts = [part.select(*[_quoted(c) for c in columns]) for part in parts]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -98,9 +127,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS, quoteAll="false").csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Ad-hoc scan with inferred column types: an all-integer column becomes a number."""
-    return read_csv(spark, path, infer=True)
+    return read_csv(spark, path, infer=True, multi_line=multi_line)
 
 
 def conform_legacy_records(df: DataFrame, keep=()) -> DataFrame:

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("legacy_records", "branches", "insurers", "scored_log", "other_sets", "branches_next", "insurers_next")
+TABLES = ("legacy_records", "branches", "insurers", "scored_log", "other_sets", "branches_next", "insurers_next",
+          "lineitem", "orders", "customer", "part", "supplier")
 
 
 def data_root() -> str:

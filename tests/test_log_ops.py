@@ -18,7 +18,7 @@ from record_bridge.operators.translators import branch_decoder, insurance_resolv
 from record_bridge.plans.batch import Delivery
 from record_bridge.sinks.http import DeliveryPolicy
 from record_bridge.sources.csv import conform_insurers
-from record_bridge.streaming.jobs import start_stream_translation
+from record_bridge.streaming.jobs import run_to_end, start_stream_translation, start_table_sink
 from record_bridge.streaming.log_stream import read_scored_log
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,21 +75,11 @@ def test_half_open_stream_equals_batch_however_cut(spark, cuts):
     log = os.path.join(base, "log")
     os.makedirs(log)
     bounds = [0, *sorted(cuts), 30]
-    from pyspark.sql import functions as F
-
     for part, (a, b) in enumerate(zip(bounds, bounds[1:])):
         write_log(log, f"part-{part}", rows[a:b])
-        q = (
-            read_scored_log(spark, log, schema=LEGACY_RECORD, ranges="half_open")
-            .withColumn("part", F.lit(part))
-            .writeStream.format("parquet")
-            .option("checkpointLocation", base + "/cp")
-            .trigger(availableNow=True)
-            .start(base + "/out")
-        )
-        q.awaitTermination(600)
-        assert q.exception() is None
-    streamed = sorted((r.branchCode, r.insuranceId) for r in spark.read.parquet(base + "/out").collect())
+        records = read_scored_log(spark, log, base + "/positions", schema=LEGACY_RECORD, ranges="half_open")
+        run_to_end(start_table_sink(records, base + "/out", base + "/cp", {"availableNow": True}))
+    streamed = sorted((r.branchCode, r.insuranceId) for r in spark.read.option("recursiveFileLookup", "true").parquet(base + "/out").collect())
     batch = decode_log(spark.createDataFrame([(k, m, float(s)) for k, m, s in rows], "key string, member string, score double"))
     assert streamed == sorted((r.branchCode, r.insuranceId) for r in batch.collect())
 
@@ -116,7 +106,7 @@ def test_a_failing_output_stops_both(spark):
     ins = conform_insurers(spark.createDataFrame([("1", "A")], "id string, companyName string"))
     br = spark.createDataFrame([("1", "b", "t", "c")], "code string, legalName string, town string, country string")
     group = start_stream_translation(
-        init_envelope(read_scored_log(spark, base + "/log", schema=LEGACY_RECORD)),
+        read_scored_log(spark, base + "/log", base + "/positions", schema=LEGACY_RECORD).map(init_envelope),
         [insurance_resolver(ins), branch_decoder(br)],
         dead_letter_path=base + "/dead",
         dead_letter_checkpoint=base + "/cp-dead",

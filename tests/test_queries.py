@@ -98,15 +98,15 @@ def test_salted_shuffle_lookups_match_reference(spark, folder):
 
 
 def test_stream_lookups_over_the_broadcast_limit_match_reference(spark):
-    from record_bridge.model import LEGACY_RECORD
-    from record_bridge.operators import branch_decoder, init_envelope, insurance_resolver, translator_chain
+    from record_bridge.model import ADMINISTRATIVE
+    from record_bridge.operators import branch_decoder, insurance_resolver
     from record_bridge.operators.joins import BroadcastLimit
-    from record_bridge.streaming.log_stream import read_scored_log
+    from record_bridge.streaming.jobs import chained
 
     f = sf_dir("odd")
     nothing = BroadcastLimit(max_rows=0)
-    env = init_envelope(read_scored_log(spark, streams.log_path(f), schema=LEGACY_RECORD))
     chain = [insurance_resolver(translation.insurers(spark, f), limit=nothing),
              branch_decoder(translation.branches(spark, f), limit=nothing)]
-    out = streams._drain(spark, translator_chain(chain)(env), "shuffled-lookups")
+    env = chained(streams._stream_envelopes(spark, f), chain)
+    out = streams._drain(spark, env, "shuffled-lookups", ADMINISTRATIVE.envelope_schema)
     assert_same_rows(out, streams.STREAMED_LOOKUPS_SQL, f)

@@ -1,5 +1,6 @@
 """The scored-log stream source: positions, closed and half-open ranges, restarts and options."""
 
+import json
 import os
 import sys
 import tempfile
@@ -7,9 +8,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from record_bridge.sources.scored_log_source import ParquetBackend, RedisBackend, ScoredLogStreamReader
-from record_bridge.streaming.log_stream import read_scored_log
+from record_bridge.sources.score_ranges import ScoreRanges
+from record_bridge.sources.sorted_sets import SortedSets
+from record_bridge.streaming.jobs import run_to_end, start_table_sink
+from record_bridge.streaming.log_stream import read_scored_log, read_sorted_sets
 
 
 def write_log(folder, name, rows):
@@ -18,21 +22,15 @@ def write_log(folder, name, rows):
 
 
 def run_once(spark, log, checkpoint, out, run=1, **options):
-    from pyspark.sql import functions as F
-
-    q = (
-        read_scored_log(spark, log, **options)
-        .withColumn("run", F.lit(run))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    q.awaitTermination(600)
-    assert q.exception() is None
-    if not os.path.exists(out):
-        return []
-    return sorted(r.score for r in spark.read.parquet(out).collect() if r.run == run)
+    """The scores that one run on the checkpoint reads; each batch's rows carry its number."""
+    members = read_scored_log(spark, log, checkpoint + "-positions", **options)
+    tagged = members.map(lambda batch: batch.withColumn("run", F.lit(run)))
+    run_to_end(start_table_sink(tagged, out, checkpoint, {"availableNow": True}))
+    return sorted(r.score for r in read_output(spark, out).collect() if r.run == run)
+
+
+def read_output(spark, out):
+    return spark.read.schema("key string, member string, score double, run int").option("recursiveFileLookup", "true").parquet(out)
 
 
 def two_runs(spark, ranges):
@@ -72,44 +70,65 @@ def test_members_at_the_start_score_alone_are_read(spark):
     assert run_once(spark, log, base + "/cp", base + "/out", 2, start_score=5) == []
 
 
-def test_a_late_tie_starts_a_batch_in_closed_ranges(tmp_path):
-    write_log(tmp_path, "a", [("k", "a", 1), ("k", "b", 5)])
-    reader = ScoredLogStreamReader({"path": str(tmp_path)})
-    first = reader.latestOffset()
-    assert reader.latestOffset() == first
-    write_log(tmp_path, "b", [("k", "tie", 5)])
-    second = reader.latestOffset()
-    assert second != first
-    read = [m for part in reader.partitions(first, second) for batch in reader.read(part) for m in batch.column("member").to_pylist()]
-    assert sorted(read) == ["b", "tie"]
+def test_a_late_tie_starts_a_batch_in_closed_ranges(spark, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    write_log(log, "a", [("k", "a", 1), ("k", "b", 5)])
+    assert run_once(spark, str(log), f"{tmp_path}/cp", f"{tmp_path}/out") == [1.0, 5.0]
+    assert run_once(spark, str(log), f"{tmp_path}/cp", f"{tmp_path}/out", 2) == []
+    write_log(log, "b", [("k", "tie", 5)])
+    assert run_once(spark, str(log), f"{tmp_path}/cp", f"{tmp_path}/out", 3) == [5.0, 5.0]
 
 
-def test_files_of_an_unfinished_write_are_ignored(tmp_path):
-    write_log(tmp_path, "a", [("k", "a", 1)])
-    (tmp_path / "_temporary" / "0").mkdir(parents=True)
-    write_log(tmp_path / "_temporary" / "0", "b", [("k", "b", 99)])
-    assert ParquetBackend({"path": str(tmp_path)}).max_score(0.0) == 1.0
+def test_a_backlog_is_read_in_several_batches_each_member_once(spark, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    rows = [("k", str(k), k // 3) for k in range(3000)]  # scores in groups of three
+    write_log(log, "a", rows)
+    got = run_once(spark, str(log), f"{tmp_path}/cp", f"{tmp_path}/out", ranges="half_open", members_per_batch=700)
+    assert got == [float(s) for _, _, s in rows]
+    file = F.regexp_extract(F.col("_metadata.file_path"), "batch=([0-9]+)", 1).cast("int")
+    batches = read_output(spark, f"{tmp_path}/out").groupBy(file.alias("batch")).agg(
+        F.count("*").alias("members"), F.min("score").alias("low"), F.max("score").alias("high")).orderBy("batch").collect()
+    assert len(batches) == 5 and all(500 <= b.members <= 700 for b in batches)
+    assert all(a.high < b.low for a, b in zip(batches, batches[1:]))
 
 
-def test_row_groups_are_visited_from_the_highest_score_down(tmp_path):
-    rows = [(("legacy:audit", "legacy:docs:01", "other")[k % 3], str(k), float(k)) for k in range(3000)]
-    table = pa.table({"key": [r[0] for r in rows], "member": [r[1] for r in rows], "score": [r[2] for r in rows]})
-    pq.write_table(table, tmp_path / "a.parquet", row_group_size=100)
-    backend = ParquetBackend({"path": str(tmp_path), "keypattern": "legacy:docs:*"})
-    assert backend.max_score(0.0) == 2998.0
-    assert len(backend._tops) == 1
+def test_a_range_reaches_the_scan_as_a_filter(spark, tmp_path):
+    write_log(tmp_path, "a", [("k", "a", 1), ("k", "b", 5)])
+    noted = ScoreRanges(spark, lambda: spark.read.parquet(f"{tmp_path}/a.parquet"), f"{tmp_path}/positions")
+    noted.look()
+    members = noted.members(spark.read.parquet(f"{tmp_path}/positions").first())
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(score), GreaterThanOrEqual(score,0.0), LessThanOrEqual(score,5.0)]" in plan
 
 
 def test_a_hot_sorted_set_is_cut_into_even_slices(tmp_path):
-    import json
-
     members = [[f"m{k}", 1.795e12 + k // 2] for k in range(10_000)]
     (tmp_path / "sets.json").write_text(json.dumps({"k": members}))
-    backend = RedisBackend({"fakeData": str(tmp_path / "sets.json"), "rowsPerPartition": "1000"}, fake_client)
-    sizes = [sum(b.num_rows for b in backend.read(part)) for part in backend.plan(0.0, True, 1.795e12 + 5000)]
+    store = SortedSets({"fakedata": str(tmp_path / "sets.json"), "rowsperpartition": "1000", "rowsperpage": "64"}, fake_client)
+    sizes = [sum(b.num_rows for b in store.read(part)) for part in store.plan(0.0, True, 1.795e12 + 5000)]
     assert sum(sizes) == 10_000 and len(sizes) == 10 and max(sizes) < 1100
 
 
+def test_small_sets_share_a_task_and_other_types_of_key_are_left_alone(tmp_path):
+    sets = {f"rate:{k}": [[f"m{i}", i] for i in range(5)] for k in range(40)}
+    (tmp_path / "sets.json").write_text(json.dumps({**sets, "greeting": "a plain string"}))
+    store = SortedSets({"fakedata": str(tmp_path / "sets.json"), "rowsperpartition": "100"}, fake_client)
+    parts = store.plan(0.0, True, 10.0)
+    assert [sum(b.num_rows for b in store.read(part)) for part in parts] == [100, 100]
+
+
+def test_pages_go_on_within_tied_scores(tmp_path):
+    # made-up set: more members share a score than a page holds
+    members = [[f"m{k:03}", float(k >= 100)] for k in range(150)]
+    (tmp_path / "sets.json").write_text(json.dumps({"k": members}))
+    store = SortedSets({"fakedata": str(tmp_path / "sets.json"), "rowsperpage": "7"}, fake_client)
+    batches = list(store.read(store.plan(0.0, True, 1.0)[0]))
+    assert max(b.num_rows for b in batches) <= 7
+    assert [m for b in batches for m in b.column("member").to_pylist()] == [m for m, _ in members]
+
+
 def test_key_pattern_and_start_score(spark):
     base = tempfile.mkdtemp(prefix="run-")
     rows = [("legacy:docs:01", "a", 5), ("legacy:docs:02", "b", 1), ("legacy:audit", "c", 9), ("legacy%docs:03", "d", 7)]
@@ -129,19 +148,20 @@ class FakeSortedSets:
     """A stand-in for a Redis client over sorted sets kept in a file (test data made up here)."""
 
     def __init__(self, path):
-        import json
-
         self.sets = json.load(open(path))
 
-    def scan_iter(self, match):
+    def scan_iter(self, match=None, _type=None):
         import fnmatch
 
-        return [k for k in self.sets if fnmatch.fnmatchcase(k, match.replace("\\", ""))]
+        return [k for k, v in self.sets.items()
+                if fnmatch.fnmatchcase(k, match.replace("\\", "")) and (_type is None or isinstance(v, list) == (_type == "zset"))]
 
     def _range(self, key, low, high):
+        if not isinstance(self.sets[key], list):
+            raise TypeError("WRONGTYPE Operation against a key holding the wrong kind of value")
+
         def bound(v):
-            exclusive = str(v).startswith("(")
-            return float(str(v).lstrip("(").replace("+inf", "inf").replace("-inf", "-inf")), exclusive
+            return float(str(v).lstrip("(")), str(v).startswith("(")
 
         (lo, lo_x), (hi, hi_x) = bound(low), bound(high)
         out = [(m, s) for m, s in self.sets[key] if (s > lo if lo_x else s >= lo) and (s < hi if hi_x else s <= hi)]
@@ -166,81 +186,22 @@ def fake_client(options):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def test_redis_backend_against_a_fake_client(spark):
-    import json
-
-    base = tempfile.mkdtemp(prefix="run-")
+def test_sorted_sets_are_streamed_through_a_client(spark, tmp_path):
     data = {"legacy:docs:00": [["m1", 1.0], ["m2", 2.5], ["m4", 1.75], ["m5", 1.0]], "legacy:docs:01": [["m3", 2.0]],
-            "legacy:audit": [["x", 3.0]]}
-    json.dump(data, open(base + "/sets.json", "w"))
-    q = (
-        read_scored_log(spark, None, key_pattern="legacy:docs:*", client_factory=fake_client, fakeData=base + "/sets.json",
-                        rowsPerPartition="1")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", base + "/cp")
-        .trigger(availableNow=True)
-        .start(base + "/out")
-    )
-    q.awaitTermination(600)
-    assert q.exception() is None
-    got = sorted((r.key, r.member, r.score) for r in spark.read.parquet(base + "/out").collect())
-    assert got == [("legacy:docs:00", "m1", 1.0), ("legacy:docs:00", "m2", 2.5), ("legacy:docs:00", "m4", 1.75),
-                   ("legacy:docs:00", "m5", 1.0), ("legacy:docs:01", "m3", 2.0)]
-
-
-def test_key_statistics_skip_and_resolve_row_groups(tmp_path):
-    from record_bridge.sources.scored_log_source import ParquetBackend
-
-    # made-up log in three row groups: audit keys, document keys, and a mix
-    table = pa.table({
-        "key": ["legacy:audit"] * 2 + ["legacy:docs:01", "legacy:docs:02"] + ["legacy:audit", "legacy:docs:03"],
-        "member": ["a", "b", "c", "d", "e", "f"],
-        "score": [50.0, 60.0, 5.0, 7.0, 70.0, 6.0],
-    })
-    pq.write_table(table, str(tmp_path / "log.parquet"), row_group_size=2)
-    backend = ParquetBackend({"path": str(tmp_path), "keypattern": "legacy:docs:*"})
-    meta = pq.ParquetFile(str(tmp_path / "log.parquet")).metadata
-    assert [backend._key_coverage(meta, rg) for rg in range(3)] == ["none", "all", "some"]
-    assert backend.max_score(0.0) == 7.0
-    parts = backend.plan(0.0, True, 100.0)
-    assert [p.row_groups for p in parts] == [(1, 2)]
-    rows = [r for p in parts for b in backend.read(p) for r in b.to_pylist()]
-    assert sorted(r["member"] for r in rows) == ["c", "d", "f"]
-
-
-def test_footers_and_row_group_tops_are_read_once_per_file_version(tmp_path):
-    import pickle
-
-    from record_bridge.sources.scored_log_source import ParquetBackend
-
-    # made-up log: one file whose second row group mixes matching and other keys
-    first = pa.table({"key": ["legacy:docs:01", "legacy:audit", "legacy:docs:02"], "member": ["a", "b", "c"],
-                      "score": [1.0, 90.0, 3.0]})
-    pq.write_table(first, str(tmp_path / "part-0.parquet"), row_group_size=1)
-    backend = ParquetBackend({"path": str(tmp_path), "keypattern": "legacy:docs:0*"})
-    opened = []
-    real_open = backend._open
-    backend._open = lambda path: opened.append(path) or real_open(path)
-
-    assert backend.max_score(0.0) == 3.0
-    assert backend.max_score(2.0) == 3.0
-    assert backend.max_score(3.5) is None
-    assert [p.row_groups for p in backend.plan(0.0, True, 3.0)] == [(0, 2)]
-    assert len(opened) == 1
-
-    pq.write_table(pa.table({"key": ["legacy:docs:03"], "member": ["d"], "score": [7.0]}), str(tmp_path / "part-1.parquet"))
-    assert backend.max_score(3.0) == 7.0
-    assert [p.rsplit("/", 1)[-1] for p in opened] == ["part-0.parquet", "part-1.parquet"]
-
-    (tmp_path / "part-1.parquet").unlink()
-    assert backend.max_score(3.5) is None
-    assert len(backend._summaries) == 1
-
-    shipped = pickle.loads(pickle.dumps(ParquetBackend({"path": str(tmp_path)})))
-    assert shipped._summaries == {} and shipped._tops == {}
-    backend.__dict__.pop("_open")
-    copy = pickle.loads(pickle.dumps(backend))
-    assert copy._summaries == {} and copy._tops == {} and copy.max_score(0.0) == 3.0
+            "legacy:audit": [["x", 3.0]], "legacy:docs:note": "a plain string"}
+    (tmp_path / "sets.json").write_text(json.dumps(data))
+
+    def run():
+        members = read_sorted_sets(spark, fake_client, key_pattern="legacy:docs:*", fakeData=f"{tmp_path}/sets.json", rowsPerPartition="1")
+        run_to_end(start_table_sink(members, f"{tmp_path}/out", f"{tmp_path}/cp", {"availableNow": True}))
+        return sorted((r.key, r.member, r.score) for r in read_output(spark, f"{tmp_path}/out").collect())
+
+    want = [("legacy:docs:00", "m1", 1.0), ("legacy:docs:00", "m2", 2.5), ("legacy:docs:00", "m4", 1.75),
+            ("legacy:docs:00", "m5", 1.0), ("legacy:docs:01", "m3", 2.0)]
+    assert run() == want
+    data["legacy:docs:01"] += [["late", 1.5], ["m6", 9.0]]
+    (tmp_path / "sets.json").write_text(json.dumps(data))
+    assert run() == sorted([*want, ("legacy:docs:00", "m2", 2.5), ("legacy:docs:01", "m6", 9.0)])
 
 
 def test_stream_queries_on_an_empty_range_return_no_rows(spark, tmp_path):
