@@ -32,6 +32,19 @@ def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def _wrapped(message: str) -> tuple[Column, Column, Column]:
+    """The message inside an object ``r`` with its hash behind it, the hash, and whether the message is an array.
+
+    A message that is no array becomes an array of one. The readers stop at the end of the first value; text after the
+    message breaks the wrapping, adds an element or hides the hash.
+    """
+    text = F.col(message)
+    mark = F.xxhash64(text)
+    is_array = F.btrim(text, F.lit(JSON_WHITE_SPACE)).startswith("[")
+    opened, closed = F.when(is_array, '{"r":[').otherwise('{"r":[['), F.when(is_array, '],"mark":').otherwise(']],"mark":')
+    return F.concat(opened, text, closed, mark, F.lit("}")), mark, is_array
+
+
 def with_records(df: DataFrame, message: str, schema: T.StructType, name: str) -> DataFrame:
     """Add ``name``: the records of ``schema`` that column ``message`` carries, as an array.
 
@@ -40,24 +53,29 @@ def with_records(df: DataFrame, message: str, schema: T.StructType, name: str) -
     fields are ignored, and a field that does not convert to its type is null
     while the rest of the record is kept.
 
-    Each message is parsed once, a single object as an array of one. The
-    reader stops at the end of the first value, so the message is read as the
-    only element of an array with its own hash behind it. Text after the
-    message breaks the array, adds an element to it or hides the hash.
+    Each message is parsed once.
     """
-    text, read = F.col(message), F.col("__read")
-    mark = F.xxhash64(text)
-    is_array = F.btrim(text, F.lit(JSON_WHITE_SPACE)).startswith("[")
-    opened, closed = F.when(is_array, '{"r":[').otherwise('{"r":[['), F.when(is_array, '],"mark":').otherwise(']],"mark":')
-    wrapped = F.concat(opened, text, closed, mark, F.lit("}"))
-    parsed = F.from_json(wrapped, f"r array<array<{schema.simpleString()}>>, mark bigint", _STRICT)
-    df = _computed(df, "__read", parsed)
+    read = F.col("__read")
+    wrapped, mark, is_array = _wrapped(message)
+    df = _computed(df, "__read", F.from_json(wrapped, f"r array<array<{schema.simpleString()}>>, mark bigint", _STRICT))
     records = read["r"][0]
     whole = (read["mark"] == mark) & (F.size(read["r"]) == 1)
     alone = is_array | ((F.size(records) == 1) & records[0].isNotNull())
     return df.withColumn(name, F.when(whole & alone, records)).drop("__read")
 
 
+def with_items(df: DataFrame, message: str, name: str) -> DataFrame:
+    """Add ``name``: the message as a ``variant`` array, of its elements if it is one, otherwise of itself; null if it isn't valid JSON."""
+
+    def part(path: str, dtype: str = "variant") -> Column:
+        return F.try_variant_get("__read", path, dtype)
+
+    wrapped, mark, is_array = _wrapped(message)
+    df = _computed(df, "__read", F.try_parse_json(wrapped))
+    whole = (part("$.mark", "long") == mark) & part("$.r[1]").isNull() & (is_array | part("$.r[0][1]").isNull())
+    return df.withColumn(name, F.when(whole, part("$.r[0]"))).drop("__read")
+
+
 def decode_messages(
     df: DataFrame,
     message: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from record_bridge.functions.json import decode_messages, is_blank, with_records
+from record_bridge.functions.json import decode_messages, is_blank, with_items, with_records
 from record_bridge.functions.text import key_matches
 from record_bridge.functions.time import epoch_micros, utc_instant
 from record_bridge.model import LEGACY_RECORD
@@ -109,6 +109,48 @@ def late_arrivals_per_key(log: DataFrame, **ranges) -> DataFrame:
     )
 
 
+def skipped_members(log: DataFrame) -> DataFrame:
+    """Members that a stream with half-open ranges, run every midnight (UTC), never reads.
+
+    A run sees what was written before its midnight and reads the scores above
+    the highest one that it saw before (the first run those from 0 on). What a
+    member meets depends on its day alone, so one row per day is enough: the
+    highest score written on all earlier days.
+    """
+    added = epoch_micros(F.col("addedAt"), log.schema["addedAt"].dataType)
+    log = log.withColumn("__day", F.floor(added / F.lit(86_400_000_000)))
+    days = log.where("score >= 0").groupBy("__day").agg(F.max("score").alias("__top"))
+    days = days.unionByName(log.select("__day", F.lit(None).cast("double").alias("__top")).distinct()).groupBy("__day").agg(F.max("__top").alias("__top"))
+    earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    committed = days.select("__day", F.max("__top").over(earlier).alias("__committed"))
+    met = log.join(F.broadcast(committed), "__day")
+    return met.where((F.col("score") < 0) | (F.col("score") <= F.col("__committed"))).drop("__day", "__committed")
+
+
+# Names of JSON value types in a profile, by the beginning of the type that Spark finds.
+_JSON_TYPES = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+
+
+def message_shapes(log: DataFrame) -> DataFrame:
+    """Per key: which fields the messages' objects have, with which JSON types, and in how many objects.
+
+    Objects are messages or elements of a message that is an array; text that
+    isn't valid JSON counts nowhere. ``int`` is a number without fraction or
+    exponent within 32 bits, ``number`` any other one.
+    """
+    explode = log.sparkSession.tvf.variant_explode
+    items = with_items(log.where(~is_blank("member")), "member", "__items").select(F.col("key").alias("__set"), "__items")
+    items = items.lateralJoin(explode(F.col("__items").outer())).select("__set", F.col("value").alias("__item"))
+    objects = items.where(F.schema_of_variant("__item").startswith("OBJECT"))
+    fields = objects.lateralJoin(explode(F.col("__item").outer())).select("__set", F.col("key").alias("field"), "value")
+    found = F.schema_of_variant("value")
+    kind = F.when((found == "BIGINT") & F.try_variant_get("value", "$", "long").between(-(1 << 31), (1 << 31) - 1), "int")
+    for start, name in _JSON_TYPES.items():
+        kind = kind.when(found.startswith(start), name)
+    typed = fields.select(F.col("__set").alias("key"), "field", kind.otherwise("number").alias("type"))
+    return typed.groupBy("key", "field", "type").agg(F.count(F.lit(1)).alias("records"))
+
+
 def _any_field(record, schema: T.StructType):
     """True when at least one field of the record is not null (a null record has none)."""
     out = F.lit(False)

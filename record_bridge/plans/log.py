@@ -134,6 +134,23 @@ d AS (
 DECODED_LOG_SQL = f"WITH {DECODED_RECORDS_CTE} SELECT key, score, branchCode, insuranceId FROM d"
 
 
+def message_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and JSON types the producers of each sorted set really send."""
+    return L.message_shapes(log_table(spark, folder))
+
+
+MESSAGE_SHAPES_SQL = """
+WITH m AS (SELECT key, member::JSON AS j FROM scored_log WHERE json_valid(member)),
+o AS (SELECT key, j FROM m WHERE json_type(j) = 'OBJECT' UNION ALL
+      SELECT key, j FROM (SELECT key, unnest(json_extract(j, '$[*]')) AS j FROM m WHERE json_type(j) = 'ARRAY') WHERE json_type(j) = 'OBJECT'),
+f AS (SELECT key, field, json_extract(j, '$."' || field || '"') AS v FROM (SELECT key, j, unnest(json_keys(j)) AS field FROM o))
+SELECT key, field,
+       CASE json_type(v) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'array' ELSE CASE WHEN json_type(v) <> 'DOUBLE' AND TRY_CAST(v::VARCHAR AS INTEGER) IS NOT NULL THEN 'int' ELSE 'number' END END AS type,
+       count(*) AS records
+FROM f GROUP BY ALL"""
+
+
 def message_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Members giving no usable record, written to a quarantine table and read back from it."""
     path = new_run_dir(spark, "log-quarantine")

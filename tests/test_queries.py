@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, sf_dir
-from record_bridge.plans import delivery, log, releases, reports, streams, translation
+from record_bridge.plans import corrections, delivery, log, releases, reports, streams, translation
 
 CASES = [
     (translation, "conformed_records"),
@@ -51,6 +51,9 @@ CASES = [
     (delivery, "written_dead_letters"),
     (delivery, "log_backfill"),
     (delivery, "log_replay"),
+    (delivery, "skipped_member_catchup"),
+    (corrections, "correction_files"),
+    (log, "message_shapes"),
     (streams, "streamed_records"),
     (streams, "streamed_raw"),
     (streams, "streamed_records_from"),

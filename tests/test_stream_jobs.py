@@ -1,12 +1,14 @@
 """Streaming jobs: unfinished streams are errors, lookups keep the rows they started with."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from record_bridge.model import BRANCH, LEGACY_RECORD
 from record_bridge.operators import branch_decoder, init_envelope
-from record_bridge.operators.joins import BroadcastLimit
+from record_bridge.operators.joins import BroadcastLimit, SaltPolicy
 from record_bridge.operators.translators import translator_chain
-from record_bridge.streaming.jobs import run_to_end
+from record_bridge.streaming.arrivals import Arrivals
+from record_bridge.streaming.jobs import chained, run_to_end, start_table_sink
 
 
 def test_a_stream_cut_off_by_its_limit_is_an_error(spark, tmp_path):
@@ -41,3 +43,21 @@ def test_lookups_stay_as_they_were_at_the_start(spark, tmp_path, limit):
         query.stop()
     got = [r.branch.legalName for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert got == ["old", "old"]
+
+
+def test_a_hot_key_of_a_batch_is_spread_over_tasks(spark, tmp_path):
+    # made-up records: nearly all of them name one branch, and no lookup may be broadcast
+    spark.createDataFrame([("1" if k % 20 else str(k), k) for k in range(4000)], LEGACY_RECORD).write.parquet(f"{tmp_path}/in")
+    lookup = spark.createDataFrame([(str(k), "b", None, None) for k in range(4000)], BRANCH)
+    policy = SaltPolicy(sample_fraction=0.5, min_share=0.1, buckets=8)
+    records = Arrivals(spark.readStream.schema(LEGACY_RECORD).parquet(f"{tmp_path}/in")).map(init_envelope)
+    translated = chained(records, [branch_decoder(lookup, limit=BroadcastLimit(max_rows=0), salt=policy)])
+    placed = translated.map(lambda env: env.groupBy("branch.code", F.spark_partition_id().alias("task")).count())
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # its own handling of skew would hide the effect
+    try:
+        run_to_end(start_table_sink(placed, f"{tmp_path}/out", f"{tmp_path}/cp", {"availableNow": True}))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/out").where("code = '1'").collect()
+    assert sum(r["count"] for r in rows) == 3800 and len(rows) > 2 and max(r["count"] for r in rows) < 2500
