@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from record_bridge.llm.scratch import Scratch
 from record_bridge.llm.tokens import text_bytes
@@ -30,6 +33,8 @@ PIECE = 1 << 16
 CHUNK = 1 << 20
 #: Token pairs whose counts are sent to every task; the counts of all others are joined.
 FREQUENT = 1_000_000
+#: Characters of words whose tokens a worker remembers.
+REMEMBERED = 10_000_000
 #: Links counted together before their sums are passed on.
 _COUNTED = 1 << 21
 
@@ -50,11 +55,12 @@ class ByteLevelTokens:
         self.bytes = [bytes(byte_of[c] for c in self.tokenizer.id_to_token(i) if c in byte_of) for i in range(size)]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        """The ids of each text, which begins with a space."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class PieceTokens:
-    """Tokens of a ``sentencepiece`` model, which begins every text with a space itself."""
+    """Tokens of a ``sentencepiece`` model that begins every text with a space itself."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -66,16 +72,49 @@ class PieceTokens:
         ]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        """The ids of each text, which begins with a space."""
+        return self.model.encode([t[1:] for t in texts], num_threads=1)
+
+
+#: Where a single space stands between other characters, both tokenizers begin a new token.
+_WORD = re.compile(r"(?<=\S)(?= \S)")
+
+
+class TokenizerPair:
+    """The ids that two tokenizers give the same texts, each word being tokenized once."""
+
+    def __init__(self, a: str, b: str):
+        self.a, self.b = ByteLevelTokens(a), PieceTokens(b)
+        self.printer = _Printer(len(self.a.bytes), len(self.b.bytes))
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.size = 0
+
+    def _learn(self, words: list[str]) -> None:
+        for word, x, y in zip(words, self.a.encode(words), self.b.encode(words)):
+            same = b"".join([self.a.bytes[t] for t in x]) == word.encode() == b"".join([self.b.bytes[t] for t in y])
+            self.known[word] = (array("I", x).tobytes(), array("I", y).tobytes()) if same else None
+            self.size += len(word)
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """Both lists of ids for each text with a space before it; None if either doesn't stand for the same bytes."""
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        words = [_WORD.split(" " + t) for t in texts]
+        self._learn([w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self.known])
+        out = []
+        for text in words:
+            ids = [self.known[w] for w in text]
+            out.append(None if None in ids else tuple(np.frombuffer(b"".join([i[k] for i in ids]), np.uintc).astype(np.int64) for k in (0, 1)))
+        return out
 
 
-_loaded: dict[tuple[str, str], tuple[ByteLevelTokens, PieceTokens]] = {}
+_loaded: dict[tuple[str, str], TokenizerPair] = {}
 
 
-def _tokenizers(a: str, b: str) -> tuple[ByteLevelTokens, PieceTokens]:
+def tokenizer_pair(a: str, b: str) -> TokenizerPair:
     """This worker's tokenizers, kept between tasks."""
     if (a, b) not in _loaded:
-        _loaded[a, b] = ByteLevelTokens(a), PieceTokens(b)
+        _loaded[a, b] = TokenizerPair(a, b)
     return _loaded[a, b]
 
 
@@ -146,17 +185,12 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def _align(texts: list[bytes], a: ByteLevelTokens, b: PieceTokens, printer: _Printer) -> list[tuple[tuple, bytes]]:
+def _align(texts: list[bytes], pair: TokenizerPair) -> list[tuple[tuple, bytes]]:
     """Each text's figures and its links, as 32-bit codes of the token pair."""
+    a, b = pair.a, pair.b
     whole = [i for i, t in enumerate(texts) if t]
-    strings = [texts[i].decode("utf-8", "replace") for i in whole]
-    a_ids, b_ids, used = [], [], []
-    for i, x, y in zip(whole, a.encode(strings), b.encode(strings)):
-        want = b" " + texts[i]
-        if b"".join([a.bytes[t] for t in x]) == want == b"".join([b.bytes[t] for t in y]):
-            used.append(i)
-            a_ids.append(np.array(x, np.int64))
-            b_ids.append(np.array(y, np.int64))
+    ids = [(i, found) for i, found in zip(whole, pair.encode([texts[i].decode("utf-8", "replace") for i in whole])) if found]
+    used, a_ids, b_ids = [i for i, _ in ids], [x for _, (x, _) in ids], [y for _, (_, y) in ids]
     out: list[tuple[tuple, bytes]] = [((0, 0, 0, 0, ""), b"")] * len(texts)
     if not used:
         return out
@@ -172,7 +206,7 @@ def _align(texts: list[bytes], a: ByteLevelTokens, b: PieceTokens, printer: _Pri
         to_i, to_j = i + len(x), j + len(y)
         alone = ~found.common[j:to_j]
         links = np.concatenate([at_a[i:to_i], at_b[j:to_j][alone]])
-        groups = printer.write(x, y, b_group[j:to_j], a_group[i:to_i])
+        groups = pair.printer.write(x, y, b_group[j:to_j], a_group[i:to_i])
         figures = (len(x), len(y), len(y) - int(alone.sum()), len(links), hashlib.sha256(groups).hexdigest())
         out[text] = figures, links.astype("<u4").tobytes()
         i, j = to_i, to_j
@@ -186,18 +220,15 @@ def align_texts(docs: DataFrame, byte_level_path: str, piece_path: str, *, text_
     second one's vocabulary size, plus the second one's id. Null and empty texts, and those that either
     tokenizer doesn't give back byte for byte, have no tokens. Rows and other columns stay as they are.
     """
-    names = [*ALIGNED.names, "links"]
-    kept = [f for f in docs.schema.fields if f.name not in (text_col, *names)]
-    schema = StructType(kept + docs.selectExpr("cast(null as binary) as links").schema.fields)
-    schema = StructType([*kept, *ALIGNED.fields, schema["links"]])
+    kept = [f for f in docs.schema.fields if f.name not in (text_col, *ALIGNED.names, "links")]
+    schema = StructType([*kept, *ALIGNED.fields, StructField("links", BinaryType())])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _tokenizers(byte_level_path, piece_path)
-        printer = _Printer(len(a.bytes), len(b.bytes))
+        pair = tokenizer_pair(byte_level_path, piece_path)
         for part in parts:
             texts = text_bytes(part.column(text_col))
             for low, high in _chunks(texts):
-                rows = _align(texts[low:high], a, b, printer)
+                rows = _align(texts[low:high], pair)
                 figures = [pa.array(x, t) for x, t in zip(zip(*[f for f, _ in rows]), [pa.int64()] * 4 + [pa.string()])]
                 others = [part.column(f.name).slice(low, high - low) for f in kept]
                 yield pa.RecordBatch.from_arrays([*others, *figures, pa.array([x for _, x in rows], pa.binary())], schema.names)
@@ -302,6 +333,6 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     scratch = Scratch(spark, "alignment")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     aligned = scratch.write(align_texts(docs, *files).withColumn("_row", F.monotonically_increasing_id()), "links")
-    counts = scratch.write(pair_counts(aligned, len(_tokenizers(*files)[1].bytes)), "counts")
+    counts = scratch.write(pair_counts(aligned, len(tokenizer_pair(*files).b.bytes)), "counts")
     figures = add_link_counts(aligned, counts, scratch)
     return figures.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

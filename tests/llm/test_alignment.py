@@ -31,10 +31,11 @@ def test_every_cut_gives_the_same_overlaps(piece):
 
 def plain(text):
     """A text's token pairs and groups, found by marking every byte."""
-    a, b = alignment._tokenizers(*FILES)
+    pair = alignment.tokenizer_pair(*FILES)
+    a, b = pair.a, pair.b
     if not text:
         return [], ""
-    x, y = a.encode([text])[0], b.encode([text])[0]
+    x, y = a.encode([" " + text])[0], b.encode([" " + text])[0]
     marks = [[k for k, t in enumerate(ids) for _ in side.bytes[t]] for side, ids in ((a, x), (b, y))]
     whole = " " + text
     if any(b"".join(side.bytes[t] for t in ids) != whole.encode() for side, ids in ((a, x), (b, y))):
@@ -49,7 +50,16 @@ def plain(text):
 
 
 # made-up texts: other scripts, special tokens' names, control characters, white space, a repeated and a long one
-TEXTS = ["Hello, world!", "Hello, world!", "", None, " ", "\n\n\tx  y ", "naïve Straße 東京 🙂 ▁ <s> <|endoftext|> <0x41>", "a\x00b", "ﬁ ́", "word " * 3000]
+TEXTS = ["Hello, world!", "Hello, world!", "", None, " ", "\n\n\tx  y ", "naïve Straße 東京 🙂 ▁ <s> <|endoftext|> <0x41>", "a\x00b", "ﬁ ́", "word " * 3000,
+         "it's  two \u00a0 spaces\u2003here \x1c x\n y\r\n  z", " 'll we'll ' s"]
+
+
+def test_cutting_texts_into_words_changes_no_token(spark):
+    pair = alignment.tokenizer_pair(*FILES)
+    texts = [r.text for r in spark.read.parquet(sf_dir("sf0.01") + "/documents.parquet").collect() if r.text] + [t for t in TEXTS if t]
+    whole = [(x, y) for x, y in zip(pair.a.encode([" " + t for t in texts]), pair.b.encode([" " + t for t in texts]))]
+    for (x, y), got in zip(whole, pair.encode(texts)):
+        assert got is None or (x == got[0].tolist() and y == got[1].tolist())
 
 
 @pytest.mark.parametrize("frequent", [alignment.FREQUENT, 5, 0])
