@@ -19,11 +19,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(rows, chain).where("not is_toxic").select("row.*")
 
 
+#: From this likeness to one earlier document on, a document is a copy with changes, not one that quotes a passage.
+CHANGED_COPY = 0.6
+
+
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete passages that an earlier document holds; documents with nothing left go, empty ones stay."""
+    """Delete passages that an earlier document holds; documents with nothing left go, empty ones stay.
+
+    A copy with changes keeps its text: the few sentences left of it would be no document, and the next
+    stage could not recognise them. That stage decides on it as a whole.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    left = line_dedup.dedup_lines(rows).where("deleted_lines = 0 or trim(deduped_text) <> ''")
-    new = {"text": F.col("deduped_text"), "n_chars": F.char_length("deduped_text").cast("long")}
+    left = line_dedup.dedup_lines(rows, likeness="likeness").where("deleted_lines = 0 or trim(deduped_text) <> ''")
+    text = F.when(F.col("likeness") >= CHANGED_COPY, F.col("text")).otherwise(F.col("deduped_text"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return left.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
