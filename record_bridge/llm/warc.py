@@ -1,7 +1,7 @@
 """Write crawled pages as WARC archives and read them back, long records cut into segments.
 
-Every record is a row of bytes, and the records of a file are joined by the two line ends that close a
-WARC record, so Spark's text writer produces the archive on any file system that Spark can write.
+Every record is compressed on its own, as readers that jump to a record expect. Spark's text writer joins
+the records' bytes, so the archive can lie on any file system that Spark can write.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from urllib.parse import quote
 from uuid import UUID
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from record_bridge.llm.scratch import Scratch
@@ -30,14 +30,23 @@ REVISIT_BYTES = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _record_id(page_id: int, segment: int = 1) -> str:
-    """A record's name, made from the page's number and the segment's."""
-    return f"<urn:uuid:{UUID(int=((segment - 1) << 64) | (page_id & (2**64 - 1)))}>"
+def _record_id(page_id: int, copy: int = 0, segment: int = 1) -> str:
+    """A record's name, made from the page's number, which of its copies it is, and the segment's number."""
+    return f"<urn:uuid:{UUID(int=copy << 96 | (segment - 1) << 64 | (page_id & (2**64 - 1)))}>"
 
 
-def _page_id(record_id: str) -> int:
-    low = UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int & (2**64 - 1)
-    return low - 2**64 if low >= 2**63 else low
+def _page_and_copy(record_id: str) -> tuple[int, int]:
+    number = UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
+    low = number & (2**64 - 1)
+    return low - 2**64 if low >= 2**63 else low, number >> 96
+
+
+def _member(record: bytes) -> bytes:
+    """A record as a gzip member without its last byte.
+
+    That byte is the highest one of the record's size and so always zero; the text writer adds it as its line end.
+    """
+    return gzip.compress(record + END, 6, mtime=0)[:-1]
 
 
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
@@ -63,7 +72,7 @@ def dechunked(body: bytes) -> bytes:
     return b"".join(out)
 
 
-def warc_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> Iterator[bytes]:
+def warc_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str, copy: int = 0) -> Iterator[bytes]:
     """The page's records without their closing line ends: one, or as many as its segments."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + END
     common = [f"WARC-Date: {date}"]
@@ -76,11 +85,11 @@ def warc_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
         kind, block = ["WARC-Type: revisit", f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {_record_id(refers_to)}", digest], http
     parts = [block[at:at + SEGMENT_BYTES] for at in range(0, len(block), SEGMENT_BYTES)]
     for number, part in enumerate(parts, 1):
-        head = ["WARC/1.1", f"WARC-Record-ID: {_record_id(page_id, number)}", *common]
+        head = ["WARC/1.1", f"WARC-Record-ID: {_record_id(page_id, copy, number)}", *common]
         if number == 1:
             head += [*kind, "Content-Type: application/http; msgtype=response"]
         else:
-            head += ["WARC-Type: continuation", f"WARC-Segment-Origin-ID: {_record_id(page_id)}"]
+            head += ["WARC-Type: continuation", f"WARC-Segment-Origin-ID: {_record_id(page_id, copy)}"]
         if len(parts) > 1:
             head.append(f"WARC-Segment-Number: {number}")
             if number == len(parts):
@@ -95,23 +104,28 @@ def write_archive(pages: DataFrame, path: str, *, date: str = "1970-01-01T00:00:
     Of the pages with equal payloads of at least 1000 bytes, the one with the largest id is stored, and
     the others become revisit records that refer to it. A null ``html`` is an empty payload, a null
     ``url`` leaves its header out. Pages without an id are an error, since nothing could refer to them.
+    Rows that repeat an id are all written, under names of their own; a reference names the first of them.
     Other columns are ignored. An empty table gives an archive without records.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     long = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1("html").alias("digest"))
     stored = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("low")).where("low < refers_to").drop("low")
-    revisits = long.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = long.join(stored, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    revisits = revisits.groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("digest", "refers_to"))).alias("stored"))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for page in part.to_pylist():
                 if page["page_id"] is None:
                     raise ValueError("a page has no page_id")
-                records = warc_records(page["page_id"], page["url"], page["html"].encode(), page["refers_to"], date)
-                yield pa.RecordBatch.from_arrays([pa.array(list(records), pa.binary())], ["record"])
-
-    records = pages.join(revisits, "page_id", "left").mapInArrow(batches, "record binary")
-    (records.select(F.col("record").cast("string")).write.option("lineSep", END.decode()).option("compression", "gzip")
+                payload = page["html"].encode()
+                refers_to = dict(page["stored"]).get(hashlib.sha1(payload).hexdigest()) if page["stored"] else None
+                records = warc_records(page["page_id"], page["url"], payload, refers_to, date, page["copy"])
+                yield pa.RecordBatch.from_arrays([pa.array([_member(r) for r in records], pa.binary())], ["record"])
+
+    copy = F.row_number().over(Window.partitionBy("page_id").orderBy("page_id")) - 1  # in the order that the join leaves
+    records = pages.join(revisits, "page_id", "left").withColumn("copy", copy).mapInArrow(batches, "record binary")
+    (records.select(F.col("record").cast("string")).write.option("lineSep", "\0").option("compression", "none")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
@@ -131,19 +145,19 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at += len(END)
 
 
-_SEGMENT = "page_id long, record_type string, refers_to long, digest string, segment int, total long, block binary"
+_SEGMENT = "page_id long, copy long, record_type string, refers_to long, digest string, segment int, total long, block binary"
 
 
 def _read_segments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in _SEGMENT.split(", ")]
-    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.binary()]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.binary()]
     for part in parts:
         for content in part.column("content"):
             rows = []
             for head, block in parse_records(gzip.decompress(content.as_buffer())):
                 refers, total = head.get("warc-refers-to"), head.get("warc-segment-total-length")
-                rows.append((_page_id(head.get("warc-segment-origin-id") or head["warc-record-id"]), head["warc-type"],
-                             refers and _page_id(refers), head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+                rows.append((*_page_and_copy(head.get("warc-segment-origin-id") or head["warc-record-id"]), head["warc-type"],
+                             refers and _page_and_copy(refers)[0], head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                              int(head.get("warc-segment-number", 0)), total and int(total), block))
                 if len(rows) == 200:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
@@ -163,12 +177,12 @@ def _decode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if payload is not None and hashlib.sha1(payload).hexdigest() != row["digest"]:
                 raise ValueError(f"the payload of page {row['page_id']} does not have its digest")
             payloads.append(payload)
-        yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("page_id", "record_type", "refers_to")), pa.array(payloads, pa.binary())],
-                                         ["page_id", "record_type", "refers_to", "payload"])
+        yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("page_id", "record_type", "refers_to", "digest")), pa.array(payloads, pa.binary())],
+                                         ["page_id", "record_type", "refers_to", "digest", "payload"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """``page_id, record_type, refers_to, payload`` of every page in the archive; revisits have no payload.
+    """``page_id, record_type, refers_to, digest, payload`` of every page in the archive; revisits have no payload.
 
     Continuation records are grouped by the record they continue, put in the order of their segment
     numbers and checked against the total length. A missing segment, broken framing or a payload that
@@ -177,11 +191,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_read_segments, _SEGMENT)
     parts = F.sort_array(F.collect_list(F.struct("segment", "block")))
     whole = segments.where("segment = 0").withColumn("blocks", F.array(F.struct("segment", "block"))).drop("segment", "block")
-    cut = segments.where("segment > 0").groupBy("page_id").agg(
+    cut = segments.where("segment > 0").groupBy("page_id", "copy").agg(
         F.max(F.when(F.col("segment") == 1, F.col("record_type"))).alias("record_type"), F.max("refers_to").alias("refers_to"),
         F.max("digest").alias("digest"), F.coalesce(F.max("total"), F.lit(-1).cast("long")).alias("total"), parts.alias("blocks"))
     columns = ["page_id", "record_type", "refers_to", "digest", "total", "blocks"]
-    return whole.select(columns).union(cut.select(columns)).mapInArrow(_decode, "page_id long, record_type string, refers_to long, payload binary")
+    return whole.select(columns).union(cut.select(columns)).mapInArrow(_decode, "page_id long, record_type string, refers_to long, digest string, payload binary")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,11 +203,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     scratch = Scratch(spark, "warc")
     write_archive(read_table(spark, folder, "pages"), f"{scratch.root}/archive")
     read = read_archive(spark, f"{scratch.root}/archive").select(
-        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"), "record_type", "refers_to")
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
     read = scratch.write(read, "read")
     scratch.drop("archive")
-    stored = read.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
-    return read.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "_digest").alias("payload_digest"), "record_type", "refers_to")
+    stored = read.where("record_type = 'response'")
+    sizes = stored.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest").agg(F.max("payload_bytes").alias("payload_bytes"))
+    revisits = read.where("record_type = 'revisit'").drop("payload_bytes").join(sizes, "payload_digest")
+    return stored.unionByName(revisits).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

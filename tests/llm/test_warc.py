@@ -1,9 +1,10 @@
 import hashlib
+import zlib
 
 import pytest
 
 from record_bridge.llm import warc
-from record_bridge.llm.warc import chunked, dechunked, parse_records, read_archive, warc_records, write_archive
+from record_bridge.llm.warc import archived_pages, chunked, dechunked, parse_records, read_archive, warc_records, write_archive
 
 
 def test_pages_come_back_exact(spark, tmp_path):
@@ -22,6 +23,30 @@ def test_pages_come_back_exact(spark, tmp_path):
             assert bytes(got[page].payload) == (html or "").encode()
 
 
+def test_the_query_tells_every_page_by_size_and_digest(spark, tmp_path):
+    # made-up pages: repeated rows with a payload of several segments, an id with two payloads, copies of a long page
+    long, other = "é long page " * 9000, "another page " * 100
+    rows = [(1, long), (1, long), (2, other), (2, "x"), (3, other), (4, None), (5, "y" * 999), (6, "y" * 999)]
+    spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = archived_pages(spark, str(tmp_path))
+    assert got.columns == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    sha = lambda h: hashlib.sha1((h or "").encode()).hexdigest()
+    want = [(i, len((h or "").encode()), sha(h), "revisit" if (i, h) == (2, other) else "response", 3 if (i, h) == (2, other) else None) for i, h in rows]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_each_record_is_a_gzip_member(spark, tmp_path):
+    pages = spark.createDataFrame([(k, "u", "page " * k) for k in range(30)], "page_id long, url string, html string")
+    write_archive(pages.coalesce(1), str(tmp_path / "archive"))
+    data, records = b"".join(f.read_bytes() for f in (tmp_path / "archive").glob("part-*")), 0
+    while data:
+        member = zlib.decompressobj(31)
+        (head, _), = parse_records(member.decompress(data))
+        assert head["warc-type"] == "response"
+        data, records = member.unused_data, records + 1
+    assert records == 30
+
+
 def test_empty_table_and_missing_id(spark, tmp_path):
     pages = spark.createDataFrame([(None, "u", "x")], "page_id long, url string, html string")
     write_archive(pages.limit(0), str(tmp_path / "none"))
