@@ -4,7 +4,7 @@ A run of five words is an anchor when the smallest hash among its four word pair
 or the last pair. That depends on the five words alone, so a passage has the same anchors wherever it
 stands, and an edit changes only the anchors that touch it. All anchors are kept with their positions, and
 two texts are matched on them in order, which also locates a passage that they share. The printed
-fingerprint is the short form: the smallest anchor hashes. Everything is a SQL expression.
+fingerprint lists the anchors' hashes in that order. Everything is a SQL expression.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from record_bridge.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: Anchor hashes in a short fingerprint.
-KEPT = 64
 #: An anchor is one number: its hash in the upper half, the position of its first word in the lower 31 bits.
 PLACE = (1 << 31) - 1
 
@@ -52,11 +50,6 @@ def with_anchors(df: DataFrame, text_col: str, name: str) -> DataFrame:
     return _computed(df, name, F.when(F.size("_anchors") > 0, F.col("_anchors")).otherwise(whole)).drop("_words", "_pairs", "_anchors")
 
 
-def short(anchors: Column) -> Column:
-    """The short fingerprint: the sorted smallest anchor hashes, as ``array<int>``."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda x: F.shiftright(x, 32).cast("int")))), 1, KEPT)
-
-
 def _chain(blocks: Column) -> Column:
     """The heaviest choice of ``blocks`` (``at, rank, n``, by ``at``) whose ranks also rise."""
     none = F.array().cast("array<struct<rank:long,n:long,blocks:array<struct<at:long,n:long>>>>")
@@ -120,23 +113,26 @@ def likeness(a: Column, b: Column, matches: Column) -> Column:
     return F.when(union == 0, 1.0).otherwise(F.size(matches) / union)
 
 
-def printed(fingerprint: Column) -> Column:
-    """The fingerprint as text, eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+def printed(anchors: Column) -> Column:
+    """The fingerprint as text: the hash of every anchor in order, as eight hexadecimal digits."""
+    return F.array_join(F.transform(anchors, lambda x: F.lpad(F.hex(F.shiftrightunsigned(x, 32)), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, id_col: str, columns: list[str], ids: DataFrame) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller id; the smallest id is followed by the largest.
 
     The ids are cut into ranges at their quantiles. Each range is ordered on its own and also gets a copy
-    of the row that follows it, so the wide columns move once and no task holds the whole order.
+    of the row that follows it, so the wide columns move once and no task holds the whole order. ``ids``
+    holds the same ids alone: the ranges are found in it, without computing the other columns. Rows that
+    repeat an id follow each other in no fixed order.
     """
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = docs.agg(F.percentile_approx(id_col, [k / ranges for k in range(1, ranges)], 100 * ranges)).first()[0] or []
+    bounds = ids.agg(F.percentile_approx(id_col, [k / ranges for k in range(1, ranges)], 100 * ranges)).first()[0] or []
     cuts = F.array(*[F.lit(x) for x in sorted(set(bounds))]).cast("array<long>")
-    placed = docs.withColumn("_range", F.size(F.filter(cuts, lambda x: x < F.col(id_col))))
-    heads = sorted(placed.groupBy("_range").agg(F.max(id_col)).collect())  # two numbers for each range
+    place = F.size(F.filter(cuts, lambda x: x < F.col(id_col)))
+    placed = docs.withColumn("_range", place)
+    heads = sorted(ids.withColumn("_range", place).groupBy("_range").agg(F.max(id_col)).collect())  # two numbers for each range
     guests = [(head, heads[(k + 1) % len(heads)][0]) for k, (_, head) in enumerate(heads)]
     guests = F.broadcast(spark.createDataFrame(guests, "_head long, _guest int"))
     rows = (
@@ -156,13 +152,14 @@ def fingerprint_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     return with_anchors(plain, "text", "anchors")
 
 
-def edit_resistance(docs: DataFrame) -> DataFrame:
+def edit_resistance(docs: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """How much of a text is still matched when its second half is replaced by another document's start.
 
     ``docs`` comes from :func:`fingerprint_documents`. Returns the text's length, the edited text's
-    digest, both short fingerprints, and the likeness to the edited text and to the document that follows.
+    digest, both fingerprints, and the likeness to the edited text and to the document that follows.
+    ``ids`` may hold the same ``doc_id`` column without the anchors, which saves computing them for the order.
     """
-    pairs = with_next(docs, "doc_id", ["text", "anchors"]).withColumn("n_chars", F.char_length("text"))
+    pairs = with_next(docs, "doc_id", ["text", "anchors"], docs.select("doc_id") if ids is None else ids).withColumn("n_chars", F.char_length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     compared = with_anchors(_computed(pairs, "edited", edited).drop("text", "next_text"), "edited", "edited_anchors")
@@ -172,10 +169,11 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
         compared = _computed(compared, f"near_{other}", likeness(F.col("anchors"), F.col(f"{other}_anchors"), F.col("_matches"))).drop("_matches")
     return compared.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
-        printed(short(F.col("anchors"))).alias("fingerprint"), printed(short(F.col("edited_anchors"))).alias("edited_fingerprint"),
+        printed(F.col("anchors")).alias("fingerprint"), printed(F.col("edited_anchors")).alias("edited_fingerprint"),
         "near_edited", "near_next")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and how it compares with an edited text and the next document."""
-    return edit_resistance(fingerprint_documents(read_table(spark, folder, "documents")))
+    docs = read_table(spark, folder, "documents")
+    return edit_resistance(fingerprint_documents(docs), docs.select(F.col("doc_id").cast("long")))

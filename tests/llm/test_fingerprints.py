@@ -26,6 +26,28 @@ def test_edits_and_neighbours(spark):
             assert 0.15 < got[i].near_edited < 0.65 and got[i].near_next < 0.1
     assert got[203].fingerprint == got[rows[0][0]].fingerprint
     assert got[200].fingerprint == got[201].fingerprint == ""
+    assert len(got[204].fingerprint) > 8 * 49_000  # every anchor of the text
+
+
+def plain_anchors(text):
+    """Runs of five words whose least pair stands at an end, found word by word; words stand for their hashes' order."""
+    words = text.split()
+    return [k for k in range(len(words) - 4) if min(PAIRS[words[k], words[k + 1]], PAIRS[words[k + 3], words[k + 4]])
+            <= min(PAIRS[words[k + 1], words[k + 2]], PAIRS[words[k + 2], words[k + 3]])]
+
+
+PAIRS = {}
+
+
+def test_anchors_equal_a_word_by_word_version(spark):
+    random.seed(8)
+    words = [f"w{k}" for k in range(30)]
+    pairs = spark.createDataFrame([(a, b) for a in words for b in words], "a string, b string")
+    PAIRS.update({(r.a, r.b): r.h for r in pairs.selectExpr("a", "b", "xxhash64(xxhash64(a), xxhash64(b)) h").collect()})
+    texts = [" ".join(random.choices(words, k=n)) for n in (5, 6, 60, 700)]
+    rows = fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        assert [x & ((1 << 31) - 1) for x in r.anchors] == (plain_anchors(texts[r.doc_id]) or [0])
 
 
 def test_few_rows(spark):
