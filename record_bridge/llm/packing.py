@@ -86,7 +86,7 @@ def pack(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", text_c
     document that meets the end of a sequence continues in the next, so only the last sequence can be
     short. Its place follows from a running total of tokens over the whole range-sorted table.
 
-    Null and empty texts consist of the end token. Each row is packed, also where ids or whole rows
+    The name of a special token in a text gives that token. Null and empty texts consist of the end token. Each row is packed, also where ids or whole rows
     repeat or an id is null. An empty table gives no pieces. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "packing")

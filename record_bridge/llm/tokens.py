@@ -3,29 +3,43 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 
-import numpy as np
 import pyarrow as pa
 
 #: Words remembered per worker process (about 150 bytes each); the memory starts anew when full.
 REMEMBERED = 1_000_000
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, bool], WordEncoder] = {}
+
+
+#: Between an ASCII letter and the sign that ends its word.
+_SIGN = re.compile(rb"(?<=[a-z])(?=[.,!?]\s)")
 
 
 class WordEncoder:
-    """Token ids by a ``tokenizers`` file whose tokens never span ASCII white space."""
+    """Token ids by a ``tokenizers`` file that lower-cases and whose tokens span neither white space nor letters and signs.
+
+    With ``plain_names``, the special tokens' names in a text are ordinary text; otherwise they give the
+    special tokens, as the tokenizer does by default.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_names: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_names
+        self.names = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers, without special tokens."""
-        words = text.split()
+        """The text's ids as little-endian unsigned 32-bit numbers; none are added to it."""
+        folded = text.lower()  # ASCII letters only: fewer words to tokenize, with the same tokens
+        if b"<|" in text and any(name in folded for name in self.names):
+            words = text.split()  # a special token's name counts only as it is written
+        else:
+            words = _SIGN.sub(b" ", folded).split()
         known = self.known
         new = [w for w in dict.fromkeys(words) if w not in known]
         if new:
@@ -34,15 +48,15 @@ class WordEncoder:
                 new = list(dict.fromkeys(words))
             encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
             for word, tokens in zip(new, encoded, strict=True):
-                known[word] = np.array(tokens.ids, "<u4").tobytes()
+                known[word] = array("I", tokens.ids).tobytes()
         return b"".join([known[w] for w in words])
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, plain_names: bool = False) -> WordEncoder:
     """This worker's encoder for the file, kept between tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    if (path, plain_names) not in _encoders:
+        _encoders[path, plain_names] = WordEncoder(path, plain_names)
+    return _encoders[path, plain_names]
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:

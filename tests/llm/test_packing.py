@@ -3,7 +3,9 @@ import os
 import numpy as np
 import pytest
 
+from helpers import sf_dir
 from record_bridge.llm.packing import hilbert_keys, pack
+from record_bridge.llm.tokens import encoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -16,11 +18,22 @@ def test_curve_visits_each_cell_once_and_moves_to_a_neighbour():
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
+def test_ids_equal_those_of_whole_texts(spark):
+    from tokenizers import Tokenizer
+
+    plain, words = Tokenizer.from_file(TOKENIZER), encoder(TOKENIZER)
+    texts = [r.text for r in spark.read.parquet(sf_dir("sf0.01") + "/documents.parquet").collect() if r.text]
+    for text, whole in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == whole.ids
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
 def test_pieces_restore_every_document_and_leave_no_gap(spark):
     from tokenizers import Tokenizer
 
-    rows = [(1, None), (2, ""), (3, "Hello,  World! it's 42 é ü\n"), (4, "many words " * 700), (4, "many words " * 700), (None, "no id"), (5, "x" * 5000)]
+    rows = [(1, None), (2, ""), (3, "Hello,  World! it's 42 é ü\n"), (4, "many words " * 700), (4, "many words " * 700), (None, "no id"), (5, "x" * 5000),
+            (6, "End.<|endoftext|>Next, <|ENDOFTEXT|> It's, \u0130, E\u0301t\u00c9! (a), b?! c.\x1c d"), (7, "plain < | text|> A<|startoftext|>")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, offset int")
     pieces = pack(docs, TOKENIZER, sequence_length=512).collect()
     plain = Tokenizer.from_file(TOKENIZER)
