@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 from uuid import UUID
 
@@ -145,6 +147,20 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at += len(END)
 
 
+def _decompressed(data: memoryview) -> Iterator[bytes]:
+    """Each gzip member's content. The data is fed in small pieces, since what follows a member is copied."""
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof:
+            piece = data[at:at + 4096]
+            if not len(piece):
+                raise ValueError("the archive breaks off inside a record")
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        yield b"".join(parts)
+
+
 _SEGMENT = "page_id long, copy long, record_type string, refers_to long, digest string, segment int, total long, block binary"
 
 
@@ -154,7 +170,7 @@ def _read_segments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         for content in part.column("content"):
             rows = []
-            for head, block in parse_records(gzip.decompress(content.as_buffer())):
+            for head, block in chain.from_iterable(map(parse_records, _decompressed(memoryview(content.as_buffer())))):
                 refers, total = head.get("warc-refers-to"), head.get("warc-segment-total-length")
                 rows.append((*_page_and_copy(head.get("warc-segment-origin-id") or head["warc-record-id"]), head["warc-type"],
                              refers and _page_and_copy(refers)[0], head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
