@@ -210,3 +210,16 @@ def test_http_transport_posts_json_with_one_session(monkeypatch):
     assert post_with_retries(transport, b'{"a":1}', DeliveryPolicy(max_attempts=3, backoff_seconds=0.0)) == 2
     transport.close()
     assert calls == [("https://documents.example/api", b'{"a":1}', {"Content-Type": "application/json"}, 7.0)] * 2
+
+
+def test_retries_without_backoff_do_not_sleep(monkeypatch):
+    class Refusing:
+        def post(self, body, content_type):
+            return 503
+
+    pauses = []
+    monkeypatch.setattr("record_bridge.sinks.http.time.sleep", pauses.append)
+    for backoff in (0, 0.5):
+        with pytest.raises(DeliveryError):
+            post_with_retries(Refusing(), b"{}", DeliveryPolicy(max_attempts=3, backoff_seconds=backoff))
+    assert pauses == [0.5, 1.0]
