@@ -158,5 +158,6 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets: how many of each known kind, a digest of those, and the list of all."""
     found = scan_secrets(read_table(spark, folder, "documents"))
     known = F.filter("spans", lambda s: s["kind"] < len(KNOWN))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KNOWN)]
+    of_kind = lambda k: F.filter("spans", lambda s: s["kind"] == k)  # a second parameter would be the span's place
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KNOWN)]
     return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
