@@ -223,3 +223,17 @@ def test_retries_without_backoff_do_not_sleep(monkeypatch):
         with pytest.raises(DeliveryError):
             post_with_retries(Refusing(), b"{}", DeliveryPolicy(max_attempts=3, backoff_seconds=backoff))
     assert pauses == [0.5, 1.0]
+
+
+def test_compressed_dead_letters_take_less_space_and_read_the_same(spark, tmp_path):
+    raw = spark.range(2000).selectExpr("concat('00', id) branchCode", "cast(id as string) insuranceId")
+    none = spark.createDataFrame([], "id string, companyName string")
+    env = insurance_resolver(conform_insurers(none))(init_envelope(conform_legacy_records(raw)))
+    size, rows = {}, {}
+    for compression in ("none", "gzip"):
+        path = tmp_path / compression
+        write_dead_letters(env, str(path), compression=compression)
+        size[compression] = sum(f.stat().st_size for f in path.glob("part-*"))
+        rows[compression] = sorted(map(str, read_dead_letters(spark, str(path)).collect()))
+    assert rows["gzip"] == rows["none"] and len(rows["none"]) == 2000
+    assert size["gzip"] * 4 < size["none"]
