@@ -81,7 +81,7 @@ GROUP BY ALL HAVING sum(1 - v) <> sum(v)"""
 
 def replay_dead_letters(
     spark: SparkSession, paths: Sequence[str], translators: Sequence[Translator], *, dead_letter_path: str, delivery: Delivery,
-    model: EnvelopeModel = ADMINISTRATIVE,
+    model: EnvelopeModel = ADMINISTRATIVE, compression: str = "none",
 ) -> dict:
     """Repeat the failed lookups of stored dead letters, deliver what succeeds and store the rest in a new folder.
 
@@ -91,4 +91,4 @@ def replay_dead_letters(
     stored = read_dead_letters(spark, list(paths), model).withColumn("failed", error_texts(model))
     again = [t.only_where(F.array_contains("failed", t.description)) for t in translators]
     cleared = stored.withColumn(model.errors_column, F.array().cast(model.errors_type))
-    return translate_and_deliver(cleared, again, dead_letter_path=dead_letter_path, delivery=delivery, model=model)
+    return translate_and_deliver(cleared, again, dead_letter_path=dead_letter_path, delivery=delivery, model=model, compression=compression)

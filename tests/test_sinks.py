@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from record_bridge.model import ADMINISTRATIVE
 from record_bridge.operators import branch_decoder, init_envelope, insurance_resolver
 from record_bridge.plans.batch import Delivery, translate_and_deliver
+from record_bridge.plans.releases import replay_dead_letters
 from record_bridge.sinks.dead_letters import read_dead_letters, write_dead_letters
 from record_bridge.sinks.http import DeliveryError, DeliveryPolicy, HttpTransport, Recorder, deliver, post_with_retries, read_recorded_posts
 from record_bridge.sources.csv import conform_insurers, conform_legacy_records
@@ -237,3 +238,13 @@ def test_compressed_dead_letters_take_less_space_and_read_the_same(spark, tmp_pa
         rows[compression] = sorted(map(str, read_dead_letters(spark, str(path)).collect()))
     assert rows["gzip"] == rows["none"] and len(rows["none"]) == 2000
     assert size["gzip"] * 4 < size["none"]
+
+
+def test_replayed_dead_letters_can_be_stored_compressed(spark, tmp_path):
+    raw = spark.createDataFrame([("001", "7")], "branchCode string, insuranceId string")
+    insurers = insurance_resolver(conform_insurers(spark.createDataFrame([], "id string, companyName string")))
+    write_dead_letters(insurers(init_envelope(conform_legacy_records(raw))), str(tmp_path / "stored"), compression="gzip")
+    again, delivery = str(tmp_path / "again"), Delivery(f"file://{tmp_path}/posts")
+    replay_dead_letters(spark, [str(tmp_path / "stored")], [insurers], dead_letter_path=again, delivery=delivery, compression="gzip")
+    assert [r.insuranceId for r in read_dead_letters(spark, again).select(f"{ADMINISTRATIVE.input_column}.insuranceId").collect()] == [7]
+    assert list((tmp_path / "again").glob("part-*.json.gz"))
