@@ -86,7 +86,7 @@ class SortedSets:
     def __init__(self, options: dict, client_factory):
         self.client = client_factory(options)
         self.pattern = options.get("keypattern", "*")
-        self.rows_per_partition = int(options.get("rowsperpartition", 1_000_000))
+        self.rows_per_partition = int(options.get("rowsperpartition", 100_000))
         self.rows_per_page = int(options.get("rowsperpage", 10_000))
 
     def _keys(self) -> list[str]:
@@ -102,15 +102,17 @@ class SortedSets:
         return sum(int(self.client.zcount(key, repr(top), repr(top))) for key in self._keys())
 
     def _cut(self, key: str, members: int, low: float, low_inclusive: bool, high: float) -> list[KeySlice]:
+        """Even slices, each looked for from the end of the one before: a store walks over the members it skips."""
         pieces = -(-members // self.rows_per_partition)
-        bound = repr(low) if low_inclusive else "(" + repr(low)
-        ranks = [members * i // pieces for i in range(1, pieces)]
-        at = [self.client.zrangebyscore(key, bound, repr(high), start=rank, num=1, withscores=True) for rank in ranks]
         slices = []
-        for cut in [*sorted({float(found[0][1]) for found in at if found} - {low, high}), high]:
-            slices.append(KeySlice(key, low, low_inclusive, cut))
-            low, low_inclusive = cut, False
-        return slices
+        for _ in range(pieces - 1):
+            bound = repr(low) if low_inclusive else "(" + repr(low)
+            last = self.client.zrangebyscore(key, bound, repr(high), start=-(-members // pieces) - 1, num=1, withscores=True)
+            if not last or float(last[0][1]) == high:
+                break
+            slices.append(KeySlice(key, low, low_inclusive, float(last[0][1])))
+            low, low_inclusive = slices[-1].high, False
+        return [*slices, KeySlice(key, low, low_inclusive, high)]
 
     def plan(self, low: float, low_inclusive: bool, high: float) -> list[Slices]:
         parts, small, waiting = [], [], 0

@@ -111,6 +111,15 @@ def test_a_hot_sorted_set_is_cut_into_even_slices(tmp_path):
     assert sum(sizes) == 10_000 and len(sizes) == 10 and max(sizes) < 1100
 
 
+def test_many_tasks_read_a_large_set_and_no_command_skips_more_than_one_slice(tmp_path):
+    (tmp_path / "sets.json").write_text(json.dumps({"k": [[f"m{k}", k] for k in range(450_000)]}))
+    store = SortedSets({"fakedata": str(tmp_path / "sets.json")}, fake_client)
+    skipped, find = [], store.client.zrangebyscore
+    store.client.zrangebyscore = lambda *a, start=0, **b: skipped.append(start) or find(*a, start=start, **b)
+    assert len(store.plan(0.0, True, 449_999.0)) == 5
+    assert max(skipped) < 100_000
+
+
 def test_small_sets_share_a_task_and_other_types_of_key_are_left_alone(tmp_path):
     sets = {f"rate:{k}": [[f"m{i}", i] for i in range(5)] for k in range(40)}
     (tmp_path / "sets.json").write_text(json.dumps({**sets, "greeting": "a plain string"}))
