@@ -1,7 +1,7 @@
 """Data-quality reports on extracts and lookups.
 
-Each report aggregates first (partial aggregation runs before any shuffle, so
-a hot key such as the head-office branch costs one row per task) and joins
+Reports on keys aggregate first (partial aggregation runs before any shuffle, so
+a hot key such as the head-office branch costs one row per task) and join
 the small aggregates afterwards; lookups take part only through their
 distinct keys.
 """
@@ -119,9 +119,15 @@ def insurance_id_quarantine(records_raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_input_rows(records_raw: DataFrame) -> DataFrame:
-    """Extract lines (file and line number) loaded more than once."""
-    return records_raw.groupBy("sourceFile", "lineNo").agg(_count("copies")).where(F.col("copies") > 1)
+def duplicate_input_rows(records_raw: DataFrame, lines_per_task: int = 1_000_000) -> DataFrame:
+    """Extract lines (file and line number) loaded more than once.
+
+    Most lines are groups of their own, so counting before the shuffle would save nothing and hold a whole input
+    split's lines in memory. They are dealt out first, about ``lines_per_task`` to a task.
+    """
+    line = ["sourceFile", "lineNo"]
+    dealt = records_raw.select(*line).repartition(records_raw.count() // lines_per_task + 1, *line)
+    return dealt.groupBy(*line).agg(_count("copies")).where(F.col("copies") > 1)
 
 
 def unused_branches(branches: DataFrame, records: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Every library query with a DuckDB reference, on the smallest tables and on the odd ones."""
 
+from collections import Counter
+
 import pytest
 
-from helpers import assert_same_rows, sf_dir
+from helpers import assert_same_rows, sf_dir, spark_rows
+from record_bridge.operators.reports import duplicate_input_rows
 from record_bridge.plans import corrections, delivery, log, releases, reports, streams, translation
 
 CASES = [
@@ -113,3 +116,12 @@ def test_stream_lookups_over_the_broadcast_limit_match_reference(spark):
     env = chained(streams._stream_envelopes(spark, f), chain)
     out = streams._drain(spark, env, "shuffled-lookups", ADMINISTRATIVE.envelope_schema)
     assert_same_rows(out, streams.STREAMED_LOOKUPS_SQL, f)
+
+
+def test_repeated_lines_are_counted_in_tasks_of_bounded_size(spark):
+    lines = spark.range(0, 3000, 1, 1).selectExpr("concat('f', id % 2900 % 7) AS sourceFile", "id % 2900 AS lineNo")
+    plan = duplicate_input_rows(lines, lines_per_task=100)
+    assert "hashpartitioning(sourceFile" in plan._jdf.queryExecution().executedPlan().toString()
+    assert plan.rdd.getNumPartitions() == 31
+    want = Counter((f"f{k % 2900 % 7}", k % 2900) for k in range(3000))
+    assert spark_rows(plan) == Counter((*line, n) for line, n in want.items() if n > 1)
