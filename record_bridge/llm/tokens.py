@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
-from array import array
 
+import numpy as np
 import pyarrow as pa
 
 #: Words remembered per worker process (about 150 bytes each); the memory starts anew when full.
@@ -13,8 +12,21 @@ REMEMBERED = 1_000_000
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
-#: Between an ASCII letter and the sign that ends its word.
-_SIGN = re.compile(rb"(?<=[a-z])(?=[.,!?]\s)")
+def _holds(characters: bytes) -> np.ndarray:
+    found = np.zeros(256, bool)
+    found[list(characters)] = True
+    return found
+
+
+_LETTER, _SIGN, _SPACE = _holds(b"abcdefghijklmnopqrstuvwxyz"), _holds(b".,!?"), _holds(b" \t\n\x0b\x0c\r")
+
+
+def _part_signs(text: bytes) -> bytes:
+    """The lower-case text with a space between an ASCII letter and the sign that ends its word."""
+    x = np.frombuffer(text, np.uint8)
+    at = np.flatnonzero(_SIGN[x[1:-1]]) + 1
+    at = at[_LETTER[x[at - 1]] & _SPACE[x[at + 1]]]
+    return np.insert(x, at, ord(" ")).tobytes()
 
 
 class WordEncoder:
@@ -39,18 +51,29 @@ class WordEncoder:
         if b"<|" in text and any(name in folded for name in self.names):
             words = text.split()  # a special token's name counts only as it is written
         else:
-            words = _SIGN.sub(b" ", folded).split()
+            words = _part_signs(folded).split()
         known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        distinct = set(words)
+        new = distinct.difference(known)
         if new:
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
-                new = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for word, tokens in zip(new, encoded, strict=True):
-                known[word] = array("I", tokens.ids).tobytes()
+                new = distinct
+            self._learn(list(new))
         return b"".join([known[w] for w in words])
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenize the words as one text, which costs half as much as one by one, and cut the ids at their places."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        cuts = np.searchsorted([first for first, _ in encoded.offsets], ends) * 4
+        at = 0
+        for word, to in zip(words, cuts.tolist(), strict=True):
+            self.known[word] = ids[at:to]
+            at = to
+
 
 def encoder(path: str, plain_names: bool = False) -> WordEncoder:
     """This worker's encoder for the file, kept between tasks."""

@@ -5,7 +5,7 @@ import pytest
 
 from helpers import sf_dir
 from record_bridge.llm.packing import hilbert_keys, pack
-from record_bridge.llm.tokens import encoder
+from record_bridge.llm.tokens import WordEncoder, encoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -28,6 +28,26 @@ def test_ids_equal_those_of_whole_texts(spark):
         assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == whole.ids
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
+def test_new_words_of_a_text_are_tokenized_in_one_call():
+    words = WordEncoder(TOKENIZER, plain_names=False)
+    plain, calls = words.tokenizer, []
+
+    class Counting:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                calls.extend([texts] if isinstance(texts, str) else texts)
+                return getattr(plain, name)(texts, **options)
+            return call
+
+    words.tokenizer = Counting()
+    text = "Some new words, e\u0301t\u00c9 \u0301 3.5. <|endoftext|> it's \u0130! \x00 \u00a0 end."
+    assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(calls) == 1
+    words.encode(text.encode())
+    assert len(calls) == 1
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
 def test_pieces_restore_every_document_and_leave_no_gap(spark):
     from tokenizers import Tokenizer
