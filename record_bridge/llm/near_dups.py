@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from record_bridge.llm.graph import components
@@ -135,6 +135,59 @@ def _confirm(percent: int):
     return batches
 
 
+def _compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles each document shares with its hub, and those that the hub lacks."""
+    for part in parts:
+        n, hub_n, extra = [], [], []
+        for x, y in zip(part.column("x"), part.column("y"), strict=True):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            n.append(len(x))
+            hub_n.append(len(y))
+            extra.append(x[~np.isin(x, y, assume_unique=True)].view(np.int64))
+        shared = [size - len(e) for size, e in zip(n, extra, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("a"), part.column("b"), part.column("component_id"), pa.array(n, pa.int64()), pa.array(hub_n, pa.int64()),
+             pa.array(shared, pa.int64()), pa.array(extra, pa.list_(pa.int64()))],
+            ["doc_id", "hub", "component_id", "n", "hub_n", "shared", "extra"])
+
+
+def family_pairs(compared: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: the documents of one hub that can be linked, for ``compared(doc_id, hub, component_id, n, shared, linked, extra)``.
+
+    Two documents share at most as many of the hub's shingles as the one with fewer of them has. Only if
+    those are too few for a link, the documents must share others too, and they are found by these. So a
+    crowd of copies is not compared in pairs with the documents that just miss the threshold. Two
+    documents that are both linked to the hub need no link of their own.
+    """
+    p, q = compared.alias("p"), compared.alias("q")
+    apart = (F.col("p.hub") == F.col("q.hub")) & (F.col("p.component_id") != F.col("q.component_id")) & ~(F.col("p.linked") & F.col("q.linked"))
+    wanted = percent * (F.col("p.n") + F.col("q.n"))  # of 100 + percent times the shared shingles
+    common = (100 + percent) * F.least("p.shared", "q.shared")
+
+    def band(n):
+        return F.floor(50 * F.log(n))
+
+    low, high = F.col("n") * percent / 100, (100 + percent) * F.col("shared") / percent - F.col("n")
+    lone = compared.where(~F.col("linked") & (high >= low)).withColumn("band", F.explode(F.sequence(band(low), band(high)))).drop("extra")
+    by_hub = (lone.alias("p").join(compared.drop("extra").withColumn("band", band(F.col("n"))).alias("q"), ["hub", "band"])
+              .where(apart & (common >= wanted)).select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")))
+
+    extra = compared.withColumn("n_extra", F.size("extra")).withColumn("shingle", F.explode("extra")).drop("extra")
+    held = extra.groupBy("hub", "shingle").agg(F.count("*").alias("docs"), F.min("component_id").alias("first"), F.max("component_id").alias("last"))
+    rarest = Window.partitionBy("hub", "doc_id").orderBy("docs", "shingle")
+    extra = extra.join(held, ["hub", "shingle"]).withColumn("place", F.row_number().over(rarest)).where("first < last")
+    # The smaller document of a link shares at least so many of its extra shingles, so also one of its rarest.
+    least = F.greatest(F.lit(1), F.ceil(2 * percent * F.col("n") / (100 + percent) - 1e-6) - F.col("shared"))
+    smaller = extra.withColumn("unseen", least - 1).where(F.col("place") <= F.col("n_extra") - F.col("unseen"))
+    p, q = smaller.alias("p"), extra.alias("q")
+    ordered = F.struct("p.n", "p.doc_id") < F.struct("q.n", "q.doc_id")
+    by_extra = (p.join(q, ["hub", "shingle"]).where(apart & ordered & (100 * F.col("p.n") >= percent * F.col("q.n")))
+                .groupBy(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b"))
+                .agg(F.count("*").alias("found"), F.first(F.col("p.unseen")).alias("unseen"), F.first(wanted - common).alias("missing"))
+                .where((100 + percent) * (F.col("found") + F.col("unseen")) >= F.col("missing")).select("a", "b"))
+    return by_hub.union(by_extra)
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` % of their shingle sets.
@@ -149,7 +202,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
        enough. Collisions are counted over all lists, and a document's most frequent partner is confirmed
        on the full sets. The same is done once more between the groups found. That joins a group of any
        size without its pairs.
-    4. Lists that still hold several groups are joined with themselves across groups, so that no link is lost.
+    4. In lists that still hold several groups, each document is compared with the hub that it meets most
+       often. Documents with the same hub are paired by what they have beyond it (:func:`family_pairs`), the
+       others by joining the lists with themselves across groups, so that no link is lost.
 
     Texts with fewer words than ``width`` are one shingle. Documents without words (null, empty or
     blank) and null ids link with nothing. Rows with equal ids should not occur: they share a group
@@ -182,15 +237,19 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         return ((F.bit_count(differ) <= COORDINATES - SAME_BITS)
                 & (100 * F.least(f"{x}.n", f"{y}.n") >= percent * F.greatest(f"{x}.n", f"{y}.n")))
 
+    def with_sets(pairs: DataFrame, step: str) -> tuple[DataFrame, DataFrame]:
+        """The full sets of the documents in ``pairs(a, b)``, as ``a, x`` and as ``b, y``."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary")
+        sets = scratch.write(sets, f"sets-{step}")
+        return tuple(sets.select(F.col("doc_id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+
     def confirmed(pairs: DataFrame, step: str) -> DataFrame:
         """The pairs ``a, b`` that share enough coordinates and whose full sets are similar enough."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         x, y = (distinct.select(F.col("doc_id").alias(i), F.col("signature").alias(s)) for i, s in (("a", "x"), ("b", "y")))
         pairs = scratch.write(pairs.join(x, "a").join(y, "b").mapInArrow(_count_matches, "a long, b long"), f"pairs-{step}")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary")
-        sets = scratch.write(sets, f"sets-{step}")
-        x, y = (sets.select(F.col("doc_id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+        x, y = with_sets(pairs, step)
         links = scratch.write(pairs.join(x, "a").join(y, "b").mapInArrow(_confirm(percent), "a long, b long"), f"links-{step}")
         scratch.drop(f"pairs-{step}", f"sets-{step}")
         return links
@@ -218,18 +277,36 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         groups = scratch.write(components(links, scratch, f"groups-{step}"), f"grouped-{step}")
         scratch.drop(f"members-{step}")
 
-    rest = scratch.write(open_lists(groups).drop("fame"), "rest")
-    across = (rest.alias("p").join(rest.alias("q"), (F.col("p.key") == F.col("q.key"))
+    rest = scratch.write(open_lists(groups), "rest")
+    hubs = rest.groupBy("key").agg(F.max(F.struct("fame", (-F.col("doc_id")).alias("minus_id"), "low", "high", "n", "component_id")).alias("h"))
+    meetings = (rest.alias("p").join(hubs.select("key", "h.*").alias("h"), "key").where((F.col("p.doc_id") != -F.col("h.minus_id")) & alike("p", "h"))
+                .groupBy("p.doc_id", "p.component_id", (-F.col("h.minus_id")).alias("hub"), F.col("h.component_id").alias("hub_component"))
+                .agg(F.count("*").alias("times")))
+    families = scratch.write(meetings.groupBy("doc_id", "component_id").agg(F.max(F.struct("times", "hub", "hub_component")).alias("m"))
+                             .select("doc_id", "component_id", "m.hub", "m.hub_component"), "families")
+    mixed = (families.groupBy("hub").agg(F.min(F.least("component_id", "hub_component")).alias("first"),
+                                         F.max(F.greatest("component_id", "hub_component")).alias("last")).where("first < last").select("hub"))
+    members = families.join(mixed, "hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"), "component_id")
+    x, y = with_sets(members, "families")
+    compared = members.join(x, "a").join(y, "b").mapInArrow(
+        _compare, "doc_id long, hub long, component_id long, n long, hub_n long, shared long, extra array<long>")
+    linked = 100 * F.col("shared") >= percent * (F.col("n") + F.col("hub_n") - F.col("shared"))
+    compared = scratch.write(compared.withColumn("linked", linked), "compared")
+
+    own = families.select("doc_id", "hub")
+    rest = rest.drop("fame").join(own, "doc_id", "left").withColumn("hub", F.coalesce("hub", "doc_id"))
+    across = (rest.alias("p").join(rest.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.hub") != F.col("q.hub"))
                                    & (F.col("p.component_id") < F.col("q.component_id")) & alike("p", "q"))
               .select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")))
-    more = confirmed(across, "rest")
+    more = confirmed(across.union(family_pairs(compared, percent)), "rest")
+    more = more.union(compared.where("linked").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     if not more.isEmpty():
         groups = components(links.union(more), scratch, "all-groups")
 
     of_set = (originals.join(groups, originals["doc_id"] == groups["id"], "left")
               .select("set_id", F.coalesce("component_id", "doc_id").alias("component_id")))
     of_set = scratch.write(of_set, "set-groups")
-    scratch.drop("shared", "rest", "originals", "distinct")
+    scratch.drop("shared", "rest", "families", "sets-families", "compared", "originals", "distinct")
     return (signed.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))

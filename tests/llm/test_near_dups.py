@@ -4,7 +4,7 @@ from math import comb
 
 import pyarrow as pa
 
-from record_bridge.llm.near_dups import COORDINATES, MATCHES, SAME_BITS, near_duplicates
+from record_bridge.llm.near_dups import COORDINATES, MATCHES, SAME_BITS, family_pairs, near_duplicates
 from record_bridge.llm.words import shingle_sets
 
 
@@ -51,6 +51,30 @@ def test_groups_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_groups(rows, width)
 
 
+def test_a_crowd_is_not_paired_with_documents_that_just_miss_the_threshold(spark):
+    random.seed(6)
+    hub = set(range(150))
+    sets = {}
+    for i in range(1, 401):
+        gone = random.choice([3, 8, 15, 18, 22])
+        kept = set(random.sample(sorted(hub), 150 - gone - random.choice([0, 0, 0, 10])))
+        sets[i] = kept | set(random.choices(range(1000, 5000), k=gone))
+    for i in range(401, 441):  # near copies of documents that miss the threshold
+        sets[i] = set(random.sample(sorted(sets[i - 400]), len(sets[i - 400]) - 5)) | {10_000 + i}
+
+    def alike(x, y):
+        return 100 * len(x & y) >= 80 * len(x | y)
+
+    linked = {i: alike(s, hub) for i, s in sets.items()}
+    rows = [(i, -1, 0 if linked[i] else i, len(s), len(s & hub), linked[i], sorted(s - hub)) for i, s in sets.items()]
+    compared = spark.createDataFrame(rows, "doc_id long, hub long, component_id long, n long, shared long, linked boolean, extra array<long>")
+    got = {(min(r), max(r)) for r in family_pairs(compared, 80).collect()}
+    apart = [(i, j) for i in sets for j in sets if i < j and not (linked[i] and linked[j])]
+    links = {(i, j) for i, j in apart if alike(sets[i], sets[j])}
+    assert links and links <= got
+    assert len(got) < len(apart) / 10
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one"), (5, "ONE"), (6, "long " * 30_000), (7, "long " * 40_000), (8, "É"), (9, "é")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, key int")
